@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgeflow.sources.tables import TableStore
@@ -125,14 +124,20 @@ def advance_history(store: TableStore, name: str, dim: DataFrame, key: str, vers
         return
     step = scd2_step(store.read(open_table), dim, key, version_col)
     path = f"{store.root}/{name.replace('.', '/')}/step/v{run:06d}"
-    step.write.mode("overwrite").partitionBy("state").parquet(path)
+    obs = Observation(f"history-{run}")
+    (step.observe(obs, F.count(F.when(F.col("state") == "open", 1)).alias("open"),
+                  F.count(F.when(F.col("state") == "closed", 1)).alias("closed"))
+         .write.mode("overwrite").partitionBy("state").parquet(path))
+    counts = obs.get
+    schema = step.drop("state").schema
     open_path, closed_path = f"{path}/state=open", f"{path}/state=closed"
-    if not _is_written(store, open_path):
-        step.drop("state").where(F.lit(False)).write.mode("overwrite").parquet(open_path)
-    store.register(open_table, open_path, "replace", generation=0, version=run, run_id=run_id)
-    if _is_written(store, closed_path):
+    if counts["open"] == 0:
+        store.spark.createDataFrame([], schema).write.mode("overwrite").parquet(open_path)
+    store.register(open_table, open_path, "replace", generation=0, version=run, run_id=run_id,
+                   rows=counts["open"], schema=schema)
+    if counts["closed"] > 0:
         store.register(closed_table, closed_path, "append", generation=0, version=run,
-                       run_id=run_id)
+                       run_id=run_id, rows=counts["closed"], schema=schema)
 
 
 def read_history(store: TableStore, name: str) -> DataFrame | None:
@@ -142,12 +147,3 @@ def read_history(store: TableStore, name: str) -> DataFrame | None:
     if open_rows is None:
         return closed
     return open_rows if closed is None else closed.unionByName(open_rows)
-
-
-def _is_written(store: TableStore, path: str) -> bool:
-    """Whether a partition folder of a just written step exists."""
-    try:
-        store.spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False

@@ -25,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._commits: list[Commit] = self._load()
         self._pending: list[Commit] | None = None
+        self._schemas: dict[str, T.StructType] = {}
 
     # -- commit records -------------------------------------------------------
 
@@ -86,9 +87,14 @@ class TableStore:
     def _record(self, commits: list[Commit]) -> None:
         if not commits:
             return
-        rows = [tuple(getattr(c, f.name) for f in COMMIT_SCHEMA.fields) for c in commits]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self.commit_dir))
+        # Built from literals, the record needs no data shipped from Python.
+        records = None
+        for c in commits:
+            row = self.spark.range(1).select(*[
+                F.lit(getattr(c, f.name)).cast(f.dataType).alias(f.name)
+                for f in COMMIT_SCHEMA.fields])
+            records = row if records is None else records.unionByName(row)
+        records.coalesce(1).write.mode("append").parquet(self.commit_dir)
         self._commits.extend(commits)
 
     def begin(self) -> None:
@@ -137,9 +143,11 @@ class TableStore:
             return None
         paths = [c.path for c in current]
         reader = self.spark.read
+        schema = schema or self._schemas.get(table)
         if schema is None:
             # All versions of one table share a schema; take it from the first.
             schema = reader.parquet(paths[0]).schema
+            self._schemas[table] = schema
         return reader.schema(schema).parquet(*paths)
 
     def mark(self, table: str) -> dt.datetime | None:
@@ -171,25 +179,30 @@ class TableStore:
         generation, next_version = self._next(table, new_generation)
         version = next_version if version is None else version
         path = self._path(table, generation, version)
-        df.write.mode("overwrite").parquet(path)
+        # Row count and high-water mark are gathered while the write runs, so
+        # committing costs no second pass over the data.
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if mark_column is not None:
+            metrics.append(F.max(mark_column).alias("mark"))
+        obs = Observation(f"write-{uuid.uuid4().hex[:8]}")
+        df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+        stats = obs.get
+        if mark_column is not None:
+            mark = max((m for m in (mark, stats.get("mark")) if m is not None), default=None)
+        self._schemas[table] = df.schema
         return self.register(table, path, kind, generation=generation, version=version,
-                             mark=mark, run_id=run_id, mark_column=mark_column)
+                             mark=mark, run_id=run_id, rows=stats["rows"], schema=df.schema)
 
     def register(self, table: str, path: str, kind: str, *, generation: int, version: int,
                  mark: dt.datetime | None = None, run_id: str | None = None,
-                 mark_column: str | None = None) -> DataFrame:
-        """Commit an already written folder as a version of ``table``.
-
-        The row count (and, with ``mark_column``, the column's maximum as the
-        new high-water mark) is read back from the written files in one job.
-        """
-        written = self.spark.read.parquet(path)
-        if mark_column is not None:
-            stats = written.agg(F.count(F.lit(1)).alias("n"),
-                                F.max(mark_column).alias("m")).first()
-            rows = stats["n"]
-            mark = max((m for m in (mark, stats["m"]) if m is not None), default=None)
-        else:
+                 rows: int | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """Commit an already written folder as a version of ``table``."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+            self._schemas[table] = schema
+        written = reader.parquet(path)
+        if rows is None:
             rows = written.count()
         self._add(Commit(table, kind, generation, version, path, mark, rows, run_id,
                          dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
