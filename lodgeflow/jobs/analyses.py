@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans.analyses import bookings, hosts, listings, revenue, star
+from lodgeflow.plans.analyses import bookings, estimates, hosts, listings, revenue, star
 from lodgeflow.plans.warehouse import WarehouseFrames
 
 
@@ -178,3 +178,35 @@ def host_experience_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Revenue and bookings by host experience level over the star schema."""
     w = _w(spark, staging_dir)
     return star.host_experience_revenue(w.fact, w.dim_hosts)
+
+
+def approx_monthly_distinct_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Distinct listings and hosts booked per month, from HLL sketches."""
+    return estimates.approx_monthly_distinct_counts(_w(spark, staging_dir).obt)
+
+
+def approx_booking_value_quantiles(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of booking value per month."""
+    return estimates.approx_booking_value_quantiles(_w(spark, staging_dir).obt)
+
+
+def approx_top_listings(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Most booked listings with approximate counts, in one pass."""
+    return estimates.approx_top_listings(_w(spark, staging_dir).obt)
+
+
+def booking_sample_by_status(spark: SparkSession, staging_dir: str, fraction: float = 0.01,
+                             seed: int = 17) -> DataFrame:
+    """Stratified random sample of current bookings, by booking status."""
+    return estimates.booking_sample(_w(spark, staging_dir).silver_booking, fraction, seed)
+
+
+def price_elasticity_fit(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Log-log fit of listing bookings against nightly price per property type."""
+    w = _w(spark, staging_dir)
+    return estimates.price_elasticity(w.silver_listing, w.obt)
+
+
+def monthly_revenue_forecast(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Revenue forecast for the next three months from the monthly trend."""
+    return estimates.monthly_revenue_forecast(_w(spark, staging_dir).obt)

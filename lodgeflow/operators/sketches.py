@@ -1,0 +1,57 @@
+"""Summaries for approximate answers in one pass.
+
+``heavy_hitters`` is a mergeable Misra-Gries summary: each partition keeps at
+most ``k`` counters (Arrow batches folded in with pandas), the partition
+summaries are summed with one small aggregation, and every estimate
+undercounts the true frequency by at most ``rows / (k + 1)``.  Only ``k``
+rows per partition cross the shuffle, however hot a value is.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _partition_summary(col: str, k: int):
+    """The per-partition summarizer.  Everything it uses is defined inside
+    it, so it travels to the Python workers by value."""
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        def reduce(counts):
+            # Misra-Gries: subtract the (k+1)-th largest count, keep positives.
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            reduced = counts - cut
+            return reduced[reduced > 0]
+
+        summary = pandas.Series(dtype="int64")
+        for batch in batches:
+            values = batch[col].dropna()
+            if values.empty:
+                continue
+            merged = summary.add(values.value_counts(), fill_value=0).astype("int64")
+            summary = reduce(merged)
+        yield pandas.DataFrame({col: summary.index.astype("int64"),
+                                "n": summary.values.astype("int64")})
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, col: str, k: int = 1000, top: int = 20) -> DataFrame:
+    """The ``top`` most frequent non-NULL values of a bigint column with
+    estimated counts (``est``) from Misra-Gries summaries of ``k`` counters.
+
+    Each partition's summary undercounts a value by at most a ``1/(k+1)``
+    share of that partition's rows, so the summed summaries undercount by at
+    most ``rows / (k + 1)`` overall and never overcount.  The top values are
+    taken per partition and merged (Spark's top-k), never by a global sort.
+    """
+    parts = df.select(col).mapInPandas(_partition_summary(col, k), f"{col} long, n long")
+    combined = parts.groupBy(col).agg(F.sum("n").alias("est"))
+    return (combined.orderBy(F.desc("est"), F.asc(col)).limit(top)
+                    .select(col, F.col("est").cast("double").alias("est")))
