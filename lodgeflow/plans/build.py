@@ -13,6 +13,7 @@ twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,46 +126,63 @@ class WarehouseBuild:
     def run(self, run: int, until: dt.datetime | None = None) -> bool:
         """Perform scheduled run number ``run`` (1 first) seeing the staging
         rows loaded by ``until`` (all rows when None).  Returns False when the
-        run had already been committed."""
+        run had already been committed.
+
+        Tables of one layer do not depend on each other, so each layer's
+        writes are submitted together as concurrent Spark jobs; a layer starts
+        only when the previous one has finished, and any failure stops the
+        run before its commit.
+        """
         run_id = f"run-{run:06d}"
         if run_id in self.store.run_ids():
             return False
         store = self.store
         store.begin()
-        appended = 0
-        for s in self.subjects:
-            appended += load_above_mark(store, self.table("bronze", s.bronze),
-                                        self.source(s.feed, until), run, run_id=run_id)
-        changed = appended > 0 or not store.exists(self.table("silver", self.subjects[0].silver))
+        added = _parallel([
+            (lambda s=s: load_above_mark(store, self.table("bronze", s.bronze),
+                                         self.source(s.feed, until), run, run_id=run_id))
+            for s in self.subjects])
+        changed = sum(added) > 0 or not store.exists(
+            self.table("silver", self.subjects[0].silver))
         if changed and self.through >= 1:
-            silvers = {}
-            for s in self.subjects:
-                bronze = store.read(self.table("bronze", s.bronze))
-                rebuilt = _SILVER_BUILDERS[s.feed](bronze)
-                table = self.table("silver", s.silver)
-                before = store.read(table)
-                merged = upsert(before, rebuilt, s.key)
-                silvers[s.feed] = store.replace(table, merged, run_id=run_id, version=run)
-                if self.track_changes and s.feed == "bookings":
-                    self.change_counts[run] = change_counts(before, silvers[s.feed], s.key)
+            befores = {s.feed: store.read(self.table("silver", s.silver)) for s in self.subjects}
+
+            def build_silver(s: Subject) -> DataFrame:
+                rebuilt = _SILVER_BUILDERS[s.feed](store.read(self.table("bronze", s.bronze)))
+                merged = upsert(befores[s.feed], rebuilt, s.key)
+                return store.replace(self.table("silver", s.silver), merged, run_id=run_id,
+                                     version=run)
+
+            stored = _parallel([lambda s=s: build_silver(s) for s in self.subjects])
+            silvers = {s.feed: df for s, df in zip(self.subjects, stored)}
+            if self.track_changes and "bookings" in silvers:
+                self.change_counts[run] = change_counts(befores["bookings"],
+                                                        silvers["bookings"], "booking_id")
             if self.through < 2:
                 store.commit()
                 return True
+            # Dimensions, fact, wide table and history steps all derive from
+            # the stored silver tables, so they are written as one concurrent stage.
             dims = self._dims(silvers)
-            stored_dims = {}
-            for s in self.subjects:
-                stored_dims[s.feed] = store.replace(self.table("gold", s.dim), dims[s.feed],
-                                                    run_id=run_id, version=run)
+            jobs = [(lambda s=s: store.replace(self.table("gold", s.dim), dims[s.feed],
+                                               run_id=run_id, version=run))
+                    for s in self.subjects]
             if len(self.subjects) == 3:
-                store.replace(self.table("gold", "fact"),
-                              gold.fact(stored_dims["bookings"], stored_dims["listings"],
-                                        stored_dims["hosts"]), run_id=run_id, version=run)
-                store.replace(self.table("gold", "obt"),
-                              gold.obt(silvers["bookings"], silvers["listings"],
-                                       silvers["hosts"]), run_id=run_id, version=run)
-            for s in self.subjects if self.through >= 3 else ():
-                advance_history(store, self.table("gold", s.history), stored_dims[s.feed],
-                                s.key, s.version_col, run, run_id=run_id)
+                jobs += [
+                    lambda: store.replace(self.table("gold", "fact"),
+                                          gold.fact(dims["bookings"], dims["listings"],
+                                                    dims["hosts"]),
+                                          run_id=run_id, version=run),
+                    lambda: store.replace(self.table("gold", "obt"),
+                                          gold.obt(silvers["bookings"], silvers["listings"],
+                                                   silvers["hosts"]),
+                                          run_id=run_id, version=run)]
+            if self.through >= 3:
+                jobs += [(lambda s=s: advance_history(store, self.table("gold", s.history),
+                                                      dims[s.feed], s.key,
+                                                      s.version_col, run, run_id=run_id))
+                         for s in self.subjects]
+            _parallel(jobs)
         elif self.track_changes:
             n = store.row_count(self.table("silver", "silver_booking"))
             self.change_counts[run] = {"inserted": 0, "updated": 0, "unchanged": n}
@@ -229,6 +247,17 @@ class WarehouseBuild:
         return out
 
 
+def _parallel(jobs: list) -> list:
+    """Run independent table writes as concurrent Spark jobs; results in order.
+    The first failure is raised once all submitted jobs have ended."""
+    if len(jobs) <= 1:
+        return [j() for j in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(j) for j in jobs]
+        wait(futures)
+        return [f.result() for f in futures]
+
+
 def change_counts(before: DataFrame | None, after: DataFrame, key: str) -> dict[str, int]:
     """Keys of ``after`` that are new, changed (any column differs, NULLs
     equal) or unchanged compared with ``before``; one join, one aggregate."""

@@ -92,8 +92,9 @@ def quality_report(tables: dict[str, DataFrame], layers=("source", "bronze", "si
                    ) -> DataFrame:
     """All checks of the chosen layers, with the layer named on each row."""
     checks = [c for layer in layers for c in LAYER_CHECKS[layer]]
-    layer_of = F.create_map(*[x for layer in layers for c in LAYER_CHECKS[layer] for x in (
-        F.lit(c.table), F.lit(layer))])
+    tables_layer = {c.table: layer for layer in layers for c in LAYER_CHECKS[layer]}
+    layer_of = F.create_map(*[x for t, layer in tables_layer.items() for x in (
+        F.lit(t), F.lit(layer))])
     report = run_checks(tables, checks)
     return report.select(layer_of[F.col("table_name")].alias("layer"), *report.columns)
 
