@@ -19,10 +19,12 @@ from lodgeflow.streaming import pipelines
 
 def _stream(spark: SparkSession, staging_dir: str, feed_dir: str | None, feed: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream: from ``feed_dir`` (every Parquet file landing
-    there) when given, else the feed's file in the staging folder."""
+    """The feed as a stream: from ``feed_dir`` (every Parquet dataset landing
+    there as a sub-folder) when given, else the feed's file in the staging
+    folder."""
     if feed_dir:
-        return pipelines.feed_stream(spark, feed_dir, feed, "*.parquet", max_files_per_trigger)
+        return pipelines.feed_stream(spark, f"{feed_dir}/*", feed, "*.parquet",
+                                     max_files_per_trigger)
     return pipelines.feed_stream(spark, staging_dir, feed, None, max_files_per_trigger)
 
 

@@ -61,9 +61,12 @@ def parse_booking_lines(drops: DataFrame) -> DataFrame:
     """
     text = clean_line(F.col("line"), F.col("line_number"))
     df = drops.withColumn("text", text).withColumn("_f", F.split(F.col("text"), ",", -1))
-    f = {name: F.nullif(_field(F.col("_f"), i), F.lit("")) for i, name in
-         enumerate(BOOKING_FILE_FIELDS)}
-    n_fields = F.size("_f")
+    # Fields, then typed values, then the verdict, each step over named
+    # columns so the generated code stays small.
+    raw = df.select("*", F.size("_f").alias("_nf"), *[
+        F.nullif(_field(F.col("_f"), i), F.lit("")).alias(f"_r_{name}")
+        for i, name in enumerate(BOOKING_FILE_FIELDS)])
+    f = {name: F.col(f"_r_{name}") for name in BOOKING_FILE_FIELDS}
     typed = {
         "booking_id": f["booking_id"].try_cast("bigint"),
         "listing_id": f["listing_id"].try_cast("bigint"),
@@ -76,23 +79,25 @@ def parse_booking_lines(drops: DataFrame) -> DataFrame:
         "booking_status": f["booking_status"],
         "created_at": F.when(f["created_at"].rlike(DATETIME), _timestamp(f["created_at"])),
     }
+    typed_df = raw.select("*", *[c.alias(n) for n, c in typed.items()])
+    t = {n: F.col(n) for n in typed}
     reason = (
-        F.when(n_fields != 9, F.lit("field_count"))
-         .when(f["booking_id"].isNull() | _bad(f["booking_id"], typed["booking_id"], INTEGER),
+        F.when(F.col("_nf") != 9, F.lit("field_count"))
+         .when(f["booking_id"].isNull() | _bad(f["booking_id"], t["booking_id"], INTEGER),
                "booking_id")
-         .when(_bad(f["listing_id"], typed["listing_id"], INTEGER), "listing_id")
-         .when(typed["booking_date"].isNull(), "booking_date")
-         .when(_bad(f["nights_booked"], typed["nights_booked"], INTEGER), "nights_booked")
-         .when(_bad(f["booking_amount"], typed["booking_amount"], MONEY), "booking_amount")
-         .when(_bad(f["cleaning_fee"], typed["cleaning_fee"], MONEY), "cleaning_fee")
-         .when(_bad(f["service_fee"], typed["service_fee"], MONEY), "service_fee")
-         .when(typed["created_at"].isNull(), "created_at"))
+         .when(_bad(f["listing_id"], t["listing_id"], INTEGER), "listing_id")
+         .when(t["booking_date"].isNull(), "booking_date")
+         .when(_bad(f["nights_booked"], t["nights_booked"], INTEGER), "nights_booked")
+         .when(_bad(f["booking_amount"], t["booking_amount"], MONEY), "booking_amount")
+         .when(_bad(f["cleaning_fee"], t["cleaning_fee"], MONEY), "cleaning_fee")
+         .when(_bad(f["service_fee"], t["service_fee"], MONEY), "service_fee")
+         .when(t["created_at"].isNull(), "created_at"))
     kind = (F.when((F.col("line_number") == 1) & (F.col("text") == BOOKING_FILE_HEADER), "header")
              .when(F.trim(F.col("text")) == "", "blank")
-             .when(reason.isNull(), "valid").otherwise("invalid"))
-    out = df.select("*", *[c.alias(n) for n, c in typed.items()],
-                    reason.alias("reason")).withColumn("kind", kind)
-    return out.withColumn("reason", F.when(F.col("kind") == "invalid", F.col("reason"))).drop("_f")
+             .when(F.col("reason").isNull(), "valid").otherwise("invalid"))
+    out = typed_df.withColumn("reason", reason).withColumn("kind", kind)
+    return (out.withColumn("reason", F.when(F.col("kind") == "invalid", F.col("reason")))
+               .drop("_f", "_nf", *[f"_r_{n}" for n in BOOKING_FILE_FIELDS]))
 
 
 def valid_bookings(parsed: DataFrame) -> DataFrame:
