@@ -65,3 +65,22 @@ class WarehouseFrames:
     @cached_property
     def obt(self) -> DataFrame:
         return gold.obt(self.silver_booking, self.silver_listing, self.silver_hosts)
+
+
+class StoredFrames:
+    """The same models read back from a stored build (``WarehouseBuild``), so
+    every analysis reads the written wide table instead of recomputing it."""
+
+    def __init__(self, build):
+        self._build = build
+
+    def bronze(self, name: str) -> DataFrame:
+        from lodgeflow.plans.build import SUBJECTS
+        return self._build.read("bronze", SUBJECTS[name].bronze)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        layer = "silver" if name.startswith("silver_") else "gold"
+        df = self._build.read(layer, name)
+        if df is None:
+            raise AttributeError(f"the build stores no {name}")
+        return df
