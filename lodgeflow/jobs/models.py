@@ -24,7 +24,8 @@ def _build(spark: SparkSession, staging_dir: str, job: str, subjects=("bookings"
            "hosts"), through: str = "history", as_of: dt.date | None = None,
            track_changes: bool = False) -> WarehouseBuild:
     return WarehouseBuild(spark, staging_dir, new_job_dir(spark, job), as_of=as_of,
-                          subjects=subjects, through=through, track_changes=track_changes)
+                          subjects=subjects, through=through, track_changes=track_changes,
+                          new=True)
 
 
 def _full(spark, staging_dir, job, subjects, through, as_of=None) -> WarehouseBuild:
@@ -167,7 +168,7 @@ def bronze_hosts_load(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def bronze_full_refresh(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Replace the three bronze tables with every staged row; rows per table."""
-    store = TableStore(spark, new_job_dir(spark, "bronze-refresh"))
+    store = TableStore(spark, new_job_dir(spark, "bronze-refresh"), new=True)
     staging = Staging(spark, staging_dir)
     out = []
     for s in SUBJECTS.values():

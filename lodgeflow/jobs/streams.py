@@ -30,7 +30,7 @@ def _stream(spark: SparkSession, staging_dir: str, feed_dir: str | None, feed: s
 
 def _setup(spark: SparkSession, job: str) -> tuple[TableStore, str]:
     root = new_job_dir(spark, job)
-    return TableStore(spark, root), f"{root}/_checkpoints/{job}"
+    return TableStore(spark, root, new=True), f"{root}/_checkpoints/{job}"
 
 
 def bookings_stream_ingest(spark: SparkSession, staging_dir: str,

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.incremental import advance_history, load_above_mark, read_history
-from lodgeflow.operators.upsert import upsert
 from lodgeflow.plans import gold, silver
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.tables import TableStore
@@ -69,8 +68,6 @@ TABLE_ORDER = [
     ("gold", "dim_hosts_snapshot"),
 ]
 
-_SILVER_BUILDERS = {"bookings": silver.silver_booking, "listings": silver.silver_listing,
-                    "hosts": silver.silver_hosts}
 
 
 class WarehouseBuild:
@@ -83,10 +80,10 @@ class WarehouseBuild:
     def __init__(self, spark: SparkSession, staging_dir: str, root: str,
                  as_of: dt.date | None = None,
                  subjects: tuple[str, ...] = ("bookings", "listings", "hosts"),
-                 track_changes: bool = False, through: str = "history"):
+                 track_changes: bool = False, through: str = "history", new: bool = False):
         self.spark = spark
         self.staging = Staging(spark, staging_dir)
-        self.store = TableStore(spark, root)
+        self.store = TableStore(spark, root, new=new)
         self.as_of = as_of
         self.subjects = [SUBJECTS[s] for s in subjects]
         self.track_changes = track_changes
@@ -102,7 +99,11 @@ class WarehouseBuild:
     def read(self, layer: str, name: str) -> DataFrame | None:
         if name.endswith("_snapshot"):
             return read_history(self.store, self.table(layer, name))
-        return self.store.read(self.table(layer, name))
+        df = self.store.read(self.table(layer, name))
+        if layer == "silver" and df is not None:
+            feed = next(s.feed for s in SUBJECTS.values() if s.silver == name)
+            return silver.public_silver(df, feed)
+        return df
 
     def source(self, feed: str, until: dt.datetime | None) -> DataFrame:
         """The staging feed as it stood at ``until``: rows loaded by then."""
@@ -148,16 +149,26 @@ class WarehouseBuild:
             befores = {s.feed: store.read(self.table("silver", s.silver)) for s in self.subjects}
 
             def build_silver(s: Subject) -> DataFrame:
-                rebuilt = _SILVER_BUILDERS[s.feed](store.read(self.table("bronze", s.bronze)))
-                merged = upsert(befores[s.feed], rebuilt, s.key)
-                return store.replace(self.table("silver", s.silver), merged, run_id=run_id,
-                                     version=run)
+                # Only this run's bronze batch is merged into the stored silver
+                # rows; the first run (or a missing silver) takes all of bronze.
+                bronze = self.table("bronze", s.bronze)
+                before = befores[s.feed]
+                new_rows = (store.read(bronze) if before is None
+                            else store.read_version(bronze, run))
+                if new_rows is None:
+                    new_rows = store.read(bronze).limit(0)
+                merged = silver.merge_versions(before, new_rows, s.feed)
+                stored = store.replace(self.table("silver", s.silver), merged, run_id=run_id,
+                                       version=run)
+                return silver.public_silver(stored, s.feed)
 
             stored = _parallel([lambda s=s: build_silver(s) for s in self.subjects])
             silvers = {s.feed: df for s, df in zip(self.subjects, stored)}
             if self.track_changes and "bookings" in silvers:
-                self.change_counts[run] = change_counts(befores["bookings"],
-                                                        silvers["bookings"], "booking_id")
+                before = befores["bookings"]
+                self.change_counts[run] = change_counts(
+                    None if before is None else silver.public_silver(before, "bookings"),
+                    silvers["bookings"], "booking_id")
             if self.through < 2:
                 store.commit()
                 return True

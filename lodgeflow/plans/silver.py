@@ -7,7 +7,8 @@ Text is kept exactly as staged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import band, price_tier, rounded_product
 from lodgeflow.operators.upsert import latest_per_key, upsert
@@ -33,32 +34,48 @@ SILVER_HOSTS_COLUMNS = ["host_id", "host_name", "host_since", "is_superhost", "r
 RESPONSE_RATE_CATEGORIES = [(">=", 95, "Excellent"), (">", 80, "Good"), (">", 60, "Average")]
 
 
+def _derived(feed: str) -> dict[str, Column]:
+    """Columns each silver table derives from its latest raw row."""
+    if feed == "bookings":
+        return {"total_booking_amount": rounded_product("nights_booked", "booking_amount", 2)
+                .cast("decimal(38,2)")}
+    if feed == "listings":
+        return {"price_category": price_tier("price_per_night")}
+    return {"response_rate_category": band("response_rate", RESPONSE_RATE_CATEGORIES, "Poor")}
+
+
+# Per feed: key, the raw values a version is chosen by, and the silver columns.
+FEEDS = {
+    "bookings": ("booking_id", BOOKING_VALUES, SILVER_BOOKING_COLUMNS),
+    "listings": ("listing_id", LISTING_VALUES, SILVER_LISTING_COLUMNS),
+    "hosts": ("host_id", HOST_VALUES, SILVER_HOSTS_COLUMNS),
+}
+
+
+def silver_columns(latest: DataFrame, feed: str) -> DataFrame:
+    """The silver columns of latest raw rows: the stay total for bookings,
+    the price tier for listings, the response-rate category for hosts (rate
+    kept on its staged scale, names and text unchanged)."""
+    derived = _derived(feed)
+    return latest.select(*[derived[c].alias(c) if c in derived else F.col(c)
+                           for c in FEEDS[feed][2]])
+
+
 def silver_booking(bronze_bookings: DataFrame) -> DataFrame:
-    """Current booking rows with the stay total ``round(nights * amount, 2)``."""
-    latest = latest_per_key(bronze_bookings, "booking_id", BOOKING_VALUES)
-    return latest.select(
-        "booking_id", "listing_id", "booking_date",
-        rounded_product("nights_booked", "booking_amount", 2)
-        .cast("decimal(38,2)").alias("total_booking_amount"),
-        "cleaning_fee", "service_fee", "booking_status", "created_at")
+    """Current booking rows with the stay total."""
+    return silver_columns(latest_per_key(bronze_bookings, "booking_id", BOOKING_VALUES),
+                          "bookings")
 
 
 def silver_listing(bronze_listings: DataFrame) -> DataFrame:
     """Current listing rows with a price tier."""
-    latest = latest_per_key(bronze_listings, "listing_id", LISTING_VALUES)
-    return latest.select(
-        "listing_id", *LISTING_VALUES,
-        price_tier("price_per_night").alias("price_category"), "created_at")
+    return silver_columns(latest_per_key(bronze_listings, "listing_id", LISTING_VALUES),
+                          "listings")
 
 
 def silver_hosts(bronze_hosts: DataFrame) -> DataFrame:
-    """Current host rows with a response-rate category (rate kept on its
-    staged scale, names unchanged)."""
-    latest = latest_per_key(bronze_hosts, "host_id", HOST_VALUES)
-    return latest.select(
-        "host_id", *HOST_VALUES,
-        band("response_rate", RESPONSE_RATE_CATEGORIES, "Poor").alias("response_rate_category"),
-        "created_at")
+    """Current host rows with a response-rate category."""
+    return silver_columns(latest_per_key(bronze_hosts, "host_id", HOST_VALUES), "hosts")
 
 
 def merge_silver(existing: DataFrame | None, rebuilt: DataFrame, key: str) -> DataFrame:
@@ -66,6 +83,30 @@ def merge_silver(existing: DataFrame | None, rebuilt: DataFrame, key: str) -> Da
     return upsert(existing, rebuilt, key)
 
 
+def merge_versions(stored: DataFrame | None, new_rows: DataFrame, feed: str) -> DataFrame:
+    """Keyed upsert of newly staged versions into a stored silver table.
+
+    A key's row is replaced only by a later version (``created_at``, NULL
+    earliest, then ``loaded_at``), new keys are inserted and keys without new
+    versions keep their row.  The stored form keeps, beside the silver
+    columns, ``loaded_at`` and every raw value the choice is made on, so the
+    stored row is the latest of all earlier versions under the same order and
+    merging only the new versions equals rebuilding from all of them.
+    """
+    key, values, _ = FEEDS[feed]
+    raw = [key, "created_at", "loaded_at", *values]
+    rows = new_rows.select(*raw)
+    both = rows if stored is None else stored.select(*raw).unionByName(rows)
+    latest = latest_per_key(both, key, values).select(*raw)
+    derived = _derived(feed)
+    return latest.select(*raw, *[e.alias(n) for n, e in derived.items()])
+
+
+def public_silver(stored: DataFrame, feed: str) -> DataFrame:
+    """The silver columns of a stored silver table."""
+    return stored.select(*FEEDS[feed][2])
+
+
 def _latest_sql(table: str, key: str, values: list[str]) -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", "loaded_at", *values])
     return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) "

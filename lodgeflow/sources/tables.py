@@ -63,10 +63,12 @@ class TableStore:
     kept in memory afterwards.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the store at ``root``; ``new`` says the folder was just created
+        for this job, so there are no commit records to read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits: list[Commit] = self._load()
+        self._commits: list[Commit] = [] if new else self._load()
         self._pending: list[Commit] | None = None
         self._schemas: dict[str, T.StructType] = {}
 
@@ -150,6 +152,15 @@ class TableStore:
             self._schemas[table] = schema
         return reader.schema(schema).parquet(*paths)
 
+    def read_version(self, table: str, version: int) -> DataFrame | None:
+        """One committed version (or appended batch) of the current generation."""
+        for c in self._current_generation(table):
+            if c.version == version:
+                schema = self._schemas.get(table)
+                reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+                return reader.parquet(c.path)
+        return None
+
     def mark(self, table: str) -> dt.datetime | None:
         """High-water mark after the last commit of ``table`` (None if empty)."""
         current = self._current(table)
