@@ -111,13 +111,12 @@ def monthly_revenue_forecast(b: DataFrame, horizon: int = 3, basis_months: int =
                 .groupBy(month_start("booking_date").alias("m"))
                 .agg(F.sum(AMOUNT).cast("double").alias("rev")))
     if as_of is not None:
-        last = monthly.sparkSession.range(1).select(
-            F.add_months(month_start(F.lit(as_of)), -1).alias("last"))
+        last = F.add_months(month_start(F.lit(as_of)), -1)
     else:
-        last = monthly.agg(F.add_months(F.max("m"), -1).alias("last"))
-    idx = F.months_between("m", "last").cast("int")
-    # ``last`` is a single row: the cross join only attaches it to each month.
-    basis = (monthly.crossJoin(F.broadcast(last)).withColumn("i", idx)
+        # The latest month, as a scalar subquery over the monthly rows.
+        last = monthly.agg(F.add_months(F.max("m"), -1)).scalar()
+    basis = (monthly.withColumn("last", last)
+                    .withColumn("i", F.months_between("m", "last").cast("int"))
                     .where((F.col("i") <= 0) & (F.col("i") > -basis_months)))
     fit = basis.agg(F.regr_slope("rev", "i").alias("slope"),
                     F.regr_intercept("rev", "i").alias("intercept"),

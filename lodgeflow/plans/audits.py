@@ -21,29 +21,30 @@ def duplicate_profile(df: DataFrame, table: str, key: str) -> DataFrame:
     one non-NULL ``created_at``.
     """
     everything = F.struct(*[F.col(c) for c in df.columns])
-    totals = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                    F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_rows"))
     distinct_rows = df.groupBy(*df.columns).agg(F.lit(1).alias("_")).agg(
         F.count(F.lit(1)).alias("distinct_rows"))
     per_key = (df.where(F.col(key).isNotNull()).groupBy(key)
                  .agg(F.count(F.lit(1)).alias("n")))
-    keys = per_key.agg(F.count(F.lit(1)).alias("distinct_keys"),
-                       F.count(F.when(F.col("n") > 1, 1)).alias("multi_version_keys"))
     conflicts = (df.where(F.col(key).isNotNull() & F.col("created_at").isNotNull())
                    .groupBy(key, "created_at")
                    .agg(F.countDistinct(everything).alias("variants"))
                    .where(F.col("variants") > 1)
                    .agg(F.countDistinct(key).alias("conflicting_keys")))
-    return (totals.crossJoin(distinct_rows).crossJoin(keys).crossJoin(conflicts)
-                  .select(F.lit(table).alias("table_name"), "total_rows", "null_key_rows",
-                          "distinct_keys", "multi_version_keys",
-                          (F.col("total_rows") - F.col("distinct_rows")).alias("exact_repeat_rows"),
-                          "conflicting_keys"))
+    # Each measure is a one-value aggregate attached as a scalar subquery.
+    return df.agg(
+        F.lit(table).alias("table_name"),
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count(F.when(F.col(key).isNull(), 1)).alias("null_key_rows"),
+    ).select(
+        "table_name", "total_rows", "null_key_rows",
+        per_key.agg(F.count(F.lit(1))).scalar().alias("distinct_keys"),
+        per_key.agg(F.count(F.when(F.col("n") > 1, 1))).scalar().alias("multi_version_keys"),
+        (F.col("total_rows") - distinct_rows.scalar()).alias("exact_repeat_rows"),
+        conflicts.scalar().alias("conflicting_keys"))
 
 
 def staging_duplicate_report(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """``duplicate_profile`` of each feed ``name -> (df, key)``, one row each.
-    (The cross joins above join single-row aggregates only.)"""
+    """``duplicate_profile`` of each feed ``name -> (df, key)``, one row each."""
     parts = [duplicate_profile(df, name, key) for name, (df, key) in feeds.items()]
     out = parts[0]
     for p in parts[1:]:
