@@ -37,9 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor sees them and a lost executor loses nothing.  The setting belongs
     to the cluster; this function only reads it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
