@@ -136,3 +136,18 @@ def test_upsert_change_counts_add_up(spark, small):
         assert c["updated"] + c["unchanged"] == silver_rows
         silver_rows += c["inserted"]
     assert silver_rows == b.read("silver", "silver_booking").count()
+
+
+def test_rebuild_over_unchanged_staging_is_a_no_op(spark, small, tmp_path):
+    root = str(tmp_path / "wh")
+    build = WarehouseBuild(spark, small, root, as_of=dt.date(2025, 1, 1))
+    build.run(1)
+    first = {t: len(build.store.commits(f"{layer}.{t}")) for layer, t, _ in build.row_counts()
+             if not t.endswith("_snapshot")}
+    counts = build.row_counts()
+    build.run(2)
+    assert build.row_counts() == counts
+    # Only the empty bronze batches were added; no silver or gold version.
+    after = {t: len(build.store.commits(f"{layer}.{t}")) for layer, t, _ in build.row_counts()
+             if not t.endswith("_snapshot")}
+    assert all(after[t] == first[t] for t in after if not t.startswith("bronze"))
