@@ -26,27 +26,27 @@ def monthly_booking_trends(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def monthly_status_share(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Share of each booking status within each month."""
-    return bookings.monthly_status_share(_w(spark, staging_dir).obt)
+    return bookings.monthly_status_share(_w(spark, staging_dir).booking_rows)
 
 
 def seasonal_bookings(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Bookings and revenue per calendar month, all years pooled."""
-    return bookings.seasonal_bookings(_w(spark, staging_dir).obt)
+    return bookings.seasonal_bookings(_w(spark, staging_dir).booking_rows)
 
 
 def weekend_vs_weekday(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Bookings and revenue made on weekends against weekdays."""
-    return bookings.weekend_vs_weekday(_w(spark, staging_dir).obt)
+    return bookings.weekend_vs_weekday(_w(spark, staging_dir).booking_rows)
 
 
 def monthly_cancellation_rate(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Monthly cancelled bookings, their rate and revenue."""
-    return bookings.monthly_cancellation_rate(_w(spark, staging_dir).obt)
+    return bookings.monthly_cancellation_rate(_w(spark, staging_dir).booking_rows)
 
 
 def daily_booking_activity(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Daily bookings made per status, with revenue and listings."""
-    return bookings.daily_booking_activity(_w(spark, staging_dir).obt)
+    return bookings.daily_booking_activity(_w(spark, staging_dir).booking_rows)
 
 
 def city_monthly_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -56,17 +56,17 @@ def city_monthly_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def listing_monthly_activity(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Bookings and revenue of each listing in each month it was booked."""
-    return bookings.listing_monthly_activity(_w(spark, staging_dir).obt)
+    return bookings.listing_monthly_activity(_w(spark, staging_dir).booking_rows)
 
 
 def hot_listing_profile(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Month-by-month profile of the most booked listing."""
-    return bookings.hot_listing_profile(_w(spark, staging_dir).obt)
+    return bookings.hot_listing_profile(_w(spark, staging_dir).booking_rows)
 
 
 def revenue_by_status(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Revenue per booking status with its share of all revenue."""
-    return revenue.revenue_by_status(_w(spark, staging_dir).obt)
+    return revenue.revenue_by_status(_w(spark, staging_dir).booking_rows)
 
 
 def value_segments(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def value_segments(spark: SparkSession, staging_dir: str) -> DataFrame:
 def revenue_trend(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None
                   ) -> DataFrame:
     """Last twelve months of revenue with growth and moving averages."""
-    return revenue.revenue_trend(_w(spark, staging_dir).obt, as_of)
+    return revenue.revenue_trend(_w(spark, staging_dir).booking_rows, as_of)
 
 
 def fee_revenue_breakdown(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -118,49 +118,49 @@ def host_scorecard(spark: SparkSession, staging_dir: str) -> DataFrame:
 def listing_utilization(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per listing bookings, active months, revenue and activity level."""
     w = _w(spark, staging_dir)
-    return listings.listing_utilization(w.silver_listing, w.obt)
+    return listings.listing_utilization(w.silver_listing, w.booking_rows)
 
 
 def price_band_frequency(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Booking frequency and revenue per nightly price band."""
     w = _w(spark, staging_dir)
-    return listings.price_band_frequency(w.silver_listing, w.obt)
+    return listings.price_band_frequency(w.silver_listing, w.booking_rows)
 
 
 def property_seasonality(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Bookings and revenue per property type and calendar month."""
     w = _w(spark, staging_dir)
-    return listings.property_seasonality(w.silver_listing, w.obt)
+    return listings.property_seasonality(w.silver_listing, w.booking_rows)
 
 
 def room_config_performance(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Bookings and revenue per bedroom/bathroom configuration."""
     w = _w(spark, staging_dir)
-    return listings.room_config_performance(w.silver_listing, w.obt)
+    return listings.room_config_performance(w.silver_listing, w.booking_rows)
 
 
 def listing_consistency(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Monthly booking consistency of booked listings."""
     w = _w(spark, staging_dir)
-    return listings.listing_consistency(w.silver_listing, w.obt)
+    return listings.listing_consistency(w.silver_listing, w.booking_rows)
 
 
 def price_point_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Bookings and revenue per exact nightly price point."""
     w = _w(spark, staging_dir)
-    return listings.price_point_revenue(w.silver_listing, w.obt)
+    return listings.price_point_revenue(w.silver_listing, w.booking_rows)
 
 
 def cancellation_by_property(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Cancellation rate and lost revenue per property type."""
     w = _w(spark, staging_dir)
-    return listings.cancellation_by_property(w.silver_listing, w.obt)
+    return listings.cancellation_by_property(w.silver_listing, w.booking_rows)
 
 
 def bedroom_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Bookings and revenue per listing for bedroom-count categories."""
     w = _w(spark, staging_dir)
-    return listings.bedroom_revenue(w.silver_listing, w.obt)
+    return listings.bedroom_revenue(w.silver_listing, w.booking_rows)
 
 
 def listing_revenue_rank_in_city(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -187,12 +187,12 @@ def approx_monthly_distinct_counts(spark: SparkSession, staging_dir: str) -> Dat
 
 def approx_booking_value_quantiles(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of booking value per month."""
-    return estimates.approx_booking_value_quantiles(_w(spark, staging_dir).obt)
+    return estimates.approx_booking_value_quantiles(_w(spark, staging_dir).booking_rows)
 
 
 def approx_top_listings(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Most booked listings with approximate counts, in one pass."""
-    return estimates.approx_top_listings(_w(spark, staging_dir).obt)
+    return estimates.approx_top_listings(_w(spark, staging_dir).booking_rows)
 
 
 def booking_sample_by_status(spark: SparkSession, staging_dir: str, fraction: float = 0.01,
@@ -204,7 +204,7 @@ def booking_sample_by_status(spark: SparkSession, staging_dir: str, fraction: fl
 def price_elasticity_fit(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Log-log fit of listing bookings against nightly price per property type."""
     w = _w(spark, staging_dir)
-    return estimates.price_elasticity(w.silver_listing, w.obt)
+    return estimates.price_elasticity(w.silver_listing, w.booking_rows)
 
 
 def monthly_revenue_forecast(spark: SparkSession, staging_dir: str) -> DataFrame:

@@ -66,6 +66,16 @@ class WarehouseFrames:
     def obt(self) -> DataFrame:
         return gold.obt(self.silver_booking, self.silver_listing, self.silver_hosts)
 
+    @property
+    def booking_rows(self) -> DataFrame:
+        """The wide table's booking columns, one row per booking.
+
+        Silver listing and host keys are unique, so the wide table's left
+        joins neither drop nor repeat a booking: for analyses that read only
+        booking columns these rows are the wide table's rows, without paying
+        for the two joins."""
+        return self.silver_booking
+
 
 class StoredFrames:
     """The same models read back from a stored build (``WarehouseBuild``), so
