@@ -313,18 +313,38 @@ SELECT bedroom_category, listing_count, total_bookings,
 FROM per ORDER BY revenue_per_listing DESC NULLS FIRST"""
 
 
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, id_col: str,
+                    rank_col: str = "rank", salts: int = 32) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (which must end in a
+    unique tie-breaker), ranked 1..k.
+
+    Ranking runs in two rounds so that no group is sorted whole in one task:
+    rows are first ranked within (group, salt) buckets, where the salt is a
+    hash of ``id_col``, keeping ``k`` per bucket; the final ranking sees at
+    most ``k * salts`` candidates per group.  A group holding a large share of
+    the rows is thereby split ``salts`` ways.
+    """
+    salt = F.pmod(F.xxhash64(id_col), F.lit(salts))
+    bucketed = df.withColumn("_salt", salt)
+    first = (bucketed.withColumn("_r", F.row_number().over(
+                 Window.partitionBy(*group, "_salt").orderBy(*order)))
+                     .where(F.col("_r") <= k).drop("_r", "_salt"))
+    return (first.withColumn(rank_col, F.row_number().over(
+                Window.partitionBy(*group).orderBy(*order)))
+                 .where(F.col(rank_col) <= k))
+
+
 def listing_revenue_rank_in_city(b: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue listings in each country and city (as stored,
     NULL a group), ties by ``listing_id``.  Ranking runs over per-listing
-    totals, so a city's partition holds at most its listings."""
+    totals, in two salted rounds (``top_k_per_group``)."""
     per = (b.where(F.col("listing_id").isNotNull())
             .groupBy("listing_id", "country", "city")
             .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
                  F.count(F.lit(1)).alias("bookings")))
-    w = Window.partitionBy("country", "city").orderBy(F.desc("revenue"), F.asc("listing_id"))
-    return (per.withColumn("rank_in_city", F.row_number().over(w))
-               .where(F.col("rank_in_city") <= k)
-               .select("country", "city", "listing_id", "revenue", "bookings", "rank_in_city"))
+    ranked = top_k_per_group(per, ["country", "city"], [F.desc("revenue"), F.asc("listing_id")],
+                             k, "listing_id", "rank_in_city")
+    return ranked.select("country", "city", "listing_id", "revenue", "bookings", "rank_in_city")
 
 
 LISTING_REVENUE_RANK_IN_CITY_SQL = f"""{WAREHOUSE_CTES},

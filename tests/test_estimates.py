@@ -92,3 +92,17 @@ def test_forecast_is_the_least_squares_trend(frames, spark):
     assert len(fc) == 2
     assert fc[0].trend_forecast == pytest.approx(intercept + slope, rel=1e-9)
     assert fc[1].moving_average_forecast == pytest.approx(np.mean([r.rev for r in basis[-3:]]))
+
+
+def test_salted_top_k_equals_plain_ranking(spark):
+    from lodgeflow.plans.analyses.listings import top_k_per_group
+    # Made-up groups: one holds most rows, ties on value broken by id.
+    rows = [("hot", i, i % 17) for i in range(2000)] + [("cold", i, i % 3) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, id long, v long")
+    got = {(r.g, r.rank): r.id for r in top_k_per_group(
+        df, ["g"], [F.desc("v"), F.asc("id")], 10, "id", salts=8).collect()}
+    expected = {}
+    for g in ("hot", "cold"):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
+        expected.update({(g, i + 1): r[1] for i, r in enumerate(ordered)})
+    assert got == expected
