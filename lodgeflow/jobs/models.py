@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgeflow.operators.incremental import full_refresh, read_history
 from lodgeflow.plans import gold
