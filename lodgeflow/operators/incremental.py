@@ -29,6 +29,16 @@ def rows_above_mark(source: DataFrame, mark: dt.datetime | None, cursor: str = "
     return source.where(F.col(cursor) > F.lit(bound).cast("timestamp_ntz"))
 
 
+def next_batch(store: TableStore, table: str, source: DataFrame, cursor: str = "created_at"
+               ) -> DataFrame:
+    """The rows the next high-water-mark load of ``table`` appends: every
+    source row when the table does not exist yet, else the rows above its
+    stored mark."""
+    if not store.exists(table):
+        return source
+    return rows_above_mark(source, store.mark(table), cursor)
+
+
 def load_above_mark(store: TableStore, table: str, source: DataFrame, run: int,
                     cursor: str = "created_at", run_id: str | None = None) -> int:
     """Append one run's new rows of ``source`` to ``table``; returns rows added.
@@ -41,10 +51,7 @@ def load_above_mark(store: TableStore, table: str, source: DataFrame, run: int,
     """
     if store.has_version(table, run):
         return 0
-    if not store.exists(table):
-        batch = source
-    else:
-        batch = rows_above_mark(source, store.mark(table), cursor)
+    batch = next_batch(store, table, source, cursor)
     before = store.row_count(table)
     store.append(table, batch, version=run, mark=store.mark(table), run_id=run_id,
                  mark_column=cursor)

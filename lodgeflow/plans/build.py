@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.incremental import advance_history, load_above_mark, read_history
+from lodgeflow.operators.incremental import (
+    advance_history, load_above_mark, next_batch, read_history)
 from lodgeflow.plans import gold, silver
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.tables import TableStore
@@ -139,31 +140,41 @@ class WarehouseBuild:
             return False
         store = self.store
         store.begin()
-        added = _parallel([
-            (lambda s=s: load_above_mark(store, self.table("bronze", s.bronze),
-                                         self.source(s.feed, until), run, run_id=run_id))
-            for s in self.subjects])
-        changed = sum(added) > 0 or not store.exists(
-            self.table("silver", self.subjects[0].silver))
+        bronze = {s.feed: self.table("bronze", s.bronze) for s in self.subjects}
+        silver_t = {s.feed: self.table("silver", s.silver) for s in self.subjects}
+        befores = {s.feed: store.read(silver_t[s.feed]) for s in self.subjects}
+        # This run's new rows of each feed, known before anything is written.
+        batches = {s.feed: next_batch(store, bronze[s.feed], self.source(s.feed, until))
+                   for s in self.subjects}
+        merge_now = [s for s in self.subjects if self.through >= 1 and befores[s.feed] is not None]
+
+        def append(s: Subject) -> int:
+            return load_above_mark(store, bronze[s.feed], self.source(s.feed, until), run,
+                                   run_id=run_id)
+
+        def merge(s: Subject, new_rows: DataFrame) -> DataFrame:
+            # Only new versions are merged into the stored silver rows.
+            merged = silver.merge_versions(befores[s.feed], new_rows, s.feed)
+            return store.replace(silver_t[s.feed], merged, run_id=run_id, version=run)
+
+        # Bronze appends and the silver merges of their batches are independent
+        # writes of one wave; a silver table not stored yet is built from all
+        # of bronze once the appends are in.
+        results = _parallel([(lambda s=s: append(s)) for s in self.subjects]
+                            + [(lambda s=s: merge(s, batches[s.feed])) for s in merge_now])
+        added = results[:len(self.subjects)]
+        stored_silver = dict(zip([s.feed for s in merge_now], results[len(self.subjects):]))
+        changed = sum(added) > 0 or len(merge_now) < len(self.subjects)
+        if not changed:
+            # Nothing new arrived: the merged silver versions equal the stored
+            # ones, so they are left uncommitted and nothing downstream moves.
+            store.discard(silver_t.values(), run)
         if changed and self.through >= 1:
-            befores = {s.feed: store.read(self.table("silver", s.silver)) for s in self.subjects}
-
-            def build_silver(s: Subject) -> DataFrame:
-                # Only this run's bronze batch is merged into the stored silver
-                # rows; the first run (or a missing silver) takes all of bronze.
-                bronze = self.table("bronze", s.bronze)
-                before = befores[s.feed]
-                new_rows = (store.read(bronze) if before is None
-                            else store.read_version(bronze, run))
-                if new_rows is None:
-                    new_rows = store.read(bronze).limit(0)
-                merged = silver.merge_versions(before, new_rows, s.feed)
-                stored = store.replace(self.table("silver", s.silver), merged, run_id=run_id,
-                                       version=run)
-                return silver.public_silver(stored, s.feed)
-
-            stored = _parallel([lambda s=s: build_silver(s) for s in self.subjects])
-            silvers = {s.feed: df for s, df in zip(self.subjects, stored)}
+            rest = [s for s in self.subjects if s.feed not in stored_silver]
+            built = _parallel([(lambda s=s: merge(s, store.read(bronze[s.feed]))) for s in rest])
+            stored_silver.update(zip([s.feed for s in rest], built))
+            silvers = {s.feed: silver.public_silver(stored_silver[s.feed], s.feed)
+                       for s in self.subjects}
             if self.track_changes and "bookings" in silvers:
                 before = befores["bookings"]
                 self.change_counts[run] = change_counts(

@@ -89,14 +89,10 @@ class TableStore:
     def _record(self, commits: list[Commit]) -> None:
         if not commits:
             return
-        # Built from literals, the record needs no data shipped from Python.
-        records = None
-        for c in commits:
-            row = self.spark.range(1).select(*[
-                F.lit(getattr(c, f.name)).cast(f.dataType).alias(f.name)
-                for f in COMMIT_SCHEMA.fields])
-            records = row if records is None else records.unionByName(row)
-        records.coalesce(1).write.mode("append").parquet(self.commit_dir)
+        rows = [tuple(getattr(c, f.name) for f in COMMIT_SCHEMA.fields) for c in commits]
+        # A handful of rows held by the driver: one local relation, one file.
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(self.commit_dir))
         self._commits.extend(commits)
 
     def begin(self) -> None:
@@ -113,6 +109,14 @@ class TableStore:
         else:
             self._record([c])
 
+    def discard(self, tables, version: int) -> None:
+        """Drop not yet recorded commits of ``version`` of ``tables``; their
+        folders stay unread."""
+        names = set(tables)
+        if self._pending is not None:
+            self._pending = [c for c in self._pending
+                             if not (c.table_name in names and c.version == version)]
+
     def commits(self, table: str) -> list[Commit]:
         """Commits of ``table``, including this writer's not yet recorded ones."""
         return [c for c in (*self._commits, *(self._pending or ())) if c.table_name == table]
