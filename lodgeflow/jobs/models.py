@@ -21,10 +21,10 @@ from lodgeflow.sources.tables import TableStore
 
 def _build(spark: SparkSession, staging_dir: str, job: str, subjects=("bookings", "listings",
            "hosts"), through: str = "history", as_of: dt.date | None = None,
-           track_changes: bool = False) -> WarehouseBuild:
+           track_changes: bool = False, star: bool = True) -> WarehouseBuild:
     return WarehouseBuild(spark, staging_dir, new_job_dir(spark, job), as_of=as_of,
                           subjects=subjects, through=through, track_changes=track_changes,
-                          new=True)
+                          new=True, star=star)
 
 
 def _full(spark, staging_dir, job, subjects, through, as_of=None) -> WarehouseBuild:
@@ -215,8 +215,9 @@ def sql_views_register(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def history_tables(spark: SparkSession, staging_dir: str, runs=None) -> dict[str, DataFrame]:
-    """The three history tables after the monthly schedule."""
-    b = _build(spark, staging_dir, "histories", tuple(SUBJECTS), "history")
+    """The three history tables after the monthly schedule (the fact and wide
+    tables, which no history reads, are not written)."""
+    b = _build(spark, staging_dir, "histories", tuple(SUBJECTS), "history", star=False)
     b.run_schedule(runs or monthly_runs())
     return {s.history: read_history(b.store, f"gold.{s.history}") for s in SUBJECTS.values()}
 

@@ -81,7 +81,8 @@ class WarehouseBuild:
     def __init__(self, spark: SparkSession, staging_dir: str, root: str,
                  as_of: dt.date | None = None,
                  subjects: tuple[str, ...] = ("bookings", "listings", "hosts"),
-                 track_changes: bool = False, through: str = "history", new: bool = False):
+                 track_changes: bool = False, through: str = "history", new: bool = False,
+                 star: bool = True):
         self.spark = spark
         self.staging = Staging(spark, staging_dir)
         self.store = TableStore(spark, root, new=new)
@@ -91,6 +92,8 @@ class WarehouseBuild:
         self.change_counts: dict[int, dict[str, int]] = {}
         # Last layer a run builds: 'bronze', 'silver', 'gold' or 'history'.
         self.through = LAYERS.index(through)
+        # Whether runs write the fact and wide tables (they need all three feeds).
+        self.star = star
 
     # -- single layers ----------------------------------------------------------
 
@@ -189,7 +192,7 @@ class WarehouseBuild:
             jobs = [(lambda s=s: store.replace(self.table("gold", s.dim), dims[s.feed],
                                                run_id=run_id, version=run))
                     for s in self.subjects]
-            if len(self.subjects) == 3:
+            if self.star and len(self.subjects) == 3:
                 jobs += [
                     lambda: store.replace(self.table("gold", "fact"),
                                           gold.fact(dims["bookings"], dims["listings"],
