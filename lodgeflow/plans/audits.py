@@ -156,3 +156,18 @@ SELECT CASE WHEN b.listing_id IS NULL THEN 'null_listing_id'
        count(*) AS bookings
 FROM silver_booking b LEFT JOIN silver_listing l ON b.listing_id = l.listing_id
 LEFT JOIN silver_hosts h ON l.host_id = h.host_id GROUP BY 1"""
+
+
+def _late_sql(table: str) -> str:
+    from lodgeflow.plans.build import load_outcome_sql
+    return (load_outcome_sql(table) + f"""
+SELECT '{table}' AS table_name, count(*) AS staged_rows,
+       count(*) FILTER (WHERE outcome_ = 'loaded') AS loaded_rows,
+       count(*) FILTER (WHERE outcome_ = 'skipped_late') AS skipped_late,
+       count(*) FILTER (WHERE outcome_ = 'skipped_null_time') AS skipped_null_time,
+       count(*) FILTER (WHERE outcome_ = 'unseen') AS unseen
+FROM outcome""")
+
+
+LATE_ARRIVAL_REPORT_SQL = "\nUNION ALL\n".join(f"({_late_sql(t)})"
+                                               for t in ("bookings", "listings", "hosts"))

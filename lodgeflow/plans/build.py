@@ -298,3 +298,73 @@ def change_counts(before: DataFrame | None, after: DataFrame, key: str) -> dict[
                 F.count(F.when(F.col("b").isNotNull() & ~same, 1)).alias("updated"),
                 F.count(F.when(F.col("b").isNotNull() & same, 1)).alias("unchanged")).first()
     return row.asDict()
+
+
+def load_outcome_sql(table: str) -> str:
+    """Reference SQL (DuckDB): every staged row of ``table`` with the outcome
+    of the default monthly high-water-mark schedule ('loaded', 'skipped_late',
+    'skipped_null_time' or 'unseen')."""
+    return f"""
+WITH runs AS (SELECT row_number() OVER (ORDER BY t) AS run, t
+              FROM (SELECT unnest(generate_series(TIMESTAMP '2022-02-01', TIMESTAMP '2025-07-01',
+                                                  INTERVAL 1 MONTH)) AS t)),
+seen AS (SELECT s.*, (SELECT min(run) FROM runs WHERE runs.t >= s.loaded_at) AS run_ FROM {table} s),
+per_run AS (SELECT run_, max(created_at) AS run_max FROM seen WHERE run_ IS NOT NULL GROUP BY run_),
+marks AS (SELECT r.run AS run_, max(p.run_max) OVER (ORDER BY r.run ROWS BETWEEN UNBOUNDED PRECEDING
+                                                      AND 1 PRECEDING) AS mark_before
+          FROM runs r LEFT JOIN per_run p ON r.run = p.run_),
+outcome AS (
+  SELECT s.*, CASE WHEN s.run_ IS NULL THEN 'unseen' WHEN s.run_ = 1 THEN 'loaded'
+                   WHEN s.created_at IS NULL THEN 'skipped_null_time'
+                   WHEN s.created_at > coalesce(m.mark_before, TIMESTAMP '1900-01-01') THEN 'loaded'
+                   ELSE 'skipped_late' END AS outcome_
+  FROM seen s LEFT JOIN marks m ON s.run_ = m.run_)"""
+
+
+# Reference SQL for the bronze tables after the default schedule.
+BRONZE_BOOKINGS_LOAD_SQL = (load_outcome_sql("bookings")
+                            + " SELECT * EXCLUDE (run_, outcome_) FROM outcome WHERE outcome_ = 'loaded'")
+BRONZE_LISTINGS_LOAD_SQL = (load_outcome_sql("listings")
+                            + " SELECT * EXCLUDE (run_, outcome_) FROM outcome WHERE outcome_ = 'loaded'")
+BRONZE_HOSTS_LOAD_SQL = (load_outcome_sql("hosts")
+                         + " SELECT * EXCLUDE (run_, outcome_) FROM outcome WHERE outcome_ = 'loaded'")
+
+BRONZE_FULL_REFRESH_SQL = """
+SELECT 'bronze_bookings' AS table_name, count(*) AS row_count FROM bookings
+UNION ALL SELECT 'bronze_listings', count(*) FROM listings
+UNION ALL SELECT 'bronze_hosts', count(*) FROM hosts"""
+
+
+def _full_build_sql() -> str:
+    from lodgeflow.plans.quality import LAYER_CTES
+    parts = [
+        ("bronze", "bronze_bookings", "bookings"), ("bronze", "bronze_listings", "listings"),
+        ("bronze", "bronze_hosts", "hosts"),
+        ("silver", "silver_booking", "silver_booking"), ("silver", "silver_listing", "silver_listing"),
+        ("silver", "silver_hosts", "silver_hosts"),
+        ("gold", "dim_bookings", "dim_bookings"), ("gold", "dim_listings", "dim_listings"),
+        ("gold", "dim_hosts", "dim_hosts"), ("gold", "fact", "fact"), ("gold", "obt", "obt"),
+    ]
+    union = " UNION ALL ".join(f"SELECT '{layer}' AS layer, '{name}' AS table_name, "
+                               f"count(*) AS row_count FROM {src}" for layer, name, src in parts)
+    snaps = " UNION ALL ".join(
+        f"SELECT 'gold', '{d}_snapshot', count(*) FROM {d} WHERE {v} IS NOT NULL"
+        for d, v in (("dim_bookings", "booking_created_at"), ("dim_listings", "listing_created_at"),
+                     ("dim_hosts", "host_created_at")))
+    return f"{LAYER_CTES}\n{union} UNION ALL {snaps}"
+
+
+# Reference SQL for the row counts of one full build (history after a single run).
+WAREHOUSE_FULL_BUILD_SQL = _full_build_sql()
+
+
+def _views_sql() -> str:
+    from lodgeflow.plans.quality import LAYER_CTES
+    names = ["silver_booking", "silver_listing", "silver_hosts", "dim_bookings", "dim_listings",
+             "dim_hosts", "fact", "obt"]
+    return f"{LAYER_CTES}\n" + " UNION ALL ".join(
+        f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names)
+
+
+# Reference SQL for the rows behind each registered view of a full build.
+SQL_VIEWS_REGISTER_SQL = _views_sql()

@@ -171,3 +171,25 @@ GROUP BY 1"""
 CHECK_RELATIONSHIPS_SQL = """SELECT b.booking_id, b.listing_id, b.loaded_at FROM bookings b
 WHERE b.listing_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.listing_id = b.listing_id)"""
+
+
+def _report_sql() -> str:
+    layer_of = {c.table: layer for layer, cs in LAYER_CHECKS.items() for c in cs}
+    rows = []
+    for layer in ("source", "bronze", "silver", "gold"):
+        for c in LAYER_CHECKS[layer]:
+            if c.kind == "predicate":
+                rows.append(f"SELECT '{c.table}' AS table_name, '{c.column}' AS column_name, "
+                            f"'{c.kind}' AS check_kind, count(*) FILTER (WHERE {c.predicate}) "
+                            f"AS failures FROM {c.table}")
+            else:
+                rows.append(_check_sql(c))
+    cases = " ".join(f"WHEN '{t}' THEN '{layer}'" for t, layer in layer_of.items())
+    union = "\nUNION ALL\n".join(rows)
+    return (f"{LAYER_CTES}\nSELECT CASE table_name {cases} END AS layer, table_name, column_name, "
+            f"check_kind, CAST(failures AS BIGINT) AS failures, "
+            f"CASE WHEN failures = 0 THEN 'pass' WHEN check_kind = 'predicate' THEN 'warn' "
+            f"ELSE 'fail' END AS status FROM ({union})")
+
+
+QUALITY_REPORT_SQL = _report_sql()

@@ -17,6 +17,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -4,7 +4,7 @@ folder and on the folder of odd rows (NULLs, repeats, repeated keys)."""
 import pytest
 
 from lodgeflow.jobs import analyses, files, history, models, quality
-from lodgeflow.plans import audits, gold
+from lodgeflow.plans import audits, build, gold
 from lodgeflow.plans import history as versions
 from lodgeflow.plans import quality as checks
 from lodgeflow.plans.analyses import bookings, hosts, listings, revenue, star
@@ -79,6 +79,12 @@ CASES = {
     "listings_as_of": (history.listings_as_of, versions.LISTINGS_AS_OF_SQL),
     "booking_status_transitions": (history.booking_status_transitions,
                                    versions.BOOKING_STATUS_TRANSITIONS_SQL),
+    "bronze_hosts_load": (models.bronze_hosts_load, build.BRONZE_HOSTS_LOAD_SQL),
+    "bronze_full_refresh": (models.bronze_full_refresh, build.BRONZE_FULL_REFRESH_SQL),
+    "warehouse_full_build": (models.warehouse_full_build, build.WAREHOUSE_FULL_BUILD_SQL),
+    "sql_views_register": (models.sql_views_register, build.SQL_VIEWS_REGISTER_SQL),
+    "late_arrival_report": (quality.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
+    "quality_report": (quality.quality_report, checks.QUALITY_REPORT_SQL),
 }
 
 
