@@ -102,7 +102,8 @@ def scd2_step(open_rows: DataFrame | None, dim: DataFrame, key: str, version_col
         *[F.col(f"d.{c}").alias(c) for c in dim_cols],
         new_v.alias("updated_at"), new_v.alias("valid_from"),
         F.lit(OPEN_END).cast("timestamp_ntz").alias("valid_to"),
-        F.md5(F.concat_ws("|", F.col(f"d.{key}").cast("string"), new_v.cast("string")))
+        F.md5(F.concat_ws("|", F.col(f"d.{key}").cast("string"),
+                          F.date_format(new_v, "yyyy-MM-dd HH:mm:ss.SSSSSS")))
         .alias("scd_id"))
     closed = F.struct(*[F.col(f"o.{c}").alias(c) for c in hist_cols if c != "valid_to"],
                       new_v.alias("valid_to"))

@@ -368,3 +368,89 @@ def _views_sql() -> str:
 
 # Reference SQL for the rows behind each registered view of a full build.
 SQL_VIEWS_REGISTER_SQL = _views_sql()
+
+
+# Per feed: key, raw value columns in tie-break order, and the dimension's
+# columns as SQL over a latest raw row (DuckDB dialect).
+_HISTORY_SQL_PARTS = {
+    "bookings": ("booking_id", ["listing_id", "booking_date", "nights_booked", "booking_amount",
+                                "cleaning_fee", "service_fee", "booking_status"], """
+  booking_id, listing_id, booking_date,
+  CAST(round(nights_booked * booking_amount, 2) AS DECIMAL(38,2)) AS total_booking_amount,
+  cleaning_fee, service_fee, booking_status, created_at AS booking_created_at,
+  CASE WHEN booking_status = 'completed' THEN 'Successful'
+       WHEN booking_status = 'cancelled' THEN 'Cancelled' ELSE 'Pending/Other' END AS booking_outcome,
+  CAST(month(booking_date) AS INT) AS booking_month, CAST(year(booking_date) AS INT) AS booking_year"""),
+    "listings": ("listing_id", ["host_id", "property_type", "room_type", "city", "country",
+                                "bedrooms", "bathrooms", "price_per_night"], """
+  listing_id, host_id, property_type, room_type, city, country, bedrooms, bathrooms,
+  price_per_night,
+  CASE WHEN price_per_night < 100 THEN 'budget' WHEN price_per_night < 200 THEN 'mid-range'
+       ELSE 'premium' END AS price_category,
+  created_at AS listing_created_at,
+  CASE WHEN bedrooms >= 3 THEN 'Large' WHEN bedrooms = 2 THEN 'Medium' ELSE 'Small' END
+    AS size_category"""),
+    "hosts": ("host_id", ["host_name", "host_since", "is_superhost", "response_rate"], """
+  host_id, host_name, host_since, is_superhost, response_rate,
+  CASE WHEN response_rate >= 95 THEN 'Excellent' WHEN response_rate > 80 THEN 'Good'
+       WHEN response_rate > 60 THEN 'Average' ELSE 'Poor' END AS response_rate_category,
+  created_at AS host_created_at,
+  CAST(year(current_date) - year(host_since) AS INT) AS years_as_host,
+  CASE WHEN year(current_date) - year(host_since) >= 5 THEN 'Veteran'
+       WHEN year(current_date) - year(host_since) >= 2 THEN 'Experienced' ELSE 'New' END
+    AS host_experience_level"""),
+}
+
+
+def history_sql(feed: str) -> str:
+    """Reference SQL (DuckDB) for a dimension's type 2 history after the
+    default schedule, derived without replaying runs: a key's latest row
+    after run r is the latest of its rows loaded by then, and a version is
+    added exactly when that row's created_at rises."""
+    key, values, dim_cols = _HISTORY_SQL_PARTS[feed]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", "loaded_at", *values])
+    return load_outcome_sql(feed) + f""",
+loaded AS (SELECT * FROM outcome WHERE outcome_ = 'loaded' AND {key} IS NOT NULL),
+key_runs AS (SELECT DISTINCT {key} AS k_, run_ AS r_ FROM loaded),
+latest AS (
+  SELECT * FROM (
+    SELECT kr.r_, l.*, row_number() OVER (PARTITION BY kr.k_, kr.r_ ORDER BY {order}) AS rn_
+    FROM key_runs kr JOIN loaded l ON l.{key} = kr.k_ AND l.run_ <= kr.r_)
+  WHERE rn_ = 1),
+steps AS (SELECT *, lag(created_at) OVER (PARTITION BY {key} ORDER BY r_) AS prev_c FROM latest),
+versions AS (SELECT * FROM steps
+             WHERE created_at IS NOT NULL AND (prev_c IS NULL OR created_at > prev_c))
+SELECT {dim_cols},
+  created_at AS updated_at, created_at AS valid_from,
+  coalesce(lead(created_at) OVER (PARTITION BY {key} ORDER BY created_at),
+           TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+  md5(CAST({key} AS VARCHAR) || '|' || strftime(created_at, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id
+FROM versions"""
+
+
+DIM_BOOKINGS_HISTORY_SQL = history_sql("bookings")
+DIM_LISTINGS_HISTORY_SQL = history_sql("listings")
+DIM_HOSTS_HISTORY_SQL = history_sql("hosts")
+
+
+def _integrity_sql(feed: str, table: str) -> str:
+    key = _HISTORY_SQL_PARTS[feed][0]
+    return f"""SELECT '{table}' AS table_name, n_keys AS "keys", versions, open_rows, bad_open_keys,
+       n_overlaps AS "overlaps", bad_open_keys = 0 AND n_overlaps = 0 AS passed
+FROM (SELECT count(DISTINCT {key}) AS n_keys, count(*) AS versions,
+             count(*) FILTER (WHERE valid_to = TIMESTAMP '9999-12-31') AS open_rows,
+             (SELECT count(*) FROM (SELECT {key} FROM h_{feed} GROUP BY 1
+                HAVING count(*) FILTER (WHERE valid_to = TIMESTAMP '9999-12-31') <> 1)) AS bad_open_keys,
+             (SELECT count(*) FROM h_{feed} a JOIN h_{feed} b ON a.{key} = b.{key}
+                AND a.scd_id < b.scd_id AND a.valid_from < b.valid_to AND b.valid_from < a.valid_to)
+               AS n_overlaps
+      FROM h_{feed})"""
+
+
+# Reference SQL for the integrity of the three histories (pairs are
+# enumerated here only because this is a small test oracle).
+_INTEGRITY_FEEDS = (("bookings", "dim_bookings_snapshot"), ("listings", "dim_listings_snapshot"),
+                    ("hosts", "dim_hosts_snapshot"))
+HISTORY_INTEGRITY_CHECK_SQL = (
+    "WITH " + ", ".join(f"h_{f} AS ({history_sql(f)})" for f, _ in _INTEGRITY_FEEDS) + "\n"
+    + "\nUNION ALL\n".join(_integrity_sql(f, t) for f, t in _INTEGRITY_FEEDS))

@@ -85,6 +85,7 @@ CASES = {
     "sql_views_register": (models.sql_views_register, build.SQL_VIEWS_REGISTER_SQL),
     "late_arrival_report": (quality.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
     "quality_report": (quality.quality_report, checks.QUALITY_REPORT_SQL),
+    "dim_hosts_history": (models.dim_hosts_history, build.DIM_HOSTS_HISTORY_SQL),
 }
 
 
