@@ -402,12 +402,10 @@ _HISTORY_SQL_PARTS = {
 }
 
 
-def history_sql(feed: str) -> str:
-    """Reference SQL (DuckDB) for a dimension's type 2 history after the
-    default schedule, derived without replaying runs: a key's latest row
-    after run r is the latest of its rows loaded by then, and a version is
-    added exactly when that row's created_at rises."""
-    key, values, dim_cols = _HISTORY_SQL_PARTS[feed]
+def _history_versions_sql(feed: str) -> str:
+    """CTEs ending in ``versions``: per key, the latest loaded row after each
+    run in which the key received rows (``r_``), kept where created_at rose."""
+    key, values, _ = _HISTORY_SQL_PARTS[feed]
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", "loaded_at", *values])
     return load_outcome_sql(feed) + f""",
 loaded AS (SELECT * FROM outcome WHERE outcome_ = 'loaded' AND {key} IS NOT NULL),
@@ -419,7 +417,16 @@ latest AS (
   WHERE rn_ = 1),
 steps AS (SELECT *, lag(created_at) OVER (PARTITION BY {key} ORDER BY r_) AS prev_c FROM latest),
 versions AS (SELECT * FROM steps
-             WHERE created_at IS NOT NULL AND (prev_c IS NULL OR created_at > prev_c))
+             WHERE created_at IS NOT NULL AND (prev_c IS NULL OR created_at > prev_c))"""
+
+
+def history_sql(feed: str) -> str:
+    """Reference SQL (DuckDB) for a dimension's type 2 history after the
+    default schedule, derived without replaying runs: a key's latest row
+    after run r is the latest of its rows loaded by then, and a version is
+    added exactly when that row's created_at rises."""
+    key, _, dim_cols = _HISTORY_SQL_PARTS[feed]
+    return _history_versions_sql(feed) + f"""
 SELECT {dim_cols},
   created_at AS updated_at, created_at AS valid_from,
   coalesce(lead(created_at) OVER (PARTITION BY {key} ORDER BY created_at),
@@ -428,6 +435,35 @@ SELECT {dim_cols},
 FROM versions"""
 
 
+def _scheduled_runs_sql() -> str:
+    feeds = [("bookings", "booking_id", "bronze_bookings", "silver_booking", "dim_bookings"),
+             ("listings", "listing_id", "bronze_listings", "silver_listing", "dim_listings"),
+             ("hosts", "host_id", "bronze_hosts", "silver_hosts", "dim_hosts")]
+    ctes = ["runs AS (SELECT unnest(range(1, 43)) AS run)"]
+    for feed, key, *_ in feeds:
+        ctes.append(f"l_{feed} AS (SELECT * FROM ({load_outcome_sql(feed)} "
+                    f"SELECT run_, {key} AS k_ FROM outcome WHERE outcome_ = 'loaded'))")
+        ctes.append(f"v_{feed} AS (SELECT * FROM ({_history_versions_sql(feed)} "
+                    f"SELECT r_ FROM versions))")
+    parts = []
+    for feed, key, bronze, silver_name, dim in feeds:
+        distinct = f"(SELECT count(DISTINCT k_) FROM l_{feed} WHERE run_ <= run)"
+        parts += [f"SELECT run, '{bronze}', (SELECT count(*) FROM l_{feed} WHERE run_ <= run) FROM runs",
+                  f"SELECT run, '{silver_name}', {distinct} FROM runs",
+                  f"SELECT run, '{dim}', {distinct} FROM runs",
+                  f"SELECT run, '{dim}_snapshot', (SELECT count(*) FROM v_{feed} WHERE r_ <= run) "
+                  f"FROM runs"]
+    booked = "(SELECT count(DISTINCT k_) FROM l_bookings WHERE run_ <= run)"
+    parts += [f"SELECT run, 'fact', {booked} FROM runs", f"SELECT run, 'obt', {booked} FROM runs"]
+    union = "\nUNION ALL\n".join(parts)
+    return (f"WITH {', '.join(ctes)}\nSELECT CAST(run AS INT) AS run_number, table_name, "
+            f"CAST(row_count AS BIGINT) AS row_count FROM ({union}) AS t(run, table_name, row_count)")
+
+
+# Reference SQL for the row counts of every table after each scheduled run.
+WAREHOUSE_SCHEDULED_RUNS_SQL = _scheduled_runs_sql()
+
+
 DIM_BOOKINGS_HISTORY_SQL = history_sql("bookings")
 DIM_LISTINGS_HISTORY_SQL = history_sql("listings")
 DIM_HOSTS_HISTORY_SQL = history_sql("hosts")
