@@ -490,3 +490,26 @@ _INTEGRITY_FEEDS = (("bookings", "dim_bookings_snapshot"), ("listings", "dim_lis
 HISTORY_INTEGRITY_CHECK_SQL = (
     "WITH " + ", ".join(f"h_{f} AS ({history_sql(f)})" for f, _ in _INTEGRITY_FEEDS) + "\n"
     + "\nUNION ALL\n".join(_integrity_sql(f, t) for f, t in _INTEGRITY_FEEDS))
+
+
+def _change_counts_sql() -> str:
+    row = ("ROW(listing_id, booking_date, CAST(round(nights_booked * booking_amount, 2) "
+           "AS DECIMAL(38,2)), cleaning_fee, service_fee, booking_status, created_at)")
+    return (_history_versions_sql("bookings") + f""",
+rows_ AS (SELECT booking_id, r_, {row} AS silver_row FROM latest),
+steps_ AS (SELECT *, lag(silver_row) OVER (PARTITION BY booking_id ORDER BY r_) AS prev_row,
+                  min(r_) OVER (PARTITION BY booking_id) AS first_r FROM rows_),
+runs_ AS (SELECT unnest(range(1, 43)) AS run)
+SELECT CAST(run AS INT) AS run_number,
+       (SELECT count(*) FROM steps_ WHERE r_ = run AND first_r = run) AS inserted,
+       (SELECT count(*) FROM steps_ WHERE r_ = run AND first_r < run
+          AND silver_row IS DISTINCT FROM prev_row) AS updated,
+       (SELECT count(DISTINCT booking_id) FROM steps_ WHERE first_r < run)
+         - (SELECT count(*) FROM steps_ WHERE r_ = run AND first_r < run
+              AND silver_row IS DISTINCT FROM prev_row) AS unchanged,
+       (SELECT count(DISTINCT booking_id) FROM steps_ WHERE first_r <= run) AS silver_rows
+FROM runs_""")
+
+
+# Reference SQL for the keys each scheduled silver merge inserts, changes or keeps.
+UPSERT_CHANGE_COUNTS_SQL = _change_counts_sql()
