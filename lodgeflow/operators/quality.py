@@ -4,7 +4,7 @@
 The report is built lazily as a union of small aggregates: all NULL counts
 of one table come from a single pass, and each uniqueness, accepted-values
 or relationship check is one aggregate, so only the report's rows (one per
-check) ever reach the driver.
+check) ever reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -484,7 +484,7 @@ FROM (SELECT count(DISTINCT {key}) AS n_keys, count(*) AS versions,
 
 
 # Reference SQL for the integrity of the three histories (pairs are
-# enumerated here only because this is a small test oracle).
+# enumerated here only because this reference query runs on small test tables).
 _INTEGRITY_FEEDS = (("bookings", "dim_bookings_snapshot"), ("listings", "dim_listings_snapshot"),
                     ("hosts", "dim_hosts_snapshot"))
 HISTORY_INTEGRITY_CHECK_SQL = (

@@ -90,7 +90,7 @@ class TableStore:
         if not commits:
             return
         rows = [tuple(getattr(c, f.name) for f in COMMIT_SCHEMA.fields) for c in commits]
-        # A handful of rows held by the driver: one local relation, one file.
+        # A handful of rows held by the Spark driver: one local relation, one file.
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
              .write.mode("append").parquet(self.commit_dir))
         self._commits.extend(commits)
