@@ -24,12 +24,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--staging", required=True, help="folder of the staging feeds")
     parser.add_argument("--root", required=True, help="warehouse folder (shared storage)")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--quality-gate", action="store_true",
+                        help="stop a run before its commit when a data-quality check fails")
     args = parser.parse_args(argv)
     spark = create_session(args.master, conf={"spark.checkpoint.dir": f"{args.root}/_spark"})
-    if args.command == "build":
-        build = pipeline.build_warehouse(spark, args.staging, args.root)
-    elif args.command == "schedule":
-        build = pipeline.build_warehouse(spark, args.staging, args.root, scheduled=True)
+    if args.command in ("build", "schedule"):
+        try:
+            build = pipeline.build_warehouse(spark, args.staging, args.root,
+                                             scheduled=args.command == "schedule",
+                                             quality_gate=args.quality_gate)
+        except DataQualityError as err:
+            print(err, file=sys.stderr)
+            return 1
     else:
         build = WarehouseBuild(spark, args.staging, args.root)
     if args.command == "check":

@@ -54,10 +54,11 @@ ANALYSES = {
 
 def build_warehouse(spark: SparkSession, staging_dir: str, root: str,
                     runs: list[dt.datetime] | None = None, as_of: dt.date | None = None,
-                    scheduled: bool = False) -> WarehouseBuild:
+                    scheduled: bool = False, quality_gate: bool = False) -> WarehouseBuild:
     """Build the stored warehouse under ``root``: one full run, or the monthly
-    schedule (resuming after the last committed run)."""
-    build = WarehouseBuild(spark, staging_dir, root, as_of=as_of)
+    schedule (resuming after the last committed run).  With ``quality_gate``
+    a run whose tables fail a data-quality check is not committed."""
+    build = WarehouseBuild(spark, staging_dir, root, as_of=as_of, quality_gate=quality_gate)
     if scheduled:
         build.run_schedule(runs or monthly_runs())
     else:

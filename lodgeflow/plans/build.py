@@ -82,7 +82,7 @@ class WarehouseBuild:
                  as_of: dt.date | None = None,
                  subjects: tuple[str, ...] = ("bookings", "listings", "hosts"),
                  track_changes: bool = False, through: str = "history", new: bool = False,
-                 star: bool = True):
+                 star: bool = True, quality_gate: bool = False):
         self.spark = spark
         self.staging = Staging(spark, staging_dir)
         self.store = TableStore(spark, root, new=new)
@@ -94,6 +94,8 @@ class WarehouseBuild:
         self.through = LAYERS.index(through)
         # Whether runs write the fact and wide tables (they need all three feeds).
         self.star = star
+        # Whether a failed data-quality check stops a run before its commit.
+        self.quality_gate = quality_gate
 
     # -- single layers ----------------------------------------------------------
 
@@ -208,12 +210,38 @@ class WarehouseBuild:
                                                       s.version_col, run, run_id=run_id))
                          for s in self.subjects]
             _parallel(jobs)
+            if self.quality_gate:
+                self._gate()
         elif self.track_changes:
             n = store.row_count(self.table("silver", "silver_booking"))
             self.change_counts[run] = {"inserted": 0, "updated": 0, "unchanged": n}
         store.commit()
         return True
 
+    def _gate(self) -> None:
+        """Run the data-quality checks over this run's tables before they are
+        committed; a failed check raises, the run's writes stay invisible and
+        nothing downstream sees them.  Warnings never stop a run."""
+        from lodgeflow.operators.quality import enforce
+        from lodgeflow.plans import quality
+        from lodgeflow.plans.warehouse import StoredFrames
+        frames = StoredFrames(self)
+        tables = {"bookings": self.staging.bookings}
+        for s in self.subjects:
+            tables[s.bronze] = self.read("bronze", s.bronze)
+            tables[s.silver] = self.read("silver", s.silver)
+            tables[s.dim] = getattr(frames, s.dim)
+        if self.star and len(self.subjects) == 3:
+            tables["fact"], tables["obt"] = frames.fact, frames.obt
+        checks = [c for layer in ("source", "bronze", "silver", "gold")
+                  for c in quality.LAYER_CHECKS[layer]
+                  if c.table in tables and (c.parent is None or c.parent in tables)]
+        try:
+            enforce(quality.run_checks(tables, checks))
+        except Exception:
+            self.store.abort()
+            raise
+
     def run_schedule(self, runs: list[dt.datetime] | None = None,
                      stop_after: int | None = None) -> None:
         """Run the schedule in order; runs already committed are skipped.

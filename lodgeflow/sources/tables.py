@@ -99,6 +99,10 @@ class TableStore:
         """Collect the following commits and write them together at ``commit``."""
         self._pending = []
 
+    def abort(self) -> None:
+        """Forget the collected commits: what they wrote is never read."""
+        self._pending = None
+
     def commit(self) -> None:
         pending, self._pending = self._pending or [], None
         self._record(pending)

@@ -151,3 +151,14 @@ def test_rebuild_over_unchanged_staging_is_a_no_op(spark, small, tmp_path):
     after = {t: len(build.store.commits(f"{layer}.{t}")) for layer, t, _ in build.row_counts()
              if not t.endswith("_snapshot")}
     assert all(after[t] == first[t] for t in after if not t.startswith("bronze"))
+
+
+def test_quality_gate_stops_a_run_before_commit(spark, small, tmp_path):
+    from lodgeflow.operators.quality import DataQualityError
+    build = WarehouseBuild(spark, small, str(tmp_path / "wh"), as_of=dt.date(2025, 1, 1),
+                           quality_gate=True)
+    with pytest.raises(DataQualityError):
+        build.run(1)   # the staged feeds repeat keys, so uniqueness checks fail
+    assert build.row_counts() == []
+    reopened = WarehouseBuild(spark, small, str(tmp_path / "wh"))
+    assert reopened.row_counts() == [] and not reopened.store.run_ids()
