@@ -74,9 +74,6 @@ class Check:
     severity: str = "error"
 
 
-REPORT_SCHEMA = "table_name string, column_name string, check_kind string, failures bigint"
-
-
 def _failures(tables: dict[str, DataFrame], check: Check) -> DataFrame:
     """One row (table, column, kind, failures) for a non-NULL check."""
     df = tables[check.table]

@@ -18,7 +18,6 @@ SIZE_CATEGORIES = [(">=", 3, "Large"), ("==", 2, "Medium")]
 # Host experience by years as host: 5 and up Veteran, 2 and up Experienced, else New.
 EXPERIENCE_LEVELS = [(">=", 5, "Veteran"), (">=", 2, "Experienced")]
 
-OPEN_END = dt.datetime(9999, 12, 31)
 
 
 def booking_outcome(status: str = "booking_status"):
