@@ -8,11 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for timestamp_ntz/date arithmetic, AQE for
-# runtime re-planning (broadcast conversion, partition coalescing, skew splits).
+# runtime re-planning (broadcast conversion, partition coalescing, skew splits)
+# with post-shuffle partitions sized by bytes rather than by core count.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
