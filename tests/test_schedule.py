@@ -162,3 +162,20 @@ def test_quality_gate_stops_a_run_before_commit(spark, small, tmp_path):
     assert build.row_counts() == []
     reopened = WarehouseBuild(spark, small, str(tmp_path / "wh"))
     assert reopened.row_counts() == [] and not reopened.store.run_ids()
+
+
+def test_analyses_from_the_stored_build_equal_the_lazy_ones(spark, small, tmp_path):
+    from lodgeflow.jobs import pipeline
+    from lodgeflow.plans.warehouse import WarehouseFrames
+    from tests.helpers import multiset
+
+    build = pipeline.build_warehouse(spark, small, str(tmp_path / "wh"))
+    names = ["monthly_booking_trends", "host_occupancy", "price_band_frequency",
+             "size_outcome_matrix", "revenue_by_status"]
+    written = pipeline.write_analyses(build, names)
+    lazy = WarehouseFrames(spark, small)
+    for name in names:
+        want = pipeline.ANALYSES[name](lazy)
+        assert multiset(written[name].collect()) == multiset(want.collect())
+    report = pipeline.check_warehouse(build, fail=False)
+    assert report.count() == 63
