@@ -169,11 +169,16 @@ class WarehouseBuild:
                             + [(lambda s=s: merge(s, batches[s.feed])) for s in merge_now])
         added = results[:len(self.subjects)]
         stored_silver = dict(zip([s.feed for s in merge_now], results[len(self.subjects):]))
-        changed = sum(added) > 0 or len(merge_now) < len(self.subjects)
-        if not changed:
-            # Nothing new arrived: the merged silver versions equal the stored
-            # ones, so they are left uncommitted and nothing downstream moves.
-            store.discard(silver_t.values(), run)
+        # A feed with no new rows keeps its silver, dimension and history as
+        # they are: its merged version equals the stored one and stays
+        # uncommitted, and the tables built only from it are not rewritten.
+        quiet = {s.feed for s, n in zip(self.subjects, added)
+                 if n == 0 and befores[s.feed] is not None}
+        store.discard([silver_t[f] for f in quiet], run)
+        for f in quiet:
+            stored_silver[f] = befores[f]
+        changed = len(quiet) < len(self.subjects)
+        moved = [s for s in self.subjects if s.feed not in quiet]
         if changed and self.through >= 1:
             rest = [s for s in self.subjects if s.feed not in stored_silver]
             built = _parallel([(lambda s=s: merge(s, store.read(bronze[s.feed]))) for s in rest])
@@ -193,7 +198,7 @@ class WarehouseBuild:
             dims = self._dims(silvers)
             jobs = [(lambda s=s: store.replace(self.table("gold", s.dim), dims[s.feed],
                                                run_id=run_id, version=run))
-                    for s in self.subjects]
+                    for s in moved]
             if self.star and len(self.subjects) == 3:
                 jobs += [
                     lambda: store.replace(self.table("gold", "fact"),
@@ -208,7 +213,7 @@ class WarehouseBuild:
                 jobs += [(lambda s=s: advance_history(store, self.table("gold", s.history),
                                                       dims[s.feed], s.key,
                                                       s.version_col, run, run_id=run_id))
-                         for s in self.subjects]
+                         for s in moved]
             _parallel(jobs)
             if self.quality_gate:
                 self._gate()
