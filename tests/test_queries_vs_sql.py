@@ -79,6 +79,7 @@ CASES = {
     "listings_as_of": (history.listings_as_of, versions.LISTINGS_AS_OF_SQL),
     "booking_status_transitions": (history.booking_status_transitions,
                                    versions.BOOKING_STATUS_TRANSITIONS_SQL),
+    "listing_host_changes": (history.listing_host_changes, versions.LISTING_HOST_CHANGES_SQL),
     "bronze_hosts_load": (models.bronze_hosts_load, build.BRONZE_HOSTS_LOAD_SQL),
     "bronze_full_refresh": (models.bronze_full_refresh, build.BRONZE_FULL_REFRESH_SQL),
     "warehouse_full_build": (models.warehouse_full_build, build.WAREHOUSE_FULL_BUILD_SQL),
