@@ -1,6 +1,7 @@
 """Byte-level BPE through a table of distinct words.
 
-Texts are split into words in blocks.  A block keeps its distinct words and,
+Texts are split into words in blocks, at spaces that follow anything but white
+space: no token crosses these, whatever stands around them.  A block keeps its distinct words and,
 for its texts, the words' places in that list.  The words of all blocks meet
 by their hash, where each distinct word is encoded once; the ids go back to
 the blocks and take the places of the words.  Only packed lists travel, a few
@@ -12,14 +13,19 @@ Decoding looks every id up in the vocabulary's table of pieces and joins them.
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +34,10 @@ from tokenizers import Tokenizer
 
 from lodgeflow.llm.tables import bound_batches, read_table, stored
 
-#: The split pattern of the byte-level vocabulary.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How the byte-level vocabulary's tokens are bounded.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LATER_SPACE = re.compile(r"\s ")
+_WORD_BORDER = re.compile(r"(?<=\S)(?= )")
 #: Characters after which a block ends.
 BLOCK_CHARS = 16_000_000
 _PART = "block long, bucket int, words binary, places binary, doc_ids array<long>, texts binary"
@@ -41,27 +49,59 @@ def tokenizer_file(path: str | None = None) -> str:
         return file.read()
 
 
+@lru_cache(2)
 def _load(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark keeps the cores busy
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    return Tokenizer.from_str(definition)
 
 
-def split_words(text: str, special: regex.Pattern | None = None) -> list[str]:
-    """The words of a text; special tokens are words of their own."""
-    if special is None or not special.search(text):
-        return WORD.findall(text)
-    words = []
-    for i, part in enumerate(special.split(text)):
-        words += [part] if i % 2 else WORD.findall(part)
-    return words
+def split_words(text: str, special: re.Pattern | None = None) -> list[str]:
+    """Parts of a text that are encoded alike wherever they stand; special tokens are parts of their own."""
+    if special is not None and special.search(text):
+        return [word for i, part in enumerate(special.split(text))
+                for word in ([part] if i % 2 else split_words(part))]
+    if _LATER_SPACE.search(text):
+        return _WORD_BORDER.split(text)
+    first, *others = text.split(" ")
+    return [first, *[" " + word for word in others]] if first else [" " + word for word in others]
 
 
-def special_pattern(definition: str) -> regex.Pattern | None:
+def special_pattern(definition: str) -> re.Pattern | None:
+    """Finds the tokenizer's special tokens in a text."""
     tokens = [t.content for t in _load(definition).get_added_tokens_decoder().values()]
-    return regex.compile("(" + "|".join(map(regex.escape, sorted(tokens, key=len, reverse=True))) + ")") if tokens else None
+    return re.compile("(" + "|".join(map(re.escape, sorted(tokens, key=len, reverse=True))) + ")") if tokens else None
+
+
+class WordEncoder:
+    """Ids of words, as little-endian 32-bit numbers.
+
+    The vocabulary's ids must rise in the order of its merges, as those of
+    byte-level vocabularies do.
+    """
+
+    def __init__(self, table: list[bytes], special: dict[str, int]):
+        self._special = special
+        self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, special_tokens={}, mergeable_ranks={
+            piece: i for i, piece in enumerate(table) if i not in special.values()})
+        self._lengths = np.fromiter(map(len, table), np.int64, len(table))
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """Encode distinct words; those with a space before them go many at a time."""
+        known, joined = {}, []
+        for word in words:
+            if word in self._special:
+                known[word] = np.array([self._special[word]], "<u4").tobytes()
+            elif word[:1] == " " and not word[-1].isspace():
+                joined.append(word)
+            else:
+                known[word] = np.array(self._encoding.encode_ordinary(word), "<u4").tobytes()
+        for start in range(0, len(joined), 10_000):
+            some = joined[start:start + 10_000]
+            ids = np.array(self._encoding.encode_ordinary("".join(some)), "<u4")
+            ends = np.cumsum(np.fromiter((len(word.encode()) for word in some), np.int64, len(some)))
+            cuts = (4 * (np.searchsorted(np.cumsum(self._lengths[ids]), ends) + 1)).tolist()
+            data = ids.tobytes()
+            known.update((word, data[a:b]) for word, a, b in zip(some, [0, *cuts], cuts))
+        return known
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -89,7 +129,7 @@ def _unpack_words(data: bytes) -> list[str]:
     return [text[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _blocks(special: regex.Pattern | None, buckets: int):
+def _blocks(special: re.Pattern | None, buckets: int):
     """Split texts into words; per block one row with the texts and one for each bucket of its words."""
     def finished(block: int, known: dict[str, int], ids: list, lengths: list[int], places: list[int]) -> pd.DataFrame:
         by_bucket: dict[int, tuple[list[str], list[int]]] = {}
@@ -104,31 +144,28 @@ def _blocks(special: regex.Pattern | None, buckets: int):
         return pd.DataFrame(rows, columns=["block", "bucket", "words", "places", "doc_ids", "texts"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from array import array
         block = TaskContext.get().partitionId() << 32
-        known, ids, lengths, places, chars = {}, [], [], array("I"), 0
+        known, ids, lengths, places, chars = defaultdict(count().__next__), [], [], array("I"), 0
         for batch in batches:
             for ident, text in zip(batch["doc_id"], batch["text"]):
                 words = split_words(text or "", special)
-                for word in words:
-                    if word not in known:
-                        known[word] = len(known)
                 places.extend(map(known.__getitem__, words))
                 ids.append(None if pd.isna(ident) else int(ident))
                 lengths.append(len(words))
                 chars += len(text or "")
                 if chars >= BLOCK_CHARS:
                     yield finished(block, known, ids, lengths, places)
-                    block, known, ids, lengths, places, chars = block + 1, {}, [], [], array("I"), 0
+                    block, known = block + 1, defaultdict(count().__next__)
+                    ids, lengths, places, chars = [], [], array("I"), 0
         if ids:
             yield finished(block, known, ids, lengths, places)
     return run
 
 
-def _encoded_words(definition: str):
+def _encoded_words(table: list[bytes], special: dict[str, int]):
     """For rows sorted by bucket: encode each distinct word of a bucket once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _load(definition)
+        encoder = WordEncoder(table, special)
         current, known = None, {}
         for batch in batches:
             rows = []
@@ -136,12 +173,10 @@ def _encoded_words(definition: str):
                 if bucket != current:
                     current, known = bucket, {}
                 words = _unpack_words(packed)
-                new = [word for word in words if word not in known]
-                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = found.ids
+                known.update(encoder.encode([word for word in words if word not in known]))
                 ids = [known[word] for word in words]
-                lengths = np.fromiter(map(len, ids), np.uint32, len(ids))
-                flat = np.fromiter((i for one in ids for i in one), np.uint32, int(lengths.sum()))
+                lengths = np.fromiter(map(len, ids), np.uint32, len(ids)) // 4
+                flat = np.frombuffer(b"".join(ids), "<u4")
                 rows.append((block, bucket, _pack(np.concatenate((lengths, flat))), places, None, None))
             yield pd.DataFrame(rows, columns=["block", "bucket", "words", "places", "doc_ids", "texts"])
     return run
@@ -200,22 +235,26 @@ def encode_texts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
     split = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
                    .mapInPandas(_blocks(special_pattern(definition), 2 * partitions), _PART), "words")
     encoded = (split.where("bucket >= 0").repartition(partitions, "bucket").sortWithinPartitions("bucket")
-               .mapInPandas(_encoded_words(definition), _PART))
+               .mapInPandas(_encoded_words(pieces(definition), special_ids(definition)), _PART))
     return (encoded.unionByName(split.where("bucket < 0")).repartition(partitions, "block")
             .sortWithinPartitions("block", F.col("bucket").desc())
             .mapInArrow(_assembled, "doc_id long, ids array<int>"))
 
 
+def special_ids(definition: str) -> dict[str, int]:
+    return {t.content: i for i, t in _load(definition).get_added_tokens_decoder().items()}
+
+
 def pieces(definition: str) -> list[bytes]:
     """Bytes of every id, by id."""
     tokenizer = _load(definition)
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]   # bytes that stand for themselves
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
-    table = [b""] * (max(tokenizer.get_vocab().values()) + 1)
-    for token, i in tokenizer.get_vocab().items():
-        table[i] = special[i].encode() if i in special else bytes(map(byte_of.__getitem__, token))
+    special, vocabulary = special_ids(definition), tokenizer.get_vocab()
+    table = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        table[i] = token.encode() if token in special else bytes(map(byte_of.__getitem__, token))
     return table
 
 
