@@ -6,6 +6,8 @@ for its texts, the words' places in that list.  The words of all blocks meet
 by their hash, where each distinct word is encoded once; the ids go back to
 the blocks and take the places of the words.  Only packed lists travel, a few
 rows for each block, so a word that every text has costs no more than others.
+The texts are split twice, once for the words and once for their places, which
+is cheaper than storing either; a block is known by a hash of its content.
 
 Decoding looks every id up in the vocabulary's table of pieces and joins them.
 """
@@ -26,13 +28,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import xxhash
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lodgeflow.llm.tables import bound_batches, read_table, stored
+from lodgeflow.llm.tables import bound_batches, read_table
 
 #: How the byte-level vocabulary's tokens are bounded.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -131,20 +133,23 @@ def _unpack_words(data: bytes) -> list[str]:
 
 def _blocks(special: re.Pattern | None, buckets: int):
     """Split texts into words; per block one row with the texts and one for each bucket of its words."""
-    def finished(block: int, known: dict[str, int], ids: list, lengths: list[int], places: list[int]) -> pd.DataFrame:
+    def finished(known: dict[str, int], ids: list, lengths: list[int], places: array) -> pd.DataFrame:
+        content = xxhash.xxh3_64("".join(known).encode("utf-8", "surrogatepass"))
+        content.update(places.tobytes())
+        content.update(repr((ids, lengths)))
+        block = content.intdigest() - 2**63
         by_bucket: dict[int, tuple[list[str], list[int]]] = {}
         for word, place in known.items():
             words, at = by_bucket.setdefault(crc32(word.encode("utf-8", "surrogatepass")) % buckets, ([], []))
             words.append(word)
             at.append(place)
-        rows = [(block, bucket, _pack_words(words), _pack(np.array(at)), None, None)
+        rows = [(block, bucket, _pack_words(words), _pack(np.diff(at, prepend=0)), None, None)
                 for bucket, (words, at) in by_bucket.items()]
         texts = _pack(np.concatenate(([len(lengths)], lengths, np.frombuffer(places, np.uint32))))
         rows.append((block, -1, None, None, ids, texts))
         return pd.DataFrame(rows, columns=["block", "bucket", "words", "places", "doc_ids", "texts"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block = TaskContext.get().partitionId() << 32
         known, ids, lengths, places, chars = defaultdict(count().__next__), [], [], array("I"), 0
         for batch in batches:
             for ident, text in zip(batch["doc_id"], batch["text"]):
@@ -154,11 +159,10 @@ def _blocks(special: re.Pattern | None, buckets: int):
                 lengths.append(len(words))
                 chars += len(text or "")
                 if chars >= BLOCK_CHARS:
-                    yield finished(block, known, ids, lengths, places)
-                    block, known = block + 1, defaultdict(count().__next__)
-                    ids, lengths, places, chars = [], [], array("I"), 0
+                    yield finished(known, ids, lengths, places)
+                    known, ids, lengths, places, chars = defaultdict(count().__next__), [], [], array("I"), 0
         if ids:
-            yield finished(block, known, ids, lengths, places)
+            yield finished(known, ids, lengths, places)
     return run
 
 
@@ -196,20 +200,22 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if row["block"] != current:
                 current, parts = row["block"], []
             if row["texts"] is None:
-                places, packed = _unpack(row["places"]), _unpack(row["words"])
+                places, packed = np.cumsum(_unpack(row["places"]), dtype=np.int64), _unpack(row["words"])
                 parts.append((places, packed[:len(places)], packed[len(places):]))
                 continue
             texts = _unpack(row["texts"]).astype(np.int64)
             count = int(texts[0])
             ends, words = np.cumsum(texts[1:count + 1]), texts[count + 1:]
+            if len(words) and not parts:
+                raise ValueError("the documents came in another order the second time; store them before encoding")
             if parts:
                 places, lengths, ids = (np.concatenate(column).astype(np.int64) for column in zip(*parts))
                 length, start = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
                 length[places], start[places] = lengths, np.cumsum(lengths) - lengths
             first = 0
-            while first < count:   # about a million words at a time
+            while first < count:   # some 250,000 words at a time
                 begin = int(ends[first - 1]) if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, begin + 1_000_000)))
+                last = max(first + 1, int(np.searchsorted(ends, begin + 250_000)))
                 some = words[begin:int(ends[last - 1])]
                 if len(some):
                     values = ids[_gather(start[some], length[some])]
@@ -228,12 +234,14 @@ def encode_texts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
 
     ``definition`` is the tokenizer's JSON text.  Null texts count as empty
     and get an empty list; repeated rows and null ids are kept as they are.
+    ``docs`` is read twice and must come in the same order both times, as
+    stored tables do; otherwise the job fails.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    split = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-                   .mapInPandas(_blocks(special_pattern(definition), 2 * partitions), _PART), "words")
+    split = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+             .mapInPandas(_blocks(special_pattern(definition), 2 * partitions), _PART))
     encoded = (split.where("bucket >= 0").repartition(partitions, "bucket").sortWithinPartitions("bucket")
                .mapInPandas(_encoded_words(pieces(definition), special_ids(definition)), _PART))
     return (encoded.unionByName(split.where("bucket < 0")).repartition(partitions, "block")
