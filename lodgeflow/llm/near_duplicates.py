@@ -148,7 +148,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         _likely(percent), "a long, b long, row_a long, row_b long"), "likely")
     members = pairs.select(F.col("a").alias("node"), F.col("row_a").alias("row")).unionByName(
         pairs.select(F.col("b").alias("node"), F.col("row_b").alias("row"))).distinct()
-    texts = stored(docs.select("row", "text").join(members, "row").dropDuplicates(["node"]).select("node", "text"),
+    # The members grow with the corpus, so they are never broadcast.
+    texts = stored(docs.select("row", "text").join(members.hint("merge"), "row").dropDuplicates(["node"]).select("node", "text"),
                    "texts")
     side = lambda s: texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
     links = stored(likely.select("a", "b").join(side("a"), "a").join(side("b"), "b")
