@@ -54,7 +54,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 1, id_column: str
                 source_column: str = "source", text_column: str = "text") -> DataFrame:
     """Repeat documents at their source's rate and shuffle the copies over all partitions.
 
-    Returns the columns of ``docs`` plus copy (from 0).  A null source is a
+    Returns the columns of ``docs`` plus copy (from 0), which replaces one of that name.  A null source is a
     source like others; repeated rows get as many copies each.  Sources are
     joined by name: Spark sends the rates to all tasks if their stored size
     permits, and else splits a source that holds many documents.
@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 1, id_column: str
     place = F.xxhash64(F.lit(seed + 1), F.col("_number"), F.col("_copy"))
     return (joined.select("_doc", "_number", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("_copy", "_zero"))
             .withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-            .select("_doc.*", F.col("_copy").alias("copy")))
+            .select(*[F.col("_doc").getField(c).alias(c) for c in docs.columns if c != "copy"], F.col("_copy").alias("copy")))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,25 +63,27 @@ def _field(name: str) -> Column:
     return F.nullif(F.regexp_extract("header", rf"(?im)^{name}: *([^\r\n]*)", 1), F.lit(""))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Records of the archives under ``path`` that follow from each file's beginning.
 
     Returns file, offset, type, record_id, uri, digest, refers_to, http_length
-    (of the payload, as the HTTP header states it), payload (binary) and
-    payload_digest (of the payload read).  What follows a damaged record in
+    (of the payload, as the HTTP header states it), payload (binary, unless
+    ``payloads`` is false) and payload_digest (of the payload read).  What follows a damaged record in
     its file is not returned, as nothing proves where the next one starts.
     """
-    candidates = stored(_candidates(spark, path), "candidates")
-    reached = _reached(candidates)
-    record = Window.partitionBy("file").orderBy("offset")
-    rows = candidates.join(reached, ["file", "offset"], "left")
-    whole = rows.where("reached and whole").drop("reached", "piece", "next", "whole", "end")
-    # Records whose payload contains the magic line were cut there; put them together again.
-    cut = (rows.withColumn("start", F.last(F.when(F.col("reached"), F.col("offset")), True).over(record))
-           .where("piece is not null").groupBy("file", "start")
-           .agg(F.array_sort(F.collect_list(F.struct("offset", "piece"))).alias("pieces"))
-           .where("start is not null")
-           .select("file", F.col("start").alias("offset"), F.array_join("pieces.piece", MAGIC).alias("value")))
+    candidates = stored(_candidates(spark, path, payloads), "candidates")
+    rows = candidates.join(_reached(candidates), ["file", "offset"], "left")
+    whole = rows.where("reached and whole").drop("reached", "next", "whole", "end")
+    if candidates.where("not whole").isEmpty():
+        return whole
+    # Records whose payload contains the magic line were cut there; read their parts again and join them.
+    order = Window.partitionBy("file").orderBy("offset")
+    record = F.struct("offset", "whole")
+    parts = (rows.withColumn("record", F.last(F.when(F.col("reached"), record), True).over(order))
+             .where("not record.whole").select("file", "offset", F.col("record.offset").alias("start")))
+    cut = (_placed(_pieces(spark, path)).join(parts, ["file", "offset"]).groupBy("file", "start")
+           .agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"))
+           .select("file", F.col("start").alias("offset"), F.array_join("parts.value", MAGIC).alias("value")))
     return whole.unionByName(_parsed(cut).where("whole").select(whole.columns))
 
 
@@ -94,10 +96,10 @@ def _parsed(pieces: DataFrame) -> DataFrame:
     http = F.octet_length(F.substring_index("value", GAP, 2)) + 4
     body = F.col("value").cast("binary")
     pieces = pieces.select(
-        "*", (start + length + 4).alias("size"), http.alias("http"), F.octet_length("value").alias("bytes"))
+        "*", (start + length + 4).alias("size"), http.alias("http"))
     payload = F.substring(body, F.col("http") + 1, F.greatest(F.col("size") - 4 - F.col("http"), F.lit(0)).cast("int"))
     return pieces.select(
-        "*", F.coalesce(F.col("size") == F.col("bytes"), F.lit(False)).alias("whole"),
+        "*", F.coalesce(F.col("size") == F.octet_length("value"), F.lit(False)).alias("whole"),
         _field("WARC-Type").alias("type"), _field("WARC-Record-ID").alias("record_id"),
         _field("WARC-Target-URI").alias("uri"), _field("WARC-Payload-Digest").alias("digest"),
         _field("WARC-Refers-To").alias("refers_to"),
@@ -106,17 +108,25 @@ def _parsed(pieces: DataFrame) -> DataFrame:
         payload.alias("payload"), base32_sha1(payload).alias("payload_digest"))
 
 
-def _candidates(spark: SparkSession, path: str) -> DataFrame:
+def _candidates(spark: SparkSession, path: str, payloads: bool) -> DataFrame:
     """Every occurrence of the magic line, with its offset and that of the successor it names."""
-    pieces = (spark.read.option("lineSep", MAGIC).text(path)
-              .select("value", F.col("_metadata.file_path").alias("file"),
-                      F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("seq")))
+    parsed = _parsed(_pieces(spark, path)).drop("value", "header", "http", *([] if payloads else ["payload"]))
+    return (_placed(parsed).withColumn("next", F.col("offset") + len(MAGIC) + F.col("size"))
+            .withColumn("end", F.col("offset") + len(MAGIC) + F.col("bytes")).drop("size", "bytes"))
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """What stands between the magic lines of the archives, in the order of part and seq within a file."""
+    return (spark.read.option("lineSep", MAGIC).text(path)
+            .select("value", F.octet_length("value").alias("bytes"), F.col("_metadata.file_path").alias("file"),
+                    F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("seq")))
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the offset of the magic line before each; the part before the first one goes."""
     order = Window.partitionBy("file").orderBy("part", "seq")
-    parsed = _parsed(pieces).withColumn("piece", F.when(~F.col("whole"), F.col("value"))).drop("value", "header", "http")
-    return (parsed.withColumn("offset", F.sum(F.col("bytes") + len(MAGIC)).over(order) - F.col("bytes") - 2 * len(MAGIC))
-            .withColumn("next", F.col("offset") + len(MAGIC) + F.col("size"))
-            .withColumn("end", F.col("offset") + len(MAGIC) + F.col("bytes"))
-            .where("offset >= 0").drop("part", "seq", "size", "bytes"))
+    return (pieces.withColumn("offset", F.sum(F.col("bytes") + len(MAGIC)).over(order) - F.col("bytes") - 2 * len(MAGIC))
+            .where("offset >= 0").drop("part", "seq"))
 
 
 def _reached(candidates: DataFrame) -> DataFrame:
@@ -154,7 +164,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = new_job_dir(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), path)
     number = lambda c: F.expr(f"try_cast(regexp_extract({c}, 'urn:page:([-0-9]+)', 1) AS bigint)")
-    return read_archives(spark, path).select(
+    return read_archives(spark, path, payloads=False).select(
         number("record_id").alias("page_id"), F.col("http_length").alias("payload_bytes"),
         F.when(F.col("type") == "response", F.col("payload_digest"))
         .otherwise(F.regexp_replace("digest", "^sha1:", "")).alias("payload_digest"),
