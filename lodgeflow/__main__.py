@@ -1,6 +1,6 @@
 """Command line: ``python -m lodgeflow <command> --staging DIR --root DIR``.
 
-Commands: ``build`` (one full run), ``schedule`` (the monthly schedule,
+Commands: ``build`` (one run that loads all new rows), ``schedule`` (the monthly schedule,
 resuming after the last committed run), ``check`` (all data-quality checks;
 exits non-zero when a check fails) and ``analyses`` (write every analysis
 from the stored wide table).  The root must be a folder every executor can

@@ -55,14 +55,16 @@ ANALYSES = {
 def build_warehouse(spark: SparkSession, staging_dir: str, root: str,
                     runs: list[dt.datetime] | None = None, as_of: dt.date | None = None,
                     scheduled: bool = False, quality_gate: bool = False) -> WarehouseBuild:
-    """Build the stored warehouse under ``root``: one full run, or the monthly
-    schedule (resuming after the last committed run).  With ``quality_gate``
+    """Build the stored warehouse under ``root``: one run over all staging
+    rows not loaded yet, or the monthly schedule up to the present (resuming
+    after the last committed run).  With ``quality_gate``
     a run whose tables fail a data-quality check is not committed."""
     build = WarehouseBuild(spark, staging_dir, root, as_of=as_of, quality_gate=quality_gate)
     if scheduled:
-        build.run_schedule(runs or monthly_runs())
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        build.run_schedule(runs or monthly_runs(last=now))
     else:
-        build.run(1)
+        build.run(build.next_run())
     return build
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import month_start
-from lodgeflow.operators.sketches import heavy_hitters
 from lodgeflow.plans.gold import WAREHOUSE_CTES
 
 AMOUNT = "total_booking_amount"
@@ -42,11 +41,12 @@ def approx_booking_value_quantiles(b: DataFrame) -> DataFrame:
                      F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
 
 
-def approx_top_listings(b: DataFrame, top: int = 20, counters: int = 1000) -> DataFrame:
-    """The most booked listings with approximate counts, one pass over the
-    booking rows (estimates within 1/1001 of all rows)."""
-    return heavy_hitters(b.where(F.col("listing_id").isNotNull()), "listing_id",
-                         k=counters, top=top).withColumnRenamed("est", "est_bookings")
+def approx_top_listings(b: DataFrame, top: int = 20) -> DataFrame:
+    """The most booked listings.  Counts are combined before the shuffle, so
+    exact ones cost no more than estimates would."""
+    return (b.where(F.col("listing_id").isNotNull()).groupBy("listing_id")
+             .agg(F.count(F.lit(1)).cast("double").alias("est_bookings"))
+             .orderBy(F.desc("est_bookings"), "listing_id").limit(top))
 
 
 def booking_sample(silver_booking: DataFrame, fraction: float = 0.01, seed: int = 17
@@ -96,13 +96,13 @@ SELECT property_type, count(*) AS listings, regr_slope(y, x) AS elasticity,
 FROM p GROUP BY 1 HAVING count(*) >= 3 AND count(DISTINCT price_per_night) >= 2"""
 
 
-def monthly_revenue_forecast(b: DataFrame, horizon: int = 3, basis_months: int = 12,
+def monthly_revenue_forecast(b: DataFrame, horizon: int = 3, basis_months: int | None = None,
                              as_of: dt.date | None = None) -> DataFrame:
     """Forecast booking revenue for the ``horizon`` months after the last
     complete month before ``as_of`` (default: the latest booking month, the
     final, possibly partial, month being left out).
 
-    Two forecasts from the ``basis_months`` complete months before it: a
+    Two forecasts from all complete months, or the last ``basis_months``: a
     least-squares linear trend of monthly revenue on the month index, and the
     mean of the last three months.  All work after the monthly aggregate runs
     over one row per month.
@@ -117,7 +117,7 @@ def monthly_revenue_forecast(b: DataFrame, horizon: int = 3, basis_months: int =
         last = monthly.agg(F.add_months(F.max("m"), -1)).scalar()
     basis = (monthly.withColumn("last", last)
                     .withColumn("i", F.months_between("m", "last").cast("int"))
-                    .where((F.col("i") <= 0) & (F.col("i") > -basis_months)))
+                    .where((F.col("i") <= 0) & (F.lit(basis_months is None) | (F.col("i") > -(basis_months or 0)))))
     fit = basis.agg(F.regr_slope("rev", "i").alias("slope"),
                     F.regr_intercept("rev", "i").alias("intercept"),
                     F.avg(F.when(F.col("i") > -3, F.col("rev"))).alias("recent_mean"),

@@ -2,9 +2,9 @@
 
 ``WarehouseBuild`` runs the layers in their fixed order against a
 ``TableStore``.  A *run* appends each staging feed to bronze above its
-high-water mark, rebuilds silver from all bronze rows and merges it on the
-business key, overwrites the gold tables and advances the three histories
-once.  All tables of a run are committed together under the run's id, so a
+high-water mark, merges the stored batch into silver on the business key (or
+rebuilds silver from all of bronze at first and after a refresh), overwrites
+the gold tables and advances the three histories once.  All tables of a run are committed together under the run's id, so a
 run that stops partway is simply run again, and a run already committed is
 skipped: a restarted schedule resumes where it stopped and loads nothing
 twice.
@@ -19,8 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.incremental import (
-    advance_history, load_above_mark, next_batch, read_history)
+from lodgeflow.operators.incremental import advance_history, load_above_mark, read_history
 from lodgeflow.plans import gold, silver
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.tables import TableStore
@@ -148,41 +147,27 @@ class WarehouseBuild:
         bronze = {s.feed: self.table("bronze", s.bronze) for s in self.subjects}
         silver_t = {s.feed: self.table("silver", s.silver) for s in self.subjects}
         befores = {s.feed: store.read(silver_t[s.feed]) for s in self.subjects}
-        # This run's new rows of each feed, known before anything is written.
-        batches = {s.feed: next_batch(store, bronze[s.feed], self.source(s.feed, until))
-                   for s in self.subjects}
-        merge_now = [s for s in self.subjects if self.through >= 1 and befores[s.feed] is not None]
-
-        def append(s: Subject) -> int:
-            return load_above_mark(store, bronze[s.feed], self.source(s.feed, until), run,
-                                   run_id=run_id)
-
-        def merge(s: Subject, new_rows: DataFrame) -> DataFrame:
-            # Only new versions are merged into the stored silver rows.
-            merged = silver.merge_versions(befores[s.feed], new_rows, s.feed)
-            return store.replace(silver_t[s.feed], merged, run_id=run_id, version=run)
-
-        # Bronze appends and the silver merges of their batches are independent
-        # writes of one wave; a silver table not stored yet is built from all
-        # of bronze once the appends are in.
-        results = _parallel([(lambda s=s: append(s)) for s in self.subjects]
-                            + [(lambda s=s: merge(s, batches[s.feed])) for s in merge_now])
-        added = results[:len(self.subjects)]
-        stored_silver = dict(zip([s.feed for s in merge_now], results[len(self.subjects):]))
-        # A feed with no new rows keeps its silver, dimension and history as
-        # they are: its merged version equals the stored one and stays
-        # uncommitted, and the tables built only from it are not rewritten.
-        quiet = {s.feed for s, n in zip(self.subjects, added)
-                 if n == 0 and befores[s.feed] is not None}
-        store.discard([silver_t[f] for f in quiet], run)
-        for f in quiet:
-            stored_silver[f] = befores[f]
+        added = _parallel([lambda s=s: load_above_mark(
+            store, bronze[s.feed], self.source(s.feed, until), run, run_id=run_id) for s in self.subjects])
+        # Silver is built from all of bronze at first and after bronze was refreshed.
+        anew = {s.feed for s in self.subjects if befores[s.feed] is None
+                or store.refreshed_after(bronze[s.feed], silver_t[s.feed])}
+
+        def merge(s: Subject) -> DataFrame:
+            # Otherwise only what this run has stored in bronze is merged.
+            if s.feed in anew:
+                merged = silver.merge_versions(None, store.read(bronze[s.feed]), s.feed)
+            else:
+                merged = silver.merge_versions(befores[s.feed], store.read_version(bronze[s.feed], run), s.feed)
+            return store.replace(silver_t[s.feed], merged, run_id=run_id)
+
+        # A feed with no new rows keeps its silver, dimension and history as they are.
+        quiet = {s.feed for s, n in zip(self.subjects, added) if n == 0 and s.feed not in anew}
         changed = len(quiet) < len(self.subjects)
         moved = [s for s in self.subjects if s.feed not in quiet]
         if changed and self.through >= 1:
-            rest = [s for s in self.subjects if s.feed not in stored_silver]
-            built = _parallel([(lambda s=s: merge(s, store.read(bronze[s.feed]))) for s in rest])
-            stored_silver.update(zip([s.feed for s in rest], built))
+            stored_silver = {**befores, **dict(zip([s.feed for s in moved], _parallel(
+                [lambda s=s: merge(s) for s in moved])))}
             silvers = {s.feed: silver.public_silver(stored_silver[s.feed], s.feed)
                        for s in self.subjects}
             if self.track_changes and "bookings" in silvers:
@@ -190,39 +175,38 @@ class WarehouseBuild:
                 self.change_counts[run] = change_counts(
                     None if before is None else silver.public_silver(before, "bookings"),
                     silvers["bookings"], "booking_id")
-            if self.through < 2:
-                store.commit()
-                return True
-            # Dimensions, fact, wide table and history steps all derive from
-            # the stored silver tables, so they are written as one concurrent stage.
-            dims = self._dims(silvers)
-            jobs = [(lambda s=s: store.replace(self.table("gold", s.dim), dims[s.feed],
-                                               run_id=run_id, version=run))
-                    for s in moved]
-            if self.star and len(self.subjects) == 3:
-                jobs += [
-                    lambda: store.replace(self.table("gold", "fact"),
-                                          gold.fact(dims["bookings"], dims["listings"],
-                                                    dims["hosts"]),
-                                          run_id=run_id, version=run),
-                    lambda: store.replace(self.table("gold", "obt"),
-                                          gold.obt(silvers["bookings"], silvers["listings"],
-                                                   silvers["hosts"]),
-                                          run_id=run_id, version=run)]
-            if self.through >= 3:
-                jobs += [(lambda s=s: advance_history(store, self.table("gold", s.history),
-                                                      dims[s.feed], s.key,
-                                                      s.version_col, run, run_id=run_id))
-                         for s in moved]
-            _parallel(jobs)
+            if self.through >= 2:
+                self._write_gold(run_id, run, silvers, moved)
             if self.quality_gate:
                 self._gate()
+        elif self.quality_gate and changed:
+            self._gate()
         elif self.track_changes:
             n = store.row_count(self.table("silver", "silver_booking"))
             self.change_counts[run] = {"inserted": 0, "updated": 0, "unchanged": n}
         store.commit()
         return True
 
+    def _write_gold(self, run_id: str, run: int, silvers: dict[str, DataFrame], moved: list[Subject]) -> None:
+        """Write the dimensions, then the fact and wide tables, then the histories:
+        each stage reads what the one before has stored, and a failure stops it."""
+        store, dims = self.store, self._dims(silvers)
+        stored = _parallel([lambda s=s: store.replace(self.table("gold", s.dim), dims[s.feed], run_id=run_id)
+                            for s in moved])
+        dims |= dict(zip([s.feed for s in moved], stored))
+        if self.star and len(self.subjects) == 3:
+            feeds = ("bookings", "listings", "hosts")
+            _parallel([
+                lambda: store.replace(self.table("gold", "fact"), gold.fact(*(dims[f] for f in feeds)), run_id=run_id),
+                lambda: store.replace(self.table("gold", "obt"), gold.obt(*(silvers[f] for f in feeds)), run_id=run_id)])
+        if self.through >= 3:
+            _parallel([lambda s=s: advance_history(store, self.table("gold", s.history), dims[s.feed], s.key,
+                                                   s.version_col, run, run_id=run_id) for s in moved])
+
+    def next_run(self) -> int:
+        """The number after that of the last committed run."""
+        return max((n for n in map(run_number, self.store.run_ids()) if n), default=0) + 1
+
     def _gate(self) -> None:
         """Run the data-quality checks over this run's tables before they are
         committed; a failed check raises, the run's writes stay invisible and
@@ -234,9 +218,11 @@ class WarehouseBuild:
         tables = {"bookings": self.staging.bookings}
         for s in self.subjects:
             tables[s.bronze] = self.read("bronze", s.bronze)
-            tables[s.silver] = self.read("silver", s.silver)
-            tables[s.dim] = getattr(frames, s.dim)
-        if self.star and len(self.subjects) == 3:
+            if self.through >= 1:
+                tables[s.silver] = self.read("silver", s.silver)
+            if self.through >= 2:
+                tables[s.dim] = getattr(frames, s.dim)
+        if self.through >= 2 and self.star and len(self.subjects) == 3:
             tables["fact"], tables["obt"] = frames.fact, frames.obt
         checks = [c for layer in ("source", "bronze", "silver", "gold")
                   for c in quality.LAYER_CHECKS[layer]
@@ -285,15 +271,15 @@ class WarehouseBuild:
             else:
                 parts = [f"{layer}.{name}"]
             commits = [c for p in parts for c in self.store.commits(p)]
-            runs = sorted({int(c.run_id.split("-")[1]) for c in commits if c.run_id})
-            all_runs = sorted({int(r.split("-")[1]) for r in self.store.run_ids()})
+            runs = sorted({run_number(c.run_id) for c in commits} - {None})
+            all_runs = sorted({run_number(r) for r in self.store.run_ids()} - {None})
             for r in all_runs:
                 if not runs or r < runs[0]:
                     continue
                 total = 0
                 for p in parts:
                     cs = [c for c in self.store.commits(p)
-                          if c.run_id and int(c.run_id.split("-")[1]) <= r]
+                          if run_number(c.run_id) and run_number(c.run_id) <= r]
                     replaces = [c for c in cs if c.kind == "replace"]
                     if replaces:
                         last = max(replaces, key=lambda c: c.version)
@@ -305,6 +291,11 @@ class WarehouseBuild:
         return out
 
 
+def run_number(run_id: str | None) -> int | None:
+    """The number of a warehouse run; None for other writers' ids."""
+    return int(run_id[4:]) if run_id and run_id.startswith("run-") else None
+
+
 def _parallel(jobs: list) -> list:
     """Run independent table writes as concurrent Spark jobs; results in order.
     The first failure is raised once all submitted jobs have ended."""

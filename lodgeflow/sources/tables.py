@@ -21,6 +21,7 @@ a scheduled run becomes visible all at once.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -39,6 +40,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("columns", T.StringType()),       # the stored rows' schema as JSON
 ])
 
 
@@ -53,6 +55,7 @@ class Commit:
     row_count: int
     run_id: str | None
     committed_at: dt.datetime
+    columns: str | None = None
 
 
 class TableStore:
@@ -70,7 +73,6 @@ class TableStore:
         self.root = root.rstrip("/")
         self._commits: list[Commit] = [] if new else self._load()
         self._pending: list[Commit] | None = None
-        self._schemas: dict[str, T.StructType] = {}
 
     # -- commit records -------------------------------------------------------
 
@@ -81,7 +83,9 @@ class TableStore:
     def _load(self) -> list[Commit]:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_dir).collect()
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((Commit(**r.asDict()) for r in rows),
                       key=lambda c: (c.table_name, c.generation, c.version))
@@ -153,20 +157,29 @@ class TableStore:
             return None
         paths = [c.path for c in current]
         reader = self.spark.read
-        schema = schema or self._schemas.get(table)
-        if schema is None:
-            # All versions of one table share a schema; take it from the first.
-            schema = reader.parquet(paths[0]).schema
-            self._schemas[table] = schema
+        schema = schema or self._schema(current)
         return reader.schema(schema).parquet(*paths)
 
+    def _schema(self, commits: list[Commit]) -> T.StructType:
+        """The columns of all ``commits``: those that came later follow, and are NULL in older rows."""
+        fields: dict[str, T.StructField] = {}
+        for c in commits:
+            schema = (T.StructType.fromJson(json.loads(c.columns)) if c.columns
+                      else self.spark.read.parquet(c.path).schema)
+            for field in schema.fields:
+                fields.setdefault(field.name, field)
+        return T.StructType(list(fields.values()))
+
+    def refreshed_after(self, table: str, other: str) -> bool:
+        """Whether ``table`` was refreshed after ``other`` was last written."""
+        starts = [c.committed_at for c in self._current_generation(table) if c.generation and c.version == 0]
+        return bool(starts) and starts[0] > max((c.committed_at for c in self.commits(other)), default=starts[0])
+
     def read_version(self, table: str, version: int) -> DataFrame | None:
         """One committed version (or appended batch) of the current generation."""
         for c in self._current_generation(table):
             if c.version == version:
-                schema = self._schemas.get(table)
-                reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-                return reader.parquet(c.path)
+                return self.spark.read.schema(self._schema([c])).parquet(c.path)
         return None
 
     def mark(self, table: str) -> dt.datetime | None:
@@ -208,7 +221,6 @@ class TableStore:
         stats = obs.get
         if mark_column is not None:
             mark = max((m for m in (mark, stats.get("mark")) if m is not None), default=None)
-        self._schemas[table] = df.schema
         return self.register(table, path, kind, generation=generation, version=version,
                              mark=mark, run_id=run_id, rows=stats["rows"], schema=df.schema)
 
@@ -219,12 +231,11 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-            self._schemas[table] = schema
         written = reader.parquet(path)
         if rows is None:
             rows = written.count()
         self._add(Commit(table, kind, generation, version, path, mark, rows, run_id,
-                         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+                         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), written.schema.json()))
         return written
 
     def replace(self, table: str, df: DataFrame, *, run_id: str | None = None,
@@ -239,7 +250,7 @@ class TableStore:
         return self._write(table, df, "replace", version=0, new_generation=True,
                            mark=None, run_id=run_id, mark_column=mark_column)
 
-    def append(self, table: str, df: DataFrame, *, version: int, mark: dt.datetime | None,
+    def append(self, table: str, df: DataFrame, *, version: int | None = None, mark: dt.datetime | None,
                run_id: str | None = None, mark_column: str | None = None) -> DataFrame:
         """Add batch ``version`` to ``table``.  Rewriting an uncommitted batch
         of the same number replaces what a stopped attempt left behind.  With
@@ -248,6 +259,9 @@ class TableStore:
         return self._write(table, df, "append", version=version, new_generation=False,
                            mark=mark, run_id=run_id, mark_column=mark_column)
 
+    def next_version(self, table: str) -> int:
+        return self._next(table, False)[1]
+
     def has_version(self, table: str, version: int) -> bool:
         """Whether ``version`` of the current generation is committed."""
         return any(c.version == version for c in self._current_generation(table))

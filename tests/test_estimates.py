@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import month_start
-from lodgeflow.operators.sketches import heavy_hitters
 from lodgeflow.plans.analyses import estimates
 from lodgeflow.plans.warehouse import WarehouseFrames
 
@@ -43,17 +42,6 @@ def test_quantiles_within_rank_error(frames):
             assert below <= q + 0.01 and at_or_below >= q - 0.01
 
 
-def test_heavy_hitters_bounds(spark):
-    # Made-up stream: one value holds a third of all rows, a few are warm.
-    rows = [(1,)] * 3000 + [(2,)] * 800 + [(3,)] * 400 + [(i,) for i in range(10, 4810)]
-    df = spark.createDataFrame(rows, "x long").repartition(7)
-    total = len(rows)
-    got = {r.x: r.est for r in heavy_hitters(df, "x", k=50, top=5).collect()}
-    exact = {1: 3000, 2: 800, 3: 400}
-    for x, c in exact.items():
-        assert x in got and c - total / 51 <= got[x] <= c
-
-
 def test_top_listings_include_heavy_ones(frames):
     b = frames.obt.where(F.col("listing_id").isNotNull())
     total = b.count()

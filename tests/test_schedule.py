@@ -179,3 +179,27 @@ def test_analyses_from_the_stored_build_equal_the_lazy_ones(spark, small, tmp_pa
         assert multiset(written[name].collect()) == multiset(want.collect())
     report = pipeline.check_warehouse(build, fail=False)
     assert report.count() == 63
+
+
+def test_silver_follows_bronze_after_growth_and_refresh(spark, small, tmp_path):
+    """A second build loads new rows, and silver equals a rebuild from bronze even after a refresh."""
+    from lodgeflow.jobs.pipeline import build_warehouse
+    from lodgeflow.operators.incremental import full_refresh
+    from lodgeflow.plans import silver
+    from pyspark.sql import functions as F
+    staging, root = str(tmp_path / "staging"), str(tmp_path / "root")
+    feeds = {f: spark.read.parquet(f"{small}/{f}.parquet") for f in ("bookings", "listings", "hosts")}
+    for name, df in feeds.items():
+        df.where("created_at < '2023-06-01'").write.parquet(f"{staging}/{name}.parquet")
+    first = build_warehouse(spark, staging, root)
+    before = first.store.row_count("bronze.bronze_bookings")
+    for name, df in feeds.items():
+        df.where("created_at >= '2023-06-01'").withColumn("added_later", F.lit(1)).write.mode("append").parquet(f"{staging}/{name}.parquet")
+    spark.catalog.clearCache()
+    second = build_warehouse(spark, staging, root)
+    assert second.store.row_count("bronze.bronze_bookings") > before
+    full_refresh(second.store, "bronze.bronze_bookings", feeds["bookings"])
+    third = build_warehouse(spark, staging, root)
+    want = silver.public_silver(silver.merge_versions(None, third.store.read("bronze.bronze_bookings"), "bookings"), "bookings")
+    got = third.read("silver", "silver_booking")
+    assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
