@@ -21,7 +21,7 @@ def _w(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None) -> W
 
 def monthly_booking_trends(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Monthly bookings, revenue, average value, distinct listings and hosts."""
-    return bookings.monthly_booking_trends(_w(spark, staging_dir).obt)
+    return bookings.monthly_booking_trends(_w(spark, staging_dir).listing_months)
 
 
 def monthly_status_share(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def daily_booking_activity(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def city_monthly_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Monthly bookings and revenue per country and city."""
-    return bookings.city_monthly_revenue(_w(spark, staging_dir).obt)
+    return bookings.city_monthly_revenue(_w(spark, staging_dir).listing_months)
 
 
 def listing_monthly_activity(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def revenue_by_status(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def value_segments(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Hosts segmented by booking revenue."""
-    return revenue.value_segments(_w(spark, staging_dir).obt)
+    return revenue.value_segments(_w(spark, staging_dir).listing_months)
 
 
 def revenue_trend(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None
@@ -88,19 +88,19 @@ def fee_revenue_breakdown(spark: SparkSession, staging_dir: str) -> DataFrame:
 def top_hosts_by_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The twenty hosts with the highest booking revenue."""
     w = _w(spark, staging_dir)
-    return hosts.top_hosts_by_revenue(w.silver_hosts, w.obt)
+    return hosts.top_hosts_by_revenue(w.silver_hosts, w.listing_months)
 
 
 def host_response_bands(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Host booking volume and revenue per response-rate band."""
     w = _w(spark, staging_dir)
-    return hosts.host_response_bands(w.silver_hosts, w.obt)
+    return hosts.host_response_bands(w.silver_hosts, w.listing_months)
 
 
 def superhost_comparison(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Superhosts against regular hosts."""
     w = _w(spark, staging_dir)
-    return hosts.superhost_comparison(w.silver_hosts, w.obt)
+    return hosts.superhost_comparison(w.silver_hosts, w.listing_months)
 
 
 def host_occupancy(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def host_occupancy(spark: SparkSession, staging_dir: str) -> DataFrame:
 def host_scorecard(spark: SparkSession, staging_dir: str) -> DataFrame:
     """One row per host with listings, bookings, cancellations and revenue."""
     w = _w(spark, staging_dir)
-    return hosts.host_scorecard(w.silver_hosts, w.silver_listing, w.obt)
+    return hosts.host_scorecard(w.silver_hosts, w.silver_listing, w.listing_months)
 
 
 def listing_utilization(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def bedroom_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def listing_revenue_rank_in_city(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The ten highest-revenue listings in each country and city."""
-    return listings.listing_revenue_rank_in_city(_w(spark, staging_dir).obt)
+    return listings.listing_revenue_rank_in_city(_w(spark, staging_dir).listing_months)
 
 
 def size_outcome_matrix(spark: SparkSession, staging_dir: str) -> DataFrame:

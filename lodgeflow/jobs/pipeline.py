@@ -15,24 +15,24 @@ from lodgeflow.plans.warehouse import StoredFrames
 
 # Every analysis as a function of the stored models.
 ANALYSES = {
-    "monthly_booking_trends": lambda w: bookings.monthly_booking_trends(w.obt),
+    "monthly_booking_trends": lambda w: bookings.monthly_booking_trends(w.listing_months),
     "monthly_status_share": lambda w: bookings.monthly_status_share(w.obt),
     "seasonal_bookings": lambda w: bookings.seasonal_bookings(w.obt),
     "weekend_vs_weekday": lambda w: bookings.weekend_vs_weekday(w.obt),
     "monthly_cancellation_rate": lambda w: bookings.monthly_cancellation_rate(w.obt),
     "daily_booking_activity": lambda w: bookings.daily_booking_activity(w.obt),
-    "city_monthly_revenue": lambda w: bookings.city_monthly_revenue(w.obt),
+    "city_monthly_revenue": lambda w: bookings.city_monthly_revenue(w.listing_months),
     "listing_monthly_activity": lambda w: bookings.listing_monthly_activity(w.obt),
     "hot_listing_profile": lambda w: bookings.hot_listing_profile(w.obt),
     "revenue_by_status": lambda w: revenue.revenue_by_status(w.obt),
-    "value_segments": lambda w: revenue.value_segments(w.obt),
+    "value_segments": lambda w: revenue.value_segments(w.listing_months),
     "revenue_trend": lambda w: revenue.revenue_trend(w.obt),
     "fee_revenue_breakdown": lambda w: revenue.fee_revenue_breakdown(w.fact),
-    "top_hosts_by_revenue": lambda w: hosts.top_hosts_by_revenue(w.silver_hosts, w.obt),
-    "host_response_bands": lambda w: hosts.host_response_bands(w.silver_hosts, w.obt),
-    "superhost_comparison": lambda w: hosts.superhost_comparison(w.silver_hosts, w.obt),
+    "top_hosts_by_revenue": lambda w: hosts.top_hosts_by_revenue(w.silver_hosts, w.listing_months),
+    "host_response_bands": lambda w: hosts.host_response_bands(w.silver_hosts, w.listing_months),
+    "superhost_comparison": lambda w: hosts.superhost_comparison(w.silver_hosts, w.listing_months),
     "host_occupancy": lambda w: hosts.host_occupancy(w.silver_hosts, w.silver_listing, w.obt),
-    "host_scorecard": lambda w: hosts.host_scorecard(w.silver_hosts, w.silver_listing, w.obt),
+    "host_scorecard": lambda w: hosts.host_scorecard(w.silver_hosts, w.silver_listing, w.listing_months),
     "listing_utilization": lambda w: listings.listing_utilization(w.silver_listing, w.obt),
     "price_band_frequency": lambda w: listings.price_band_frequency(w.silver_listing, w.obt),
     "property_seasonality": lambda w: listings.property_seasonality(w.silver_listing, w.obt),
@@ -41,7 +41,7 @@ ANALYSES = {
     "price_point_revenue": lambda w: listings.price_point_revenue(w.silver_listing, w.obt),
     "cancellation_by_property": lambda w: listings.cancellation_by_property(w.silver_listing, w.obt),
     "bedroom_revenue": lambda w: listings.bedroom_revenue(w.silver_listing, w.obt),
-    "listing_revenue_rank_in_city": lambda w: listings.listing_revenue_rank_in_city(w.obt),
+    "listing_revenue_rank_in_city": lambda w: listings.listing_revenue_rank_in_city(w.listing_months),
     "size_outcome_matrix": lambda w: star.size_outcome_matrix(w.fact, w.dim_bookings,
                                                               w.dim_listings),
     "host_experience_revenue": lambda w: star.host_experience_revenue(w.fact, w.dim_hosts),

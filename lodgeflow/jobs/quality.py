@@ -76,9 +76,8 @@ def staging_duplicate_report(spark: SparkSession, staging_dir: str) -> DataFrame
 def late_arrival_report(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Staged rows the monthly high-water-mark loads skip, per feed."""
     s = Staging(spark, staging_dir)
-    runs = audits.run_table(spark, monthly_runs())
     return audits.late_arrival_report(
-        {"bookings": s.bookings, "listings": s.listings, "hosts": s.hosts}, runs)
+        {"bookings": s.bookings, "listings": s.listings, "hosts": s.hosts}, monthly_runs())
 
 
 def orphan_bookings_report(spark: SparkSession, staging_dir: str) -> DataFrame:

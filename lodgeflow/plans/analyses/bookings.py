@@ -27,12 +27,14 @@ def _avg(col: str = AMOUNT):
     return mean(col)
 
 
-def monthly_booking_trends(b: DataFrame) -> DataFrame:
-    """Bookings, revenue, average value and distinct listings and hosts per month."""
-    return (b.groupBy(month_start("booking_date").alias("booking_month"))
-             .agg(F.count(F.lit(1)).alias("total_bookings"),
-                  _rev().alias("total_revenue"),
-                  _avg().alias("avg_booking_value"),
+def monthly_booking_trends(m: DataFrame) -> DataFrame:
+    """Bookings, revenue, average value and distinct listings and hosts per
+    month, from the totals ``m`` per listing and month."""
+    return (m.groupBy("booking_month")
+             .agg(F.sum("bookings").alias("total_bookings"),
+                  _rev("amount").alias("total_revenue"),
+                  F.try_divide(F.sum("amount").cast("double"), F.sum("n_amounts").cast("double"))
+                  .alias("avg_booking_value"),
                   F.countDistinct("listing_id").alias("unique_listings_booked"),
                   F.countDistinct("host_id").alias("unique_hosts_with_bookings"))
              .orderBy(F.desc_nulls_first("booking_month")))
@@ -157,12 +159,13 @@ SELECT booking_date, booking_status, count(*) AS bookings,
 FROM obt WHERE booking_date IS NOT NULL GROUP BY 1, 2"""
 
 
-def city_monthly_revenue(b: DataFrame) -> DataFrame:
+def city_monthly_revenue(m: DataFrame) -> DataFrame:
     """Monthly bookings and revenue per country and city as stored (variant
-    spellings stay separate groups; NULL is a group)."""
-    return (b.groupBy("country", "city", month_start("booking_date").alias("booking_month"))
-             .agg(F.count(F.lit(1)).alias("bookings"),
-                  _rev().alias("revenue"),
+    spellings stay separate groups; NULL is a group), from the totals ``m``
+    per listing and month."""
+    return (m.groupBy("country", "city", "booking_month")
+             .agg(F.sum("bookings").alias("bookings"),
+                  _rev("amount").alias("revenue"),
                   F.countDistinct("listing_id").alias("listings_booked")))
 
 

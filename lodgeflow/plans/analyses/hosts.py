@@ -1,8 +1,8 @@
-"""Host performance analyses: silver hosts ``h`` left-joined to the wide
-table ``b`` (and silver listings ``l`` where stated).
+"""Host performance analyses: silver hosts ``h`` left-joined to booking totals
+``m`` per listing and month (and silver listings ``l`` where stated).
 
-Booking rows are first aggregated per host (or per listing), which combines
-map-side, and only then joined to the host rows.  Silver host and listing keys
+Booking rows are first aggregated per listing and month, which combines
+map-side, and only then joined to the listing and host rows.  Silver host and listing keys
 are unique, so the result equals aggregating the joined rows, while a host
 holding a large share of all bookings never lands in one task as raw rows.
 """
@@ -24,30 +24,30 @@ def host_status(flag: str = "is_superhost"):
     return F.when(F.col(flag), "Superhost").otherwise("Regular Host")
 
 
-def bookings_per_host(b: DataFrame) -> DataFrame:
-    """Per non-NULL host of ``b``: booking count ``n``, revenue sum ``rev``,
+def bookings_per_host(m: DataFrame) -> DataFrame:
+    """Per non-NULL host of the totals ``m``: booking count ``n``, revenue sum ``rev``,
     count of non-NULL amounts ``n_amounts``, distinct listings ``listings``."""
-    return (b.where(F.col("host_id").isNotNull())
+    return (m.where(F.col("host_id").isNotNull())
              .groupBy("host_id")
-             .agg(F.count("booking_id").alias("n"),
-                  F.sum(AMOUNT).cast("decimal(38,2)").alias("rev"),
-                  F.count(AMOUNT).alias("n_amounts"),
+             .agg(F.sum("n").alias("n"),
+                  F.sum("amount").cast("decimal(38,2)").alias("rev"),
+                  F.sum("n_amounts").alias("n_amounts"),
                   F.countDistinct("listing_id").alias("listings")))
 
 
-def _hosts_with_bookings(h: DataFrame, b: DataFrame) -> DataFrame:
-    joined = h.join(bookings_per_host(b), "host_id", "left")
+def _hosts_with_bookings(h: DataFrame, m: DataFrame) -> DataFrame:
+    joined = h.join(bookings_per_host(m), "host_id", "left")
     return joined.withColumn("n", F.coalesce("n", F.lit(0))) \
                  .withColumn("n_amounts", F.coalesce("n_amounts", F.lit(0))) \
                  .withColumn("listings", F.coalesce("listings", F.lit(0)))
 
 
-def top_hosts_by_revenue(h: DataFrame, b: DataFrame, k: int = 20,
+def top_hosts_by_revenue(h: DataFrame, m: DataFrame, k: int = 20,
                          nulls_first: bool = True) -> DataFrame:
     """The ``k`` hosts with the highest booking revenue (hosts without any
     revenue lead, as a descending sort with NULLs first puts them), ties by
     ``host_id``."""
-    hb = _hosts_with_bookings(h, b)
+    hb = _hosts_with_bookings(h, m)
     rev_order = F.desc_nulls_first("total_revenue") if nulls_first else F.desc_nulls_last(
         "total_revenue")
     return (hb.select(
@@ -78,10 +78,10 @@ RESPONSE_BANDS = [(">=", 0.95, "Excellent (95%+)"), (">=", 0.90, "Very Good (90-
                   (">=", 0.80, "Good (80-89%)"), (">=", 0.70, "Fair (70-79%)")]
 
 
-def host_response_bands(h: DataFrame, b: DataFrame, rate_scale: int = 100) -> DataFrame:
+def host_response_bands(h: DataFrame, m: DataFrame, rate_scale: int = 100) -> DataFrame:
     """Booking volume and revenue of hosts grouped into response-rate bands;
     the stored 0-100 rate is divided by ``rate_scale`` first."""
-    hb = _hosts_with_bookings(h, b).withColumn("rev0", F.coalesce("rev", F.lit(0)))
+    hb = _hosts_with_bookings(h, m).withColumn("rev0", F.coalesce("rev", F.lit(0)))
     rate = F.col("response_rate") / F.lit(rate_scale)
     bands = [(op, F.lit(bound).cast("decimal(3,2)"), label) for op, bound, label in RESPONSE_BANDS]
     return (hb.groupBy(band(rate, bands, "Poor (<70%)").alias("response_category"))
@@ -109,12 +109,12 @@ SELECT CASE WHEN response_rate / 100 >= 0.95 THEN 'Excellent (95%+)'
 FROM per_host GROUP BY 1 ORDER BY avg_revenue_per_host DESC NULLS FIRST"""
 
 
-def superhost_comparison(h: DataFrame, b: DataFrame) -> DataFrame:
+def superhost_comparison(h: DataFrame, m: DataFrame) -> DataFrame:
     """Superhosts against regular hosts.  The average response rate is taken
     over the joined rows: a host weighs once per booking, once if unbooked.
-    Each listing of ``b`` belongs to exactly one host, so distinct listings per
+    Each listing of ``m`` belongs to exactly one host, so distinct listings per
     host add up to distinct listings per host type."""
-    hb = _hosts_with_bookings(h, b).withColumn("w", F.greatest(F.col("n"), F.lit(1)))
+    hb = _hosts_with_bookings(h, m).withColumn("w", F.greatest(F.col("n"), F.lit(1)))
     rate_w = F.col("response_rate") * F.col("w")
     return (hb.groupBy(host_status().alias("host_type"))
               .agg(F.countDistinct("host_id").alias("total_hosts"),
@@ -178,17 +178,17 @@ FROM per_host WHERE total_listings > 0
 ORDER BY bookings_per_listing DESC NULLS FIRST, host_id LIMIT 20"""
 
 
-def host_scorecard(h: DataFrame, l: DataFrame, b: DataFrame) -> DataFrame:
+def host_scorecard(h: DataFrame, l: DataFrame, m: DataFrame) -> DataFrame:
     """One row per silver host: listings, bookings, cancellations, revenue and
     first and last booking dates."""
     listings = (l.where(F.col("host_id").isNotNull()).groupBy("host_id")
                  .agg(F.count(F.lit(1)).alias("listings")))
-    bookings = (b.where(F.col("host_id").isNotNull()).groupBy("host_id")
-                 .agg(F.count(F.lit(1)).alias("bookings"),
-                      F.count(F.when(F.col("booking_status") == "cancelled", 1)).alias("cancelled"),
-                      F.sum(AMOUNT).cast("decimal(38,2)").alias("rev"),
-                      F.min("booking_date").alias("first_booking"),
-                      F.max("booking_date").alias("last_booking")))
+    bookings = (m.where(F.col("host_id").isNotNull()).groupBy("host_id")
+                 .agg(F.sum("bookings").alias("bookings"),
+                      F.sum("cancelled").alias("cancelled"),
+                      F.sum("amount").cast("decimal(38,2)").alias("rev"),
+                      F.min("first_booking").alias("first_booking"),
+                      F.max("last_booking").alias("last_booking")))
     out = (h.select("host_id", "host_name", "is_superhost", "response_rate_category")
             .join(listings, "host_id", "left").join(bookings, "host_id", "left"))
     return out.select(

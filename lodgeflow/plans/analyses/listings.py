@@ -334,14 +334,14 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, id_col
                  .where(F.col(rank_col) <= k))
 
 
-def listing_revenue_rank_in_city(b: DataFrame, k: int = 10) -> DataFrame:
+def listing_revenue_rank_in_city(m: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue listings in each country and city (as stored,
-    NULL a group), ties by ``listing_id``.  Ranking runs over per-listing
-    totals, in two salted rounds (``top_k_per_group``)."""
-    per = (b.where(F.col("listing_id").isNotNull())
+    NULL a group), ties by ``listing_id``.  ``m`` holds totals per listing and
+    month.  Ranking runs over per-listing totals, in two salted rounds (``top_k_per_group``)."""
+    per = (m.where(F.col("listing_id").isNotNull())
             .groupBy("listing_id", "country", "city")
-            .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-                 F.count(F.lit(1)).alias("bookings")))
+            .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+                 F.sum("bookings").alias("bookings")))
     ranked = top_k_per_group(per, ["country", "city"], [F.desc("revenue"), F.asc("listing_id")],
                              k, "listing_id", "rank_in_city")
     return ranked.select("country", "city", "listing_id", "revenue", "bookings", "rank_in_city")

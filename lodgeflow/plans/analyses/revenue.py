@@ -57,12 +57,13 @@ VALUE_SEGMENTS = [(">=", 10000, "VIP (>$10K)"), (">=", 5000, "High Value ($5K-$1
                   (">=", 1000, "Medium Value ($1K-$5K)")]
 
 
-def value_segments(b: DataFrame) -> DataFrame:
-    """Segment hosts (the NULL host is one group) by booking revenue."""
-    per_host = (b.groupBy("host_id")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(AMOUNT).cast("decimal(38,2)").alias("rev"),
-                      F.datediff(F.max("booking_date"), F.min("booking_date")).alias("lifespan")))
+def value_segments(m: DataFrame) -> DataFrame:
+    """Segment hosts (the NULL host is one group) by booking revenue, from the
+    totals ``m`` per listing and month."""
+    per_host = (m.groupBy("host_id")
+                 .agg(F.sum("bookings").alias("n"),
+                      F.sum("amount").cast("decimal(38,2)").alias("rev"),
+                      F.datediff(F.max("last_booking"), F.min("first_booking")).alias("lifespan")))
     return (per_host.groupBy(band("rev", VALUE_SEGMENTS, "Low Value (<$1K)")
                              .alias("customer_segment"))
             .agg(F.count(F.lit(1)).alias("customer_count"),

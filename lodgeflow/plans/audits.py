@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.incremental import EMPTY_MARK
@@ -18,16 +18,19 @@ def duplicate_profile(df: DataFrame, table: str, key: str) -> DataFrame:
 
     ``exact_repeat_rows`` is rows minus distinct rows (every column, NULLs
     equal); ``conflicting_keys`` counts keys with two different rows sharing
-    one non-NULL ``created_at``.
+    one non-NULL ``created_at``.  Rows are told apart by 128 bits of hashes,
+    so no free text is shuffled.
     """
-    everything = F.struct(*[F.col(c) for c in df.columns])
-    distinct_rows = df.groupBy(*df.columns).agg(F.lit(1).alias("_")).agg(
-        F.count(F.lit(1)).alias("distinct_rows"))
+    values = [F.col(c) for c in df.columns]
+    values += [v.isNull() for v in values]   # hashes skip NULLs
+    df = df.select(key, "created_at", F.xxhash64(*values).alias("hash_1"),
+                   F.xxhash64(F.lit(1), *values).alias("hash_2"))
+    distinct_rows = df.agg(F.countDistinct("hash_1", "hash_2").alias("distinct_rows"))
     per_key = (df.where(F.col(key).isNotNull()).groupBy(key)
                  .agg(F.count(F.lit(1)).alias("n")))
     conflicts = (df.where(F.col(key).isNotNull() & F.col("created_at").isNotNull())
                    .groupBy(key, "created_at")
-                   .agg(F.countDistinct(everything).alias("variants"))
+                   .agg(F.countDistinct("hash_1", "hash_2").alias("variants"))
                    .where(F.col("variants") > 1)
                    .agg(F.countDistinct(key).alias("conflicting_keys")))
     # Each measure is a one-value aggregate attached as a scalar subquery.
@@ -70,15 +73,14 @@ STAGING_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
                                 ("hosts", "host_id")))
 
 
-def run_table(spark: SparkSession, runs: list[dt.datetime]) -> DataFrame:
-    """The schedule as a DataFrame: run number and the window of load times it
-    sees first (``previous run time < loaded_at <= run time``).  Its size is
-    the number of runs, so joining it by broadcast is bounded."""
-    rows = [(i + 1, runs[i - 1] if i > 0 else None, t) for i, t in enumerate(runs)]
-    return spark.createDataFrame(rows, "run int, after timestamp_ntz, until timestamp_ntz")
+def run_number(loaded_at: Column, runs: list[dt.datetime]) -> Column:
+    """Number of the first run at or after ``loaded_at`` (NULL if there is none)."""
+    times = F.array(*[F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in runs])
+    earlier = F.size(F.filter(times, lambda t: t < loaded_at))
+    return F.when(loaded_at.isNotNull() & (earlier < len(runs)), earlier + 1)
 
 
-def load_outcomes(df: DataFrame, runs: DataFrame, cursor: str = "created_at") -> DataFrame:
+def load_outcomes(df: DataFrame, runs: list[dt.datetime], cursor: str = "created_at") -> DataFrame:
     """What the high-water-mark schedule does with each staged row, in one
     pass: ``outcome`` is 'loaded', 'skipped_late', 'skipped_null_time' or
     'unseen'.
@@ -89,12 +91,11 @@ def load_outcomes(df: DataFrame, runs: DataFrame, cursor: str = "created_at") ->
     mark), so it is a running maximum over the per-run maxima: a window over
     as many rows as there are runs.
     """
-    seen = df.join(F.broadcast(runs),
-                   (F.col("loaded_at") <= F.col("until")) &
-                   (F.col("after").isNull() | (F.col("loaded_at") > F.col("after"))), "left")
+    seen = df.withColumn("run", run_number(F.col("loaded_at"), runs))
     per_run = (seen.where(F.col("run").isNotNull()).groupBy("run")
                    .agg(F.max(cursor).alias("run_max")))
-    marks = (runs.select("run").join(per_run, "run", "left")
+    numbers = df.sparkSession.range(1, len(runs) + 1).select(F.col("id").cast("int").alias("run"))
+    marks = (numbers.join(per_run, "run", "left")
                  .withColumn("mark_before", F.max("run_max").over(
                      Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)))
                  .select("run", "mark_before"))
@@ -108,7 +109,7 @@ def load_outcomes(df: DataFrame, runs: DataFrame, cursor: str = "created_at") ->
     return seen.join(F.broadcast(marks), "run", "left").withColumn("outcome", outcome)
 
 
-def late_arrival_report(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
+def late_arrival_report(feeds: dict[str, DataFrame], runs: list[dt.datetime]) -> DataFrame:
     """Per staging feed: rows staged, loaded, skipped as late, skipped for a
     NULL record time and not yet seen by any run."""
     parts = []

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.expressions import band
+from lodgeflow.functions.expressions import band, month_start
 from lodgeflow.plans.silver import SILVER_CTES
 
 # Booking outcome by exact status text: completed is Successful, cancelled is
@@ -106,6 +106,32 @@ def denormalize(base: DataFrame, *sides: tuple[DataFrame, str, str, str]) -> Dat
     return out
 
 
+def listing_months(b: DataFrame, *kept: str) -> DataFrame:
+    """Booking totals per listing and booking month of ``b`` (NULL a group of
+    its own in both), and per ``kept`` columns that depend on the listing."""
+    return (b.groupBy("listing_id", *kept, month_start("booking_date").alias("booking_month"))
+             .agg(F.count(F.lit(1)).alias("bookings"),
+                  F.count("booking_id").alias("n"),
+                  F.sum("total_booking_amount").alias("amount"),
+                  F.count("total_booking_amount").alias("n_amounts"),
+                  F.count(F.when(F.col("booking_status") == "cancelled", 1)).alias("cancelled"),
+                  F.min("booking_date").alias("first_booking"),
+                  F.max("booking_date").alias("last_booking")))
+
+
+def located_months(silver_booking: DataFrame, silver_listing: DataFrame, silver_hosts: DataFrame
+                   ) -> DataFrame:
+    """``listing_months`` with each listing's place and known host.
+
+    Bookings are added up before the joins, so a listing with very many of
+    them meets its listing and host as one row per month.
+    """
+    joined = denormalize(listing_months(silver_booking).alias("m"),
+                         (silver_listing, "l", "m.listing_id", "listing_id"),
+                         (silver_hosts, "h", "l.host_id", "host_id"))
+    return joined.select("m.*", "h.host_id", "l.country", "l.city")
+
+
 def obt(silver_booking: DataFrame, silver_listing: DataFrame, silver_hosts: DataFrame
         ) -> DataFrame:
     """The wide table: each silver booking with its listing and host.

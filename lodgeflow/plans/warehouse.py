@@ -66,6 +66,11 @@ class WarehouseFrames:
     def obt(self) -> DataFrame:
         return gold.obt(self.silver_booking, self.silver_listing, self.silver_hosts)
 
+    @cached_property
+    def listing_months(self) -> DataFrame:
+        """Booking totals per listing and month, with the listing's place and host."""
+        return gold.located_months(self.silver_booking, self.silver_listing, self.silver_hosts)
+
     @property
     def booking_rows(self) -> DataFrame:
         """The wide table's booking columns, one row per booking.
@@ -88,6 +93,10 @@ class StoredFrames:
         from lodgeflow.plans.build import SUBJECTS
         return self._build.read("bronze", SUBJECTS[name].bronze)
 
+    @property
+    def listing_months(self) -> DataFrame:
+        return gold.listing_months(self.obt, "host_id", "country", "city")
+
     def __getattr__(self, name: str) -> DataFrame:
         layer = "silver" if name.startswith("silver_") else "gold"
         df = self._build.read(layer, name)

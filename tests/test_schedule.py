@@ -48,8 +48,7 @@ def test_bronze_loads_match_replay_and_late_report(spark, small):
     key = ["host_id", "created_at", "loaded_at"]
     assert sorted(map(tuple, got[key].astype(str).values)) == sorted(
         map(tuple, expected[key].astype(str).values))
-    report = audits.late_arrival_report({"hosts": spark.read.parquet(f"{small}/hosts.parquet")},
-                                        audits.run_table(spark, RUNS)).first()
+    report = audits.late_arrival_report({"hosts": spark.read.parquet(f"{small}/hosts.parquet")}, RUNS).first()
     assert report.loaded_rows == len(got)
     assert (report.loaded_rows + report.skipped_late + report.skipped_null_time
             + report.unseen) == report.staged_rows
