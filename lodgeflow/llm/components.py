@@ -38,3 +38,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = seen.get
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def joined_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``found`` (node, component) after further ``links`` (a, b) have joined some of them.
+
+    Only the components that a link touches are worked through again.
+    """
+    links = stored(links, "remaining")
+    if links.isEmpty():
+        return found
+    of = lambda s: found.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
+    joined = connected_components(links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    wider = joined.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    return (found.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+            .unionByName(joined.join(found, "node", "left_anti")))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.components import connected_components
+from lodgeflow.llm.components import connected_components, joined_components
 from lodgeflow.llm.shingles import SetSketch, jaccard_counts, shingle_set
 from lodgeflow.llm.tables import bound_batches, read_table, row_key, stored
 
@@ -155,8 +155,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = stored(likely.select("a", "b").join(side("a"), "a").join(side("b"), "b")
                    .mapInPandas(_confirmed(words, percent), "a long, b long"), "confirmed")
     found = connected_components(links)
-    links = links.unionByName(_remaining_links(pairs, found, texts, words, percent))
-    found = connected_components(links)
+    found = joined_components(found, _remaining_links(pairs, found, texts, words, percent))
 
     whole = sketched.join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

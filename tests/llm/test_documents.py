@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lodgeflow.llm.components import connected_components, joined_components
 from lodgeflow.llm import bpe, fingerprints, language_id, mixing, near_duplicates, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, row string, copy int"
@@ -70,6 +71,15 @@ def test_near_duplicates_of_an_empty_table(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_later_links_join_components(spark):
+    links = lambda pairs: spark.createDataFrame(pairs, "a long, b long")
+    found = connected_components(links([(2, 1), (3, 2), (5, 4), (7, 6)]))
+    assert dict(map(tuple, joined_components(found, links([])).collect())) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 6}
+    joined = joined_components(found, links([(5, 3), (9, 7), (11, 10)])).collect()
+    assert len(joined) == 10
+    assert dict(map(tuple, joined)) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6, 7: 6, 9: 6, 10: 10, 11: 10}
+
+
 def test_successors_and_fingerprints(docs, rows):
     found = {r.doc_id: r for r in fingerprints.compare_with_successors(docs.where("doc_id is not null").distinct()).collect()}
     texts = {r[0]: r[1] or "" for r in rows if r[0] is not None}
