@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bound_batches(spark: SparkSession, megabytes: int = 16) -> None:
+def bound_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Limit the Arrow batches that Python functions get by their bytes.
 
     The usual limit counts rows only, and thousands of very long texts in one
