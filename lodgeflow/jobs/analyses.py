@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans.analyses import bookings, estimates, hosts, listings, revenue, star
+from lodgeflow.plans.analyses import amenities, bookings, estimates, hosts, listings, revenue, star
 from lodgeflow.plans.warehouse import WarehouseFrames
 
 
@@ -210,3 +210,9 @@ def price_elasticity_fit(spark: SparkSession, staging_dir: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Revenue forecast for the next three months from the monthly trend."""
     return estimates.monthly_revenue_forecast(_w(spark, staging_dir).obt)
+
+
+def amenity_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Bookings and revenue per listing with and without each amenity."""
+    w = _w(spark, staging_dir)
+    return amenities.amenity_revenue(w.bronze("listings"), w.booking_rows)

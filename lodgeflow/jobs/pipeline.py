@@ -11,7 +11,9 @@ from lodgeflow.operators.quality import enforce
 from lodgeflow.plans import quality as checks
 from lodgeflow.plans.analyses import bookings, estimates, hosts, listings, revenue, star
 from lodgeflow.plans.build import WarehouseBuild, monthly_runs
+from lodgeflow.plans.reconciliation import gold_reconciliation
 from lodgeflow.plans.warehouse import StoredFrames
+from lodgeflow.session import new_job_dir
 
 # Every analysis as a function of the stored models.
 ANALYSES = {
@@ -51,6 +53,15 @@ ANALYSES = {
     "monthly_revenue_forecast": lambda w: estimates.monthly_revenue_forecast(w.obt),
 }
 
+# The analyses of the regular report.
+REPORT = [
+    "monthly_booking_trends", "monthly_status_share", "seasonal_bookings", "weekend_vs_weekday",
+    "top_hosts_by_revenue", "host_response_bands", "superhost_comparison", "host_occupancy",
+    "listing_utilization", "price_band_frequency", "property_seasonality", "room_config_performance",
+    "listing_consistency", "price_point_revenue", "revenue_by_status", "value_segments",
+    "cancellation_by_property", "revenue_trend", "bedroom_revenue",
+]
+
 
 def build_warehouse(spark: SparkSession, staging_dir: str, root: str,
                     runs: list[dt.datetime] | None = None, as_of: dt.date | None = None,
@@ -92,3 +103,24 @@ def write_analyses(build: WarehouseBuild, names: list[str] | None = None) -> dic
     for name in names or list(ANALYSES):
         out[name] = build.store.replace(f"reports.{name}", ANALYSES[name](frames))
     return out
+
+
+def _gold_build(spark: SparkSession, staging_dir: str, job: str) -> WarehouseBuild:
+    build = WarehouseBuild(spark, staging_dir, new_job_dir(spark, job), through="gold", new=True)
+    build.run(1)
+    return build
+
+
+def analyses_full_run(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Build the warehouse once, write every analysis of the report from it as
+    a table of its own, and tell how many rows each has."""
+    build = _gold_build(spark, staging_dir, "report")
+    write_analyses(build, REPORT)
+    return spark.createDataFrame([(name, build.store.row_count(f"reports.{name}")) for name in REPORT],
+                                 "analysis string, row_count long")
+
+
+def stored_gold_reconciliation(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Compare monthly bookings and amounts of the silver, fact and wide tables as one build stored them."""
+    tables = StoredFrames(_gold_build(spark, staging_dir, "reconciliation"))
+    return gold_reconciliation(tables.silver_booking, tables.fact, tables.obt)

@@ -102,7 +102,7 @@ def public_silver(stored: DataFrame, feed: str) -> DataFrame:
     return stored.select(*FEEDS[feed][2])
 
 
-def _latest_sql(table: str, key: str, values: list[str]) -> str:
+def latest_sql(table: str, key: str, values: list[str]) -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", "loaded_at", *values])
     return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) "
             f"AS rn_ FROM {table} WHERE {key} IS NOT NULL) WHERE rn_ = 1")
@@ -113,7 +113,7 @@ SILVER_BOOKING_SQL = f"""
 SELECT booking_id, listing_id, booking_date,
        CAST(round(nights_booked * booking_amount, 2) AS DECIMAL(38,2)) AS total_booking_amount,
        cleaning_fee, service_fee, booking_status, created_at
-FROM ({_latest_sql("bookings", "booking_id", BOOKING_VALUES)})
+FROM ({latest_sql("bookings", "booking_id", BOOKING_VALUES)})
 """
 
 SILVER_LISTING_SQL = f"""
@@ -122,7 +122,7 @@ SELECT listing_id, host_id, property_type, room_type, city, country, bedrooms, b
        CASE WHEN price_per_night < 100 THEN 'budget' WHEN price_per_night < 200 THEN 'mid-range'
             ELSE 'premium' END AS price_category,
        created_at
-FROM ({_latest_sql("listings", "listing_id", LISTING_VALUES)})
+FROM ({latest_sql("listings", "listing_id", LISTING_VALUES)})
 """
 
 SILVER_HOSTS_SQL = f"""
@@ -130,7 +130,7 @@ SELECT host_id, host_name, host_since, is_superhost, response_rate,
        CASE WHEN response_rate >= 95 THEN 'Excellent' WHEN response_rate > 80 THEN 'Good'
             WHEN response_rate > 60 THEN 'Average' ELSE 'Poor' END AS response_rate_category,
        created_at
-FROM ({_latest_sql("hosts", "host_id", HOST_VALUES)})
+FROM ({latest_sql("hosts", "host_id", HOST_VALUES)})
 """
 
 # The three silver tables as DuckDB common table expressions, for analyses.

@@ -3,11 +3,11 @@ folder and on the folder of odd rows (NULLs, repeats, repeated keys)."""
 
 import pytest
 
-from lodgeflow.jobs import analyses, files, history, models, quality
-from lodgeflow.plans import audits, build, gold
+from lodgeflow.jobs import analyses, files, history, models, pipeline, quality
+from lodgeflow.plans import audits, build, gold, reconciliation
 from lodgeflow.plans import history as versions
 from lodgeflow.plans import quality as checks
-from lodgeflow.plans.analyses import bookings, hosts, listings, revenue, star
+from lodgeflow.plans.analyses import amenities, bookings, hosts, listings, revenue, star
 from lodgeflow.sources import landed
 
 from tests.helpers import assert_matches_sql
@@ -86,6 +86,11 @@ CASES = {
     "sql_views_register": (models.sql_views_register, build.SQL_VIEWS_REGISTER_SQL),
     "late_arrival_report": (quality.late_arrival_report, audits.LATE_ARRIVAL_REPORT_SQL),
     "quality_report": (quality.quality_report, checks.QUALITY_REPORT_SQL),
+    "amenity_revenue": (analyses.amenity_revenue, amenities.AMENITY_REVENUE_SQL),
+    "gold_reconciliation": (pipeline.stored_gold_reconciliation, reconciliation.GOLD_RECONCILIATION_SQL),
+    "obt_bookings_view": (models.obt_bookings_view, gold.OBT_BOOKINGS_SQL),
+    "obt_listings_view": (models.obt_listings_view, gold.OBT_LISTINGS_SQL),
+    "obt_hosts_view": (models.obt_hosts_view, gold.OBT_HOSTS_SQL),
     "dim_hosts_history": (models.dim_hosts_history, build.DIM_HOSTS_HISTORY_SQL),
 }
 
@@ -104,3 +109,11 @@ def test_monthly_trends_smoke_totals(spark, data_root):
         spark, f"{data_root}/sf0.001").count()
     months = [r.booking_month for r in rows if r.booking_month is not None]
     assert months == sorted(months, reverse=True)
+
+
+def test_report_tables_hold_the_rows_of_their_analyses(spark, data_root):
+    staging = f"{data_root}/sf0.001"
+    counts = {r.analysis: r.row_count for r in pipeline.analyses_full_run(spark, staging).collect()}
+    assert sorted(counts) == sorted(pipeline.REPORT)
+    for name in ("monthly_booking_trends", "listing_utilization", "revenue_trend"):
+        assert counts[name] == getattr(analyses, name)(spark, staging).count()
