@@ -72,8 +72,10 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the ``width``-word shingles of ``text``.
 
     A text of fewer words counts as one shingle; without words the set is empty.
+    Word hashes are sums over letters, so they are mixed before they are summed
+    again; else a letter could make up for one in the next word.
     """
-    hashes = word_hashes(text)
+    hashes = mix(word_hashes(text))
     if not len(hashes):
         return hashes
     width = min(width, len(hashes))

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from lodgeflow.llm.components import connected_components, joined_components
 from lodgeflow.llm import bpe, fingerprints, language_id, mixing, near_duplicates, token_counts
+from lodgeflow.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, row string, copy int"
 WORDS = ["the", "of", "and", "river", "stone", "Light,", "été", "über", "x1", "runs.", "naïve", "<|endoftext|>"]
@@ -67,6 +68,15 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
 
 
+def test_shingles_of_short_words_and_numbers_stay_apart():
+    rng = random.Random(6)
+    texts = ["de osdo de de esdo do", " ".join(str(rng.randrange(100)) for _ in range(20_000)),
+             " ".join("".join(rng.choices("deos", k=rng.randint(1, 4))) for _ in range(20_000))]
+    for text in texts:
+        for width in (1, 2, 3, 5):
+            assert len(shingle_set(text, width)) == len(shingles(text, width))
+
+
 def test_near_duplicates_of_an_empty_table(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
