@@ -51,22 +51,40 @@ def features(text: str | None) -> np.ndarray:
 
 def fit_text_model(labelled: DataFrame, language_column: str = "lang", text_column: str = "text",
                    sample: int = 2000) -> TextModel:
-    """Count letter sequences by language in ``sample`` labelled documents, chosen by a hash of their text."""
+    """Count letter sequences by language in labelled documents.
+
+    Every language that any document with a text is labelled with takes part,
+    with all its distinct texts or, if it has more, with about ``sample`` of
+    them, chosen by a hash of the text.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for language, text in zip(batch["language"], batch["text"]):
-                counts.setdefault(language, np.zeros(FEATURES)).__iadd__(np.bincount(features(text), minlength=FEATURES))
-        yield pd.DataFrame({"language": list(counts), "counts": list(counts.values())})
-
-    chosen = (labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-              .select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
-              .orderBy(F.xxhash64("text", F.lit(3))).limit(sample))
-    found: dict[str, np.ndarray] = {}
-    for row in chosen.mapInPandas(count, "language string, counts array<double>").collect():
-        found[row.language] = found.get(row.language, 0) + np.array(row.counts)
-    languages = sorted(found)
-    counts = np.array([found[language] for language in languages]).reshape(-1, FEATURES) + 0.1
+                counts.setdefault(language, np.zeros(FEATURES, np.int64)).__iadd__(np.bincount(features(text), minlength=FEATURES))
+        for language, all_ in counts.items():
+            seen = np.flatnonzero(all_)
+            yield pd.DataFrame({"language": language, "feature": seen, "n": all_[seen]})
+
+    bound_batches(labelled.sparkSession)
+    texts = (labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+             .select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
+             .withColumn("hash", F.xxhash64("text", F.lit(3))))
+    sizes = {r.language: r.n for r in texts.groupBy("language").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    languages = sorted(sizes)
+    # Hashes are spread evenly, so a limit on them takes the same share of a language's distinct texts.
+    limits = {language: int(2**64 * sample / n) - 2**63 for language, n in sizes.items() if n > 1.1 * sample}
+    chosen = texts
+    if limits:
+        limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+        chosen = texts.where(F.coalesce(F.col("hash") < F.try_element_at(limit, F.col("language")), F.lit(True)))
+    chosen = chosen.groupBy("language", "hash").agg(F.first("text").alias("text")).select("language", "text")
+    found = (chosen.mapInPandas(count, "language string, feature int, n long").groupBy("language", "feature")
+             .agg(F.sum("n").alias("n")).groupBy("language").agg(F.collect_list(F.struct("feature", "n")).alias("seen"))
+             .select("language", "seen.feature", "seen.n"))
+    counts = np.full((len(languages), FEATURES), 0.1)
+    for row in found.collect():
+        counts[languages.index(row.language), row.feature] += row.n
     return TextModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)))
 
 

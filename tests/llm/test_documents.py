@@ -190,3 +190,15 @@ def test_evidence_decides_short_texts_and_texts_without_letters_have_no_language
     assert (found[100].language, found[101].language) == ("en", "de")
     assert not found[102].accepted and found[102].language is None and not found[103].accepted
     assert len(found) == 44
+
+
+def test_rare_languages_and_copied_texts_are_learnt(spark):
+    """Made-up texts: one language has few documents, another has many copies of one text."""
+    texts = ([(f"the river and the stone {i}", "en") for i in range(400)] + [("the light of the river", "en")] * 300
+             + [(f"der Fluss und der Stein {i}", "de") for i in range(300)] + [("la pierre et la rivière", "fr"), (None, "it")])
+    docs = spark.createDataFrame(texts, "text string, lang string").repartition(3)
+    for sample in (1, 20, 1000):
+        assert language_id.fit_text_model(docs, sample=sample).languages == ["de", "en", "fr"]
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), "*", F.lit("host").alias("source"))
+    found = language_id.identify_documents(rows, sample=20).groupBy("language").count().collect()
+    assert {r.language: r["count"] for r in found} == {"en": 700, "de": 300, "fr": 1, None: 1}
