@@ -13,24 +13,26 @@ from lodgeflow.llm.bpe import decode_ids, encode_texts, tokenizer_file
 from lodgeflow.llm.language_id import identify_documents
 from lodgeflow.llm.mixing import mix_sources, source_rates
 from lodgeflow.llm.near_duplicates import near_duplicate_groups
-from lodgeflow.llm.tables import read_table, row_key, stored
+from lodgeflow.llm.tables import numbered, read_table, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose key is in ``dropped`` (key)."""
-    dropped = stored(dropped.select(F.col("key").alias("_key")), "dropped")
-    return docs.withColumn("_own", row_key("doc_id", "text")).join(
-        dropped, F.col("_own") == F.col("_key"), "left_anti").drop("_own")
+    """``docs`` less the rows whose number (_row) is in ``dropped``."""
+    return docs.join(stored(dropped, "dropped"), "_row", "left_anti").drop("_row")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    return _without(docs, identify_documents(docs).where("not accepted"))
+    docs = numbered(docs, "_row")
+    found = identify_documents(docs, key=F.col("_row"))
+    return _without(docs, found.where("not accepted").select(F.col("key").alias("_row")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept").select(F.col("row").alias("key")))
+    docs = numbered(docs, "_row")
+    found = near_duplicate_groups(docs, row_column="_row")
+    return _without(docs, found.where("not kept").select(F.col("row").alias("_row")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

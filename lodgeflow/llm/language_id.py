@@ -152,10 +152,14 @@ def identify(docs: DataFrame, model: TextModel, key: Column, text: Column, decla
         "accepted", F.coalesce(F.col("probability") >= confidence, F.lit(False)))
 
 
-def identify_documents(docs: DataFrame, sample: int = 2000) -> DataFrame:
-    """Languages of documents (doc_id, text, lang, source): lang is what they declare, source their host."""
+def identify_documents(docs: DataFrame, sample: int = 2000, key: Column | None = None) -> DataFrame:
+    """Languages of documents (doc_id, text, lang, source): lang is what they declare, source their host.
+
+    ``key`` is by default the id, or a hash of the text where it is null.
+    """
     model = fit_text_model(docs, sample=sample)
-    return identify(docs, model, row_key("doc_id", "text"), F.col("text"), declared=F.col("lang"), host=F.col("source"))
+    return identify(docs, model, row_key("doc_id", "text") if key is None else key, F.col("text"),
+                    declared=F.col("lang"), host=F.col("source"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

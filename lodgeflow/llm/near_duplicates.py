@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.components import connected_components, joined_components
 from lodgeflow.llm.shingles import SetSketch, jaccard_counts, shingle_set
-from lodgeflow.llm.tables import bound_batches, read_table, row_key, stored
+from lodgeflow.llm.tables import bound_batches, numbered, read_table, stored
 
 REGISTERS = 120
 #: Standard deviations of the estimate within which a pair is still confirmed on full sets.
@@ -53,7 +53,7 @@ def _sketches(words: int):
                 sizes.append(len(shingles))
                 nodes.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None)
                 registers.append(sketch.registers(shingles).tobytes() if len(shingles) else None)
-            yield pd.DataFrame({"row": batch["row"], "has_id": batch["has_id"], "n_shingles": sizes,
+            yield pd.DataFrame({"row": batch["row"], "id": batch["id"], "has_id": batch["has_id"], "n_shingles": sizes,
                                 "node": pd.array(nodes, "Int64"), "registers": registers})
     return run
 
@@ -113,21 +113,24 @@ def _cross_links(words: int, percent: int):
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          words: int = 5, percent: int = 80) -> DataFrame:
+                          words: int = 5, percent: int = 80, row_column: str | None = None) -> DataFrame:
     """Link documents whose sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100, and number their components.
 
-    Returns one row per document: row (its id, or a hash of the text if the id
-    is null), doc_id, n_shingles, component_id (the smallest id of the
-    component; null if no member has one) and kept (true for that document).
-    Empty and null texts have empty sets and stay alone.  Repeated rows give
-    repeated results.
+    Returns one row per document: row (its number in ``row_column``, which must
+    be stored and unique; without that column, rows are numbered here), doc_id,
+    n_shingles, component_id (the smallest id of the component; null if no
+    member has one) and kept, true for one row of each component: that with the
+    smallest id and, of several such rows, the smallest number.  Empty and null
+    texts have empty sets and stay alone.  Repeated rows are near duplicates of
+    each other, and rows that share an id may belong to different components.
     """
     bound_batches(docs.sparkSession)
-    docs = docs.select(row_key(id_column, text_column).alias("row"),
-                       F.col(id_column).isNotNull().alias("has_id"), F.col(text_column).alias("text"))
+    ident = F.col(id_column).cast("long")
+    columns = [F.coalesce(ident, F.lit(0)).alias("id"), ident.isNotNull().alias("has_id"), F.col(text_column).alias("text")]
+    docs = docs.select(F.col(row_column).alias("row"), *columns) if row_column else numbered(docs.select(*columns), "row")
     sketched = stored(docs.mapInPandas(
-        _sketches(words), "row long, has_id boolean, n_shingles long, node long, registers binary"), "sketches")
+        _sketches(words), "row long, id long, has_id boolean, n_shingles long, node long, registers binary"), "sketches")
     classes = stored(sketched.where("node is not null").groupBy("node").agg(
         F.min("row").alias("row"), F.min_by("registers", "row").alias("registers"),
         F.first("n_shingles").alias("n")), "classes")
@@ -149,8 +152,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = pairs.select(F.col("a").alias("node"), F.col("row_a").alias("row")).unionByName(
         pairs.select(F.col("b").alias("node"), F.col("row_b").alias("row"))).distinct()
     # The members grow with the corpus, so they are never broadcast.
-    texts = stored(docs.select("row", "text").join(members.hint("merge"), "row").dropDuplicates(["node"]).select("node", "text"),
-                   "texts")
+    texts = stored(docs.select("row", "text").join(members.hint("merge"), "row").select("node", "text"), "texts")
     side = lambda s: texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
     links = stored(likely.select("a", "b").join(side("a"), "a").join(side("b"), "b")
                    .mapInPandas(_confirmed(words, percent), "a long, b long"), "confirmed")
@@ -160,13 +162,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     whole = sketched.join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     first = (whole.where("node is not null").groupBy("component")
-             .agg(F.min(F.struct(~F.col("has_id"), F.col("row"))).alias("first"))
-             .select("component", F.col("first.row").alias("first"), F.col("first.col1").alias("anonymous")))
-    own = F.coalesce("first", "row")
+             .agg(F.min(F.struct((~F.col("has_id")).alias("anonymous"), "id", "row")).alias("first")))
+    doc_id = F.when(F.col("has_id"), F.col("id"))
     return whole.join(first, "component", "left").select(
-        "row", F.when(F.col("has_id"), F.col("row")).alias("doc_id"), "n_shingles",
-        F.when(~F.coalesce("anonymous", ~F.col("has_id")), own).alias("component_id"),
-        (own == F.col("row")).alias("kept"))
+        "row", doc_id.alias("doc_id"), "n_shingles",
+        F.when(F.col("first").isNull(), doc_id).when(~F.col("first.anonymous"), F.col("first.id")).alias("component_id"),
+        F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"))
 
 
 def _remaining_links(pairs: DataFrame, found: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:

@@ -28,6 +28,11 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a number in ``column`` that no two rows share, stored so that each row keeps its own."""
+    return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered")
+
+
 def bound_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Limit the Arrow batches that Python functions get by their bytes.
 

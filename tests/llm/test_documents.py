@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lodgeflow.llm.components import connected_components, joined_components
 from lodgeflow.llm import bpe, fingerprints, language_id, mixing, near_duplicates, token_counts
 from lodgeflow.llm.shingles import shingle_set
@@ -77,6 +78,27 @@ def test_shingles_of_short_words_and_numbers_stay_apart():
             assert len(shingle_set(text, width)) == len(shingles(text, width))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    """Made-up documents: repeated rows, copies without an id, and an id that two different texts share."""
+    text = lambda kind: " ".join(f"{kind}{i}" for i in range(50))
+    rows = [(1, text("a")), (1, text("a")), (2, text("a") + " more"), (None, text("b")), (None, text("b")),
+            (3, text("c")), (4, text("c") + " more"), (4, text("d")), (5, None), (5, None)]
+    docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs.repartition(3), "")
+    assert left.columns == docs.columns
+    want = [rows[0], rows[3], rows[5], rows[7], rows[8], rows[9]]
+    assert sorted(map(str, left.select("doc_id", "text").collect())) == sorted(
+        map(str, spark.createDataFrame(want, "doc_id long, text string").collect()))
+
+
+def test_documents_that_share_an_id_are_judged_apart(spark):
+    """Made-up documents: one of two with the same id has no letters."""
+    rows = [(i, f"the river and the stone {i}", "en", "s", 1) for i in range(20)] + [(3, "12 + 4", "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == sorted(rows[:20])
+
+
 def test_near_duplicates_of_an_empty_table(docs):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
