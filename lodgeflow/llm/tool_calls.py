@@ -1,6 +1,6 @@
 """Linking the tool calls of conversations to their results.
 
-Calls and results meet in a hash join on conversation and call id.  Arguments
+Calls and results meet by conversation and call id, in the order of turns.  Arguments
 are validated against the tools' schemas, calls are ordered so that each
 follows those whose results it uses, and every linked call is written as
 canonical JSON: keys in order, no spaces.
@@ -8,10 +8,10 @@ canonical JSON: keys in order, no spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.tables import stored
+from lodgeflow.llm.tables import numbered, stored
 
 #: JSON Schema types, and how Spark names the types of parsed values.
 _TYPES = {"string": "STRING", "integer": "BIGINT", "number": r"BIGINT|DOUBLE|FLOAT|DECIMAL\(.*", "boolean": "BOOLEAN",
@@ -56,47 +56,72 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     Returns conv_id, round, turn, place, call_id, errors, result_turn and
     json.  Ordering a conversation's rows by round, turn and place puts every
     call after those whose results its arguments use; round is null for calls
-    that wait for each other in a circle.  A repeated call id counts once, at
-    its first place, and so does a repeated result.  Calls without an id can't
-    be answered and are left out; results without a call are, too.
+    that wait for each other in a circle.  Repeated rows count once.  A call
+    without an id can't be answered and has an error that says so.  If an id is
+    used again, a result belongs to the turn that used it last, and several
+    calls of one turn take their results in order; a reference means the last
+    call before it.  Results without a call are left out.
     """
-    calls = (messages.select("conv_id", "turn", F.posexplode("calls").alias("place", "call"))
-             .where("call.id is not null").groupBy("conv_id", F.col("call.id").alias("call_id"))
-             .agg(F.min(F.struct("turn", "place", "call.name", "call.arguments")).alias("first"))
-             .select("conv_id", "call_id", "first.*"))
-    results = (messages.where("role = 'tool' and call_id is not null").groupBy("conv_id", "call_id")
-               .agg(F.min(F.struct(F.col("turn").alias("result_turn"), F.col("text").alias("result"))).alias("first"))
-               .select("conv_id", "call_id", "first.*"))
-    calls = stored(calls.join(results, ["conv_id", "call_id"], "left"), "calls")
-    rounds = _rounds(calls)
+    asking = messages.where("calls is not null").select("conv_id", "turn", "role", "text", "calls").distinct()
+    calls = numbered(asking.select("conv_id", "turn", F.posexplode("calls").alias("place", "call")).where("call is not null")
+                     .select("conv_id", "turn", "place", F.col("call.id").alias("call_id"), "call.name", "call.arguments"),
+                     "number")
+    results = (messages.where("role = 'tool' and call_id is not null and conv_id is not null")
+               .select("conv_id", "call_id", "turn", F.col("text").alias("result")).distinct())
+    calls = stored(calls.join(_answers(calls, results), "number", "left"), "calls")
     arguments = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
-    return (calls.join(rounds, ["conv_id", "call_id"], "left")
+    unnamed = F.when(F.col("call_id").isNull(), F.array(F.lit("no call id"))).otherwise(F.array().cast("array<string>"))
+    return (calls.join(_rounds(calls), "number", "left")
             .select("conv_id", F.when(F.col("late"), F.col("round")).otherwise(0).alias("round"), "turn", "place", "call_id",
-                    argument_errors(F.col("name"), F.col("arguments"), schemas).alias("errors"), "result_turn",
+                    F.concat(unnamed, argument_errors(F.col("name"), F.col("arguments"), schemas)).alias("errors"), "result_turn",
                     F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", "result")).alias("json")))
 
 
+def _answers(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """(number, result_turn, result) of the calls that have a result."""
+    ident = ["conv_id", "call_id"]
+    events = (calls.where("conv_id is not null and call_id is not null")
+              .select(*ident, "turn", F.lit(0).alias("kind"), "place", F.col("arguments").alias("said"), "number")
+              .unionByName(results.select(*ident, "turn", F.lit(1).alias("kind"), F.col("result").alias("said")), True))
+    asked = F.when(F.col("kind") == 0, F.struct("turn"))
+    events = (events.withColumn("last", F.last(asked, True).over(Window.partitionBy(*ident).orderBy("turn", "kind")))
+              .withColumn("asked", F.coalesce("last", F.min(asked).over(Window.partitionBy(*ident)))))
+    order = Window.partitionBy(*ident, "asked", "kind").orderBy(F.col("last").isNull(), "turn", "place", "said")
+    answer = F.when(F.col("kind") == 1, F.struct(F.col("turn").alias("result_turn"), F.col("said").alias("result")))
+    return (events.withColumn("nth", F.row_number().over(order)).groupBy(*ident, "asked", "nth")
+            .agg(F.max("number").alias("number"), F.max(answer).alias("answer"))
+            .where("number is not null and answer is not null").select("number", "answer.*"))
+
+
 def _rounds(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, late, round) for conversations in which a call uses the result of a later one.
+    """(number, late, round) for conversations in which a call uses the result of a later one.
 
     In all others the order of turns is right as it is.  A round holds the
     calls that need only results of the rounds before.
     """
-    uses = (calls.select("conv_id", "call_id", "turn", "place", F.explode(F.array_distinct(
-        F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("needs")))
-    made = calls.select("conv_id", F.col("call_id").alias("needs"), F.struct("turn", "place").alias("made"))
-    uses = stored(uses.join(made, ["conv_id", "needs"]), "uses")
-    late = uses.where(F.col("made") >= F.struct("turn", "place")).select("conv_id").distinct()
-    waiting = stored(uses.join(late, "conv_id", "left_semi").select("conv_id", "call_id", "needs"), "waiting")
-    open_calls = stored(calls.join(late, "conv_id", "left_semi").select("conv_id", "call_id"), "open-calls")
+    uses = (calls.where("conv_id is not null").select("conv_id", "turn", "place", "number", F.explode(F.array_distinct(
+        F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("call_id")))
+    made = (calls.where("conv_id is not null and call_id is not null")
+            .select("conv_id", "turn", "place", F.col("number").alias("made"), "call_id"))
+    same_id = Window.partitionBy("conv_id", "call_id")
+    # At the same place a use comes first, since no call can use its own result.
+    before = F.last("made", True).over(same_id.orderBy("turn", "place", F.col("made").isNotNull()))
+    first = F.min(F.when(F.col("made").isNotNull(), F.struct("turn", "place", "made"))).over(same_id)
+    uses = stored(uses.unionByName(made, True).withColumn("before", before).withColumn("first", first)
+                  .where("number is not null and first is not null")
+                  .select("conv_id", "number", F.coalesce("before", "first.made").alias("needs"),
+                          F.col("before").isNull().alias("late")), "uses")
+    late = uses.where("late").select("conv_id").distinct()
+    waiting = stored(uses.join(late, "conv_id", "left_semi").select("number", "needs"), "waiting")
+    open_calls = stored(calls.join(late, "conv_id", "left_semi").select("number"), "open-calls")
     done, number = open_calls.limit(0).select("*", F.lit(0).alias("round")), 0
     while True:
-        ready = stored(open_calls.join(waiting, ["conv_id", "call_id"], "left_anti"), "ready")
+        ready = stored(open_calls.join(waiting, "number", "left_anti"), "ready")
         if ready.isEmpty():
             break
         done = done.unionByName(ready.select("*", F.lit(number).alias("round")))
-        open_calls = stored(open_calls.join(ready, ["conv_id", "call_id"], "left_anti"), "open-calls")
-        waiting = stored(waiting.join(ready.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_anti"), "waiting")
+        open_calls = stored(open_calls.join(ready, "number", "left_anti"), "open-calls")
+        waiting = stored(waiting.join(ready.withColumnRenamed("number", "needs"), "needs", "left_anti"), "waiting")
         number += 1
     circular = open_calls.select("*", F.lit(None).cast("int").alias("round"))
-    return done.unionByName(circular).select("conv_id", "call_id", F.lit(True).alias("late"), "round")
+    return done.unionByName(circular).select("number", F.lit(True).alias("late"), "round")

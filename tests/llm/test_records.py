@@ -80,10 +80,25 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, "
                                   "calls array<struct<id: string, name: string, arguments: string>>, call_id string")
     found = {(r.conv_id, r.call_id): r for r in tool_calls.link_tool_calls(frame, schemas).collect()}
-    assert len(found) == 7
+    assert len(found) == 8 and found[2, None].errors == ["no call id", "missing q"] and found[2, None].result_turn is None
     assert (found[1, "a"].round, found[1, "b"].round, found[3, "a"].round) == (0, 1, None)
     assert found[1, "a"].json == '{"arguments":{"n":2,"q":"x"},"id":"a","name":"find","result":"found"}'
     assert json.loads(found[2, "c"].json)["arguments"] == "no json"
     assert found[1, "a"].errors == found[1, "b"].errors == []
     assert found[2, "a"].errors == ["missing q", "n is not of type integer", "unexpected z"]
     assert found[2, "c"].errors == ["arguments are not an object"] and found[2, "d"].errors == ["unknown tool other"]
+
+
+def test_calls_that_share_an_id_keep_their_own_results(spark):
+    rows = [   # made-up calls
+        (1, 0, "assistant", None, [("a", "f", '{"x":1}')], None), (1, 1, "tool", "one", None, "a"),
+        (1, 2, "assistant", None, [("a", "f", '{"x":2}')], None),
+        (1, 3, "assistant", None, [("a", "f", '{"x":3}'), ("a", "f", '{"x":4}')], None),
+        (1, 3, "assistant", None, [("a", "f", '{"x":3}'), ("a", "f", '{"x":4}')], None),
+        (1, 4, "tool", "three", None, "a"), (1, 5, "tool", "four", None, "a"), (1, 6, "tool", "again", None, "a"),
+        (1, 7, "assistant", None, [("a", "f", '{"x":"$result:a"}'), (None, "f", '{"x":5}'), (None, "f", '{"x":6}')], None)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, "
+                                  "calls array<struct<id: string, name: string, arguments: string>>, call_id string")
+    found = tool_calls.link_tool_calls(frame, {}).orderBy("turn", "place").collect()
+    assert [(r.turn, r.place, json.loads(r.json).get("result"), r.round) for r in found] == [
+        (0, 0, "one", 0), (2, 0, None, 0), (3, 0, "three", 0), (3, 1, "four", 0), (7, 0, None, 0), (7, 1, None, 0), (7, 2, None, 0)]
