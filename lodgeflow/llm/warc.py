@@ -40,8 +40,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     pages = pages.withColumn("digest", base32_sha1(F.col("html")))
     slim = pages.where(F.octet_length("html") >= least_bytes).select("page_id", "digest")
     first = slim.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = slim.join(first, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    pages = pages.join(revisits, "page_id", "left")
+    revisits = slim.join(first, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    pages = pages.join(revisits, ["page_id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
     answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                       F.octet_length("html"), F.lit(GAP), F.when(again, "").otherwise(F.col("html")))

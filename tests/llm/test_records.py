@@ -102,3 +102,10 @@ def test_calls_that_share_an_id_keep_their_own_results(spark):
     found = tool_calls.link_tool_calls(frame, {}).orderBy("turn", "place").collect()
     assert [(r.turn, r.place, json.loads(r.json).get("result"), r.round) for r in found] == [
         (0, 0, "one", 0), (2, 0, None, 0), (3, 0, "three", 0), (3, 1, "four", 0), (7, 0, None, 0), (7, 1, None, 0), (7, 2, None, 0)]
+
+
+def test_archives_keep_both_texts_of_a_shared_id(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "other"), (2, "u", "same")], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "archives"))
+    found = warc.read_archives(spark, str(tmp_path / "archives")).collect()
+    assert sorted((r.type, bytes(r.payload)) for r in found) == [("response", b"other"), ("response", b"same"), ("revisit", b"")]
