@@ -104,6 +104,20 @@ def test_calls_that_share_an_id_keep_their_own_results(spark):
         (0, 0, "one", 0), (2, 0, None, 0), (3, 0, "three", 0), (3, 1, "four", 0), (7, 0, None, 0), (7, 1, None, 0), (7, 2, None, 0)]
 
 
+def test_headers_texts_and_identifiers_name_licences(spark):
+    """Made-up source files with standard headers, full texts and identifiers."""
+    full = lambda name: license_scan.TEMPLATES[name]
+    header = lambda name: next(t for t in full(name) if 200 < len(t) < 1500)
+    comment = lambda text: "".join(f"# {line}\n" for line in ["Copyright 2020 Jane Doe", "", *text.splitlines()])
+    code = "\nimport os\n" + "".join(f"value{i} = os.getenv('name{i}')\n" for i in range(200))
+    texts = {"GPL-3.0": comment(header("GPL-3.0")) + code, "MPL-2.0": comment(min(full("MPL-2.0")[1:], key=len)) + code,
+             "BSD-2-Clause": full("BSD-2-Clause")[0], "BSD-3-Clause": full("BSD-3-Clause")[-1], "ISC": f"/*\n{full('ISC')[0]}*/{code}",
+             "Apache-2.0": max(full("Apache-2.0"), key=len), "MIT": "// SPDX-License-Identifier: MIT\n" + code,
+             "MIT OR Zlib": "/* SPDX-License-Identifier: MIT OR Zlib */", "CC0-1.0": "License: CC0-1.0"}
+    files = spark.createDataFrame([(name, f"{i}/a", text) for i, (name, text) in enumerate(texts.items())], "file_id string, path string, text string")
+    assert {r.file_id: r.license for r in license_scan.scan_licenses(files).collect()} == {name: name for name in texts}
+
+
 def test_archives_keep_both_texts_of_a_shared_id(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "other"), (2, "u", "same")], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "archives"))
