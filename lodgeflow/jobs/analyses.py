@@ -74,9 +74,9 @@ def value_segments(spark: SparkSession, staging_dir: str) -> DataFrame:
     return revenue.value_segments(_w(spark, staging_dir).listing_months)
 
 
-def revenue_trend(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None
+def revenue_trend(spark: SparkSession, staging_dir: str, as_of: dt.date = revenue.TREND_AS_OF
                   ) -> DataFrame:
-    """Last twelve months of revenue with growth and moving averages."""
+    """Twelve months of revenue before ``as_of`` with growth and moving averages."""
     return revenue.revenue_trend(_w(spark, staging_dir).booking_rows, as_of)
 
 

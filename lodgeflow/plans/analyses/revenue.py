@@ -92,12 +92,15 @@ SELECT CASE WHEN rev >= 10000 THEN 'VIP (>$10K)' WHEN rev >= 5000 THEN 'High Val
 FROM per_host GROUP BY 1 ORDER BY total_revenue DESC NULLS FIRST"""
 
 
-def revenue_trend(b: DataFrame, as_of: dt.date | None = None, months: int = 12) -> DataFrame:
-    """Monthly revenue since ``as_of`` minus ``months`` (default run date), with
+# The regular trend report covers the twelve months before this date.
+TREND_AS_OF = dt.date(2025, 1, 1)
+
+
+def revenue_trend(b: DataFrame, as_of: dt.date = TREND_AS_OF, months: int = 12) -> DataFrame:
+    """Monthly revenue since ``as_of`` minus ``months``, with
     month-over-month growth and three-row moving averages.  Months without
     bookings are not filled in; the window runs over the per-month rows only."""
-    ref = F.lit(as_of) if as_of is not None else F.current_date()
-    monthly = (b.where(F.col("booking_date") >= F.add_months(ref, -months))
+    monthly = (b.where(F.col("booking_date") >= F.add_months(F.lit(as_of), -months))
                 .groupBy(month_start("booking_date").alias("revenue_month"))
                 .agg(F.sum(AMOUNT).cast("decimal(38,2)").alias("monthly_revenue"),
                      F.count(F.lit(1)).alias("monthly_bookings")))
@@ -121,7 +124,7 @@ REVENUE_TREND_SQL = f"""{WAREHOUSE_CTES},
 monthly AS (SELECT CAST(date_trunc('month', booking_date) AS DATE) AS revenue_month,
                    CAST(sum(total_booking_amount) AS DECIMAL(38,2)) AS monthly_revenue,
                    count(*) AS monthly_bookings
-            FROM obt WHERE booking_date >= current_date - INTERVAL 12 MONTH GROUP BY 1),
+            FROM obt WHERE booking_date >= DATE '{TREND_AS_OF}' - INTERVAL 12 MONTH GROUP BY 1),
 growth AS (SELECT *, {r2_sql("100 * (monthly_revenue - lag(monthly_revenue) OVER (ORDER BY revenue_month))",
                              "lag(monthly_revenue) OVER (ORDER BY revenue_month)")}
                        AS month_over_month_growth

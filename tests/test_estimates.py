@@ -68,13 +68,14 @@ def test_sample_is_stratified_and_repeatable(frames):
     assert s1.groupBy("booking_id").count().where("count > 1").count() == 0
 
 
-def test_forecast_is_the_least_squares_trend(frames, spark):
-    fc = estimates.monthly_revenue_forecast(frames.obt, horizon=2).collect()
+@pytest.mark.parametrize("months", [12, None])
+def test_forecast_is_the_least_squares_trend(frames, spark, months):
+    fc = estimates.monthly_revenue_forecast(frames.obt, horizon=2, basis_months=months).collect()
     monthly = (frames.obt.where(F.col("booking_date").isNotNull())
                      .groupBy(month_start("booking_date").alias("m"))
                      .agg(F.sum("total_booking_amount").cast("double").alias("rev"))
                      .orderBy("m").collect())
-    basis = monthly[:-1][-12:]
+    basis = monthly[:-1][-(months or 0):]   # all complete months by default
     xs = np.arange(-len(basis) + 1, 1)
     slope, intercept = np.polyfit(xs, [r.rev for r in basis], 1)
     assert len(fc) == 2

@@ -25,6 +25,7 @@ CASES = {
                                  bookings.LISTING_MONTHLY_ACTIVITY_SQL),
     "hot_listing_profile": (analyses.hot_listing_profile, bookings.HOT_LISTING_PROFILE_SQL),
     "revenue_by_status": (analyses.revenue_by_status, revenue.REVENUE_BY_STATUS_SQL),
+    "revenue_trend": (analyses.revenue_trend, revenue.REVENUE_TREND_SQL),
     "value_segments": (analyses.value_segments, revenue.VALUE_SEGMENTS_SQL),
     "fee_revenue_breakdown": (analyses.fee_revenue_breakdown, revenue.FEE_REVENUE_BREAKDOWN_SQL),
     "top_hosts_by_revenue": (analyses.top_hosts_by_revenue, hosts.TOP_HOSTS_BY_REVENUE_SQL),
