@@ -17,6 +17,7 @@ from lodgeflow.plans.build import SUBJECTS, WarehouseBuild, monthly_runs
 from lodgeflow.session import new_job_dir
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.tables import TableStore
+from lodgeflow.streaming.pipelines import stream_run
 
 
 def _build(spark: SparkSession, staging_dir: str, job: str, subjects=("bookings", "listings",
@@ -117,6 +118,33 @@ def warehouse_scheduled_runs(spark: SparkSession, staging_dir: str,
                                  "run_number int, table_name string, row_count long")
 
 
+def warehouse_full_refresh(spark: SparkSession, staging_dir: str,
+                           runs: list[dt.datetime] | None = None) -> DataFrame:
+    """Rebuild the warehouse from all staged rows after the monthly schedule,
+    which has skipped late ones, and keep its histories; rows per table before
+    and after."""
+    b = _build(spark, staging_dir, "refresh", tuple(SUBJECTS), "history")
+    b.run_schedule(runs or monthly_runs())
+    before = {name: rows for _, name, rows in b.row_counts()}
+    b.refresh()
+    return spark.createDataFrame([(name, before[name], rows) for _, name, rows in b.row_counts()],
+                                 "table_name string, rows_before long, rows_after long")
+
+
+def warehouse_mixed_runs(spark: SparkSession, staging_dir: str,
+                         runs: list[dt.datetime] | None = None) -> DataFrame:
+    """The wide table after runs that load above the high-water mark and
+    streams that bring every new row have taken turns on the same tables."""
+    b = _build(spark, staging_dir, "mixed", tuple(SUBJECTS), "history")
+    runs = runs or monthly_runs()
+    for i, until in enumerate(runs, start=1):
+        if i % 2:
+            b.run(i, until)
+        else:
+            stream_run(b, i, runs[i - 2], until)
+    return b.read("gold", "obt")
+
+
 def _history(spark, staging_dir, feed, runs=None) -> DataFrame:
     s = SUBJECTS[feed]
     b = _build(spark, staging_dir, f"history-{feed}", (feed,), "history")

@@ -75,7 +75,7 @@ def build_warehouse(spark: SparkSession, staging_dir: str, root: str,
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         build.run_schedule(runs or monthly_runs(last=now))
     else:
-        build.run(build.next_run())
+        build.load_new()
     return build
 
 

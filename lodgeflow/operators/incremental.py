@@ -13,10 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lodgeflow.sources.tables import TableStore
+from lodgeflow.sources.tables import EMPTY_MARK, TableStore
 
-# Mark used when a target exists but holds no cursor value.
-EMPTY_MARK = dt.datetime(1900, 1, 1)
 # valid_to of the open (current) version of a history row.
 OPEN_END = dt.datetime(9999, 12, 31)
 
@@ -32,29 +30,26 @@ def rows_above_mark(source: DataFrame, mark: dt.datetime | None, cursor: str = "
 def next_batch(store: TableStore, table: str, source: DataFrame, cursor: str = "created_at"
                ) -> DataFrame:
     """The rows the next high-water-mark load of ``table`` appends: every
-    source row when the table does not exist yet, else the rows above its
-    stored mark."""
-    if not store.exists(table):
-        return source
-    return rows_above_mark(source, store.mark(table), cursor)
+    source row at the first load, later the rows above the stored mark."""
+    mark = store.mark(table)
+    return source if mark is None else rows_above_mark(source, mark, cursor)
 
 
-def load_above_mark(store: TableStore, table: str, source: DataFrame, run: int,
-                    cursor: str = "created_at", run_id: str | None = None) -> int:
+def load_above_mark(store: TableStore, table: str, source: DataFrame, run_id: str | int,
+                    cursor: str = "created_at") -> int:
     """Append one run's new rows of ``source`` to ``table``; returns rows added.
 
-    The first run into a missing table copies every row (NULL cursors too);
-    later runs append rows above the stored mark.  Rows are not deduplicated.
-    A run whose batch is already committed adds nothing, so rerunning or
-    restarting a run never loads twice; a batch left half-written by a
-    stopped attempt is overwritten before it is committed.
+    The first run copies every row (NULL cursors too); later runs append rows
+    above the stored mark, which streamed rows raise as well.  Rows are not
+    deduplicated.  A run is known by its id, whatever else has written to the
+    table since: one whose batch is already committed adds nothing, so
+    rerunning or restarting a run never loads twice.
     """
-    if store.has_version(table, run):
+    if store.has_run(table, str(run_id)):
         return 0
     batch = next_batch(store, table, source, cursor)
     before = store.row_count(table)
-    store.append(table, batch, version=run, mark=store.mark(table), run_id=run_id,
-                 mark_column=cursor)
+    store.append(table, batch, mark=store.mark(table), run_id=str(run_id), mark_column=cursor)
     return store.row_count(table) - before
 
 
@@ -119,7 +114,7 @@ def scd2_step(open_rows: DataFrame | None, dim: DataFrame, key: str, version_col
 
 
 def advance_history(store: TableStore, name: str, dim: DataFrame, key: str, version_col: str,
-                    run: int, run_id: str | None = None) -> None:
+                    run_id: str | int, made_from: str | None = None) -> None:
     """Advance history ``name`` (stored as ``<name>_open``, replaced each run,
     and ``<name>_closed``, appended each run) by one snapshot of ``dim``.
 
@@ -128,11 +123,12 @@ def advance_history(store: TableStore, name: str, dim: DataFrame, key: str, vers
     partitioned by ``state`` and are committed together with the run.
     """
     open_table, closed_table = f"{name}_open", f"{name}_closed"
-    if store.has_version(open_table, run):
+    if store.has_run(open_table, str(run_id)):
         return
     step = scd2_step(store.read(open_table), dim, key, version_col)
-    path = f"{store.root}/{name.replace('.', '/')}/step/v{run:06d}"
-    obs = Observation(f"history-{run}")
+    version = store.next_version(open_table)
+    path = f"{store.root}/{name.replace('.', '/')}/step/v{version:06d}"
+    obs = Observation(f"history-{version}")
     (step.observe(obs, F.count(F.when(F.col("state") == "open", 1)).alias("open"),
                   F.count(F.when(F.col("state") == "closed", 1)).alias("closed"))
          .write.mode("overwrite").partitionBy("state").parquet(path))
@@ -141,11 +137,11 @@ def advance_history(store: TableStore, name: str, dim: DataFrame, key: str, vers
     open_path, closed_path = f"{path}/state=open", f"{path}/state=closed"
     if counts["open"] == 0:
         store.spark.createDataFrame([], schema).write.mode("overwrite").parquet(open_path)
-    store.register(open_table, open_path, "replace", generation=0, version=run, run_id=run_id,
-                   rows=counts["open"], schema=schema)
+    store.register(open_table, open_path, "replace", generation=0, version=version, run_id=str(run_id),
+                   rows=counts["open"], schema=schema, made_from=made_from)
     if counts["closed"] > 0:
-        store.register(closed_table, closed_path, "append", generation=0, version=run,
-                       run_id=run_id, rows=counts["closed"], schema=schema)
+        store.register(closed_table, closed_path, "append", generation=0, version=version,
+                       run_id=str(run_id), rows=counts["closed"], schema=schema)
 
 
 def read_history(store: TableStore, name: str) -> DataFrame | None:

@@ -1,13 +1,17 @@
 """The warehouse build: staging to bronze, silver, gold and history, stored.
 
 ``WarehouseBuild`` runs the layers in their fixed order against a
-``TableStore``.  A *run* appends each staging feed to bronze above its
-high-water mark, merges the stored batch into silver on the business key (or
-rebuilds silver from all of bronze at first and after a refresh), overwrites
-the gold tables and advances the three histories once.  All tables of a run are committed together under the run's id, so a
-run that stops partway is simply run again, and a run already committed is
-skipped: a restarted schedule resumes where it stopped and loads nothing
-twice.
+``TableStore``.  A *run* brings rows into bronze and then lets every later
+table follow: silver merges the bronze batches it hasn't seen on the business
+key (or is rebuilt after a refresh), gold tables are overwritten and the
+histories advance once, each only if what it is made from has changed.  Runs
+differ in how bronze gets its rows: above the high-water mark (``run`` and
+``load_new``), all of them (``refresh``), from landed files (``load_files``) or
+from a stream (``follow``).  They may be mixed in any order.
+
+All tables of a run are committed together under the run's id, so a run that
+stops partway is simply run again, and a run already committed is skipped: a
+restarted schedule resumes where it stopped and loads nothing twice.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.incremental import advance_history, load_above_mark, read_history
+from lodgeflow.operators.incremental import advance_history, full_refresh, load_above_mark, read_history
 from lodgeflow.plans import gold, silver
+from lodgeflow.plans.analyses.revenue import FACT_CTE
+from lodgeflow.sources.landed import PARSED_LINES_SQL, load_new_files
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.tables import TableStore
 
@@ -132,80 +138,127 @@ class WarehouseBuild:
     def run(self, run: int, until: dt.datetime | None = None) -> bool:
         """Perform scheduled run number ``run`` (1 first) seeing the staging
         rows loaded by ``until`` (all rows when None).  Returns False when the
-        run had already been committed.
+        run had already been committed."""
+        run_id = f"run-{run:06d}"
+        before = self.read("silver", "silver_booking") if self.track_changes else None
+        done = self._perform(run_id, lambda s: load_above_mark(
+            self.store, self.table("bronze", s.bronze), self.source(s.feed, until), run_id))
+        if done and self.track_changes:
+            table = self.table("silver", "silver_booking")
+            if self.store.has_run(table, run_id):
+                self.change_counts[run] = change_counts(before, self.read("silver", "silver_booking"), "booking_id")
+            else:
+                self.change_counts[run] = {"inserted": 0, "updated": 0, "unchanged": self.store.row_count(table)}
+        return done
+
+    def load_new(self) -> None:
+        """Load all staging rows above the high-water marks, outside the schedule."""
+        run_id = self._next_id("load")
+        self._perform(run_id, lambda s: load_above_mark(
+            self.store, self.table("bronze", s.bronze), self.source(s.feed, None), run_id))
+
+    def refresh(self) -> None:
+        """Rebuild bronze, silver and gold from every staging row.
+
+        This brings in what the loads above the mark have skipped, such as
+        rows that arrived late.  The histories keep their versions and advance
+        once; later runs go on from the new marks.
+        """
+        run_id = self._next_id("refresh")
+        self._perform(run_id, lambda s: full_refresh(
+            self.store, self.table("bronze", s.bronze), self.source(s.feed, None), run_id=run_id))
+
+    def load_files(self, lines: DataFrame) -> None:
+        """Load landed partner booking files that haven't been loaded yet into bronze bookings."""
+        run_id = self._next_id("files")
+        self._perform(run_id, lambda s: s.feed == "bookings" and load_new_files(
+            self.store, lines, self.table("bronze", s.bronze), run_id))
+
+    def follow(self, run_id: str) -> bool:
+        """Bring every later table up to date with rows that others have written to bronze."""
+        return self._perform(run_id, None)
+
+    def _next_id(self, kind: str) -> str:
+        return f"{kind}-{sum(i.startswith(f'{kind}-') for i in self.store.run_ids()) + 1:06d}"
+
+    def _perform(self, run_id: str, load) -> bool:
+        """``load`` each feed into bronze and bring all other tables up to date, as one commit.
 
         Tables of one layer do not depend on each other, so each layer's
         writes are submitted together as concurrent Spark jobs; a layer starts
         only when the previous one has finished, and any failure stops the
         run before its commit.
         """
-        run_id = f"run-{run:06d}"
         if run_id in self.store.run_ids():
             return False
-        store = self.store
-        store.begin()
-        bronze = {s.feed: self.table("bronze", s.bronze) for s in self.subjects}
-        silver_t = {s.feed: self.table("silver", s.silver) for s in self.subjects}
-        befores = {s.feed: store.read(silver_t[s.feed]) for s in self.subjects}
-        added = _parallel([lambda s=s: load_above_mark(
-            store, bronze[s.feed], self.source(s.feed, until), run, run_id=run_id) for s in self.subjects])
-        # Silver is built from all of bronze at first and after bronze was refreshed.
-        anew = {s.feed for s in self.subjects if befores[s.feed] is None
-                or store.refreshed_after(bronze[s.feed], silver_t[s.feed])}
-
-        def merge(s: Subject) -> DataFrame:
-            # Otherwise only what this run has stored in bronze is merged.
-            if s.feed in anew:
-                merged = silver.merge_versions(None, store.read(bronze[s.feed]), s.feed)
-            else:
-                merged = silver.merge_versions(befores[s.feed], store.read_version(bronze[s.feed], run), s.feed)
-            return store.replace(silver_t[s.feed], merged, run_id=run_id)
-
-        # A feed with no new rows keeps its silver, dimension and history as they are.
-        quiet = {s.feed for s, n in zip(self.subjects, added) if n == 0 and s.feed not in anew}
-        changed = len(quiet) < len(self.subjects)
-        moved = [s for s in self.subjects if s.feed not in quiet]
-        if changed and self.through >= 1:
-            stored_silver = {**befores, **dict(zip([s.feed for s in moved], _parallel(
-                [lambda s=s: merge(s) for s in moved])))}
-            silvers = {s.feed: silver.public_silver(stored_silver[s.feed], s.feed)
-                       for s in self.subjects}
-            if self.track_changes and "bookings" in silvers:
-                before = befores["bookings"]
-                self.change_counts[run] = change_counts(
-                    None if before is None else silver.public_silver(before, "bookings"),
-                    silvers["bookings"], "booking_id")
+        self.store.begin()
+        try:
+            if load is not None:
+                parallel([lambda s=s: load(s) for s in self.subjects])
+            changed = self.through == 0
+            if self.through >= 1:
+                changed = any(parallel([lambda s=s: self._merge(s, run_id) for s in self.subjects]))
             if self.through >= 2:
-                self._write_gold(run_id, run, silvers, moved)
-            if self.quality_gate:
+                changed = self._write_gold(run_id) or changed
+            if self.quality_gate and changed:
                 self._gate()
-        elif self.quality_gate and changed:
-            self._gate()
-        elif self.track_changes:
-            n = store.row_count(self.table("silver", "silver_booking"))
-            self.change_counts[run] = {"inserted": 0, "updated": 0, "unchanged": n}
-        store.commit()
+        except Exception:
+            self.store.abort()
+            raise
+        self.store.commit()
         return True
 
-    def _write_gold(self, run_id: str, run: int, silvers: dict[str, DataFrame], moved: list[Subject]) -> None:
-        """Write the dimensions, then the fact and wide tables, then the histories:
-        each stage reads what the one before has stored, and a failure stops it."""
-        store, dims = self.store, self._dims(silvers)
-        stored = _parallel([lambda s=s: store.replace(self.table("gold", s.dim), dims[s.feed], run_id=run_id)
-                            for s in moved])
-        dims |= dict(zip([s.feed for s in moved], stored))
-        if self.star and len(self.subjects) == 3:
+    def _merge(self, s: Subject, run_id: str) -> bool:
+        """Merge the bronze batches that the feed's silver table hasn't seen; False if there are none."""
+        store, bronze, table = self.store, self.table("bronze", s.bronze), self.table("silver", s.silver)
+        seen, now = store.made_from(table), store.position(bronze)
+        if now is None or seen == now:
+            return False
+        new = store.read_since(bronze, seen)
+        # After a refresh silver is built from the new bronze alone.  Silver that
+        # only a stream has written so far names no bronze rows, and takes them all.
+        stored = None if new is None and seen is not None else store.read(table)
+        merged = silver.merge_versions(stored, store.read(bronze) if new is None else new, s.feed)
+        store.replace(table, merged, run_id=run_id, made_from=now)
+        return True
+
+    def _write_gold(self, run_id: str) -> bool:
+        """Write the dimensions, then the fact and wide tables, then the histories,
+        where what they are made from has changed; False if nothing has."""
+        store = self.store
+        silvers = {s.feed: self.read("silver", s.silver) for s in self.subjects}
+        ready = {feed for feed, df in silvers.items() if df is not None}
+        dims = self._dims({feed: silvers[feed] for feed in ready})
+
+        def write(name: str, build, sources: list[str]) -> bool:
+            now = " ".join(store.position(source) for source in sources)
+            if store.made_from(self.table("gold", name)) == now:
+                return False
+            store.replace(self.table("gold", name), build(), run_id=run_id, made_from=now)
+            return True
+
+        def advance(s: Subject) -> bool:
+            dim, history = self.table("gold", s.dim), self.table("gold", s.history)
+            now = store.position(dim)
+            if store.made_from(f"{history}_open") == now:
+                return False
+            advance_history(store, history, store.read(dim), s.key, s.version_col, run_id, made_from=now)
+            return True
+
+        subjects = [s for s in self.subjects if s.feed in ready]
+        changed = parallel([lambda s=s: write(s.dim, lambda: dims[s.feed], [self.table("silver", s.silver)])
+                             for s in subjects])
+        if self.star and len(ready) == 3:
             feeds = ("bookings", "listings", "hosts")
-            _parallel([
-                lambda: store.replace(self.table("gold", "fact"), gold.fact(*(dims[f] for f in feeds)), run_id=run_id),
-                lambda: store.replace(self.table("gold", "obt"), gold.obt(*(silvers[f] for f in feeds)), run_id=run_id)])
+            stored = {s.feed: store.read(self.table("gold", s.dim)) for s in subjects}
+            changed += parallel([
+                lambda: write("fact", lambda: gold.fact(*(stored[f] for f in feeds)),
+                              [self.table("gold", SUBJECTS[f].dim) for f in feeds]),
+                lambda: write("obt", lambda: gold.obt(*(silvers[f] for f in feeds)),
+                              [self.table("silver", SUBJECTS[f].silver) for f in feeds])])
         if self.through >= 3:
-            _parallel([lambda s=s: advance_history(store, self.table("gold", s.history), dims[s.feed], s.key,
-                                                   s.version_col, run, run_id=run_id) for s in moved])
-
-    def next_run(self) -> int:
-        """The number after that of the last committed run."""
-        return max((n for n in map(run_number, self.store.run_ids()) if n), default=0) + 1
+            changed += parallel([lambda s=s: advance(s) for s in subjects])
+        return any(changed)
 
     def _gate(self) -> None:
         """Run the data-quality checks over this run's tables before they are
@@ -227,11 +280,7 @@ class WarehouseBuild:
         checks = [c for layer in ("source", "bronze", "silver", "gold")
                   for c in quality.LAYER_CHECKS[layer]
                   if c.table in tables and (c.parent is None or c.parent in tables)]
-        try:
-            enforce(quality.run_checks(tables, checks))
-        except Exception:
-            self.store.abort()
-            raise
+        enforce(quality.run_checks(tables, checks))
 
     def run_schedule(self, runs: list[dt.datetime] | None = None,
                      stop_after: int | None = None) -> None:
@@ -245,58 +294,24 @@ class WarehouseBuild:
             if self.run(i, t):
                 done += 1
 
-    def row_counts(self) -> list[tuple[str, str, int]]:
-        """(layer, table, rows) of every stored table, in build order."""
+    def row_counts(self, at: dt.datetime | None = None) -> list[tuple[str, str, int]]:
+        """(layer, table, rows) of every stored table, in build order, now or as it was ``at`` some time."""
         out = []
         for layer, name in TABLE_ORDER:
-            if name.endswith("_snapshot"):
-                table = self.table(layer, name)
-                if not self.store.exists(f"{table}_open"):
-                    continue
-                rows = (self.store.row_count(f"{table}_open")
-                        + self.store.row_count(f"{table}_closed"))
-            else:
-                if not self.store.exists(self.table(layer, name)):
-                    continue
-                rows = self.store.row_count(self.table(layer, name))
-            out.append((layer, name, rows))
+            table = self.table(layer, name)
+            parts = [f"{table}_open", f"{table}_closed"] if name.endswith("_snapshot") else [table]
+            if self.store.exists(parts[0], at):
+                out.append((layer, name, sum(self.store.row_count(part, at) for part in parts)))
         return out
 
     def row_counts_by_run(self) -> list[tuple[int, str, int]]:
-        """(run, table, rows after that run) for every committed run."""
-        out = []
-        for layer, name in TABLE_ORDER:
-            if name.endswith("_snapshot"):
-                parts = [f"{layer}.{name}_open", f"{layer}.{name}_closed"]
-            else:
-                parts = [f"{layer}.{name}"]
-            commits = [c for p in parts for c in self.store.commits(p)]
-            runs = sorted({run_number(c.run_id) for c in commits} - {None})
-            all_runs = sorted({run_number(r) for r in self.store.run_ids()} - {None})
-            for r in all_runs:
-                if not runs or r < runs[0]:
-                    continue
-                total = 0
-                for p in parts:
-                    cs = [c for c in self.store.commits(p)
-                          if run_number(c.run_id) and run_number(c.run_id) <= r]
-                    replaces = [c for c in cs if c.kind == "replace"]
-                    if replaces:
-                        last = max(replaces, key=lambda c: c.version)
-                        total += last.row_count + sum(
-                            c.row_count for c in cs if c.kind == "append" and c.version > last.version)
-                    else:
-                        total += sum(c.row_count for c in cs)
-                out.append((r, name, total))
-        return out
+        """(run, table, rows after that run) for every committed scheduled run."""
+        runs = sorted(i for i in self.store.run_ids() if i.startswith("run-"))
+        return [(int(i.removeprefix("run-")), name, rows)
+                for i in runs for _, name, rows in self.row_counts(self.store.run_end(i))]
 
 
-def run_number(run_id: str | None) -> int | None:
-    """The number of a warehouse run; None for other writers' ids."""
-    return int(run_id[4:]) if run_id and run_id.startswith("run-") else None
-
-
-def _parallel(jobs: list) -> list:
+def parallel(jobs: list) -> list:
     """Run independent table writes as concurrent Spark jobs; results in order.
     The first failure is raised once all submitted jobs have ended."""
     if len(jobs) <= 1:
@@ -324,10 +339,10 @@ def change_counts(before: DataFrame | None, after: DataFrame, key: str) -> dict[
     return row.asDict()
 
 
-def load_outcome_sql(table: str) -> str:
+def load_outcome_sql(table: str, streamed_runs: str = "FALSE") -> str:
     """Reference SQL (DuckDB): every staged row of ``table`` with the outcome
     of the default monthly high-water-mark schedule ('loaded', 'skipped_late',
-    'skipped_null_time' or 'unseen')."""
+    'skipped_null_time' or 'unseen').  Runs for which ``streamed_runs`` holds load all new rows."""
     return f"""
 WITH runs AS (SELECT row_number() OVER (ORDER BY t) AS run, t
               FROM (SELECT unnest(generate_series(TIMESTAMP '2022-02-01', TIMESTAMP '2025-07-01',
@@ -338,7 +353,7 @@ marks AS (SELECT r.run AS run_, max(p.run_max) OVER (ORDER BY r.run ROWS BETWEEN
                                                       AND 1 PRECEDING) AS mark_before
           FROM runs r LEFT JOIN per_run p ON r.run = p.run_),
 outcome AS (
-  SELECT s.*, CASE WHEN s.run_ IS NULL THEN 'unseen' WHEN s.run_ = 1 THEN 'loaded'
+  SELECT s.*, CASE WHEN s.run_ IS NULL THEN 'unseen' WHEN s.run_ = 1 OR {streamed_runs} THEN 'loaded'
                    WHEN s.created_at IS NULL THEN 'skipped_null_time'
                    WHEN s.created_at > coalesce(m.mark_before, TIMESTAMP '1900-01-01') THEN 'loaded'
                    ELSE 'skipped_late' END AS outcome_
@@ -537,3 +552,51 @@ FROM runs_""")
 
 # Reference SQL for the keys each scheduled silver merge inserts, changes or keeps.
 UPSERT_CHANGE_COUNTS_SQL = _change_counts_sql()
+
+
+def _full_refresh_sql() -> str:
+    """Row counts before and after a refresh that follows the default schedule:
+    bronze to gold as after a full build, and one more step for each history."""
+    steps = []
+    for s in SUBJECTS.values():
+        steps.append(f"""SELECT '{s.history}', (SELECT count(*) FROM h_{s.feed}),
+  (SELECT count(*) FROM h_{s.feed}) + (SELECT count(*) FROM {s.silver} s
+     LEFT JOIN (SELECT {s.key} AS k_, max(valid_from) AS newest FROM h_{s.feed} GROUP BY 1) ON k_ = s.{s.key}
+     WHERE s.created_at IS NOT NULL AND (newest IS NULL OR s.created_at > newest))""")
+    histories = ", ".join(f"h_{s.feed} AS (SELECT * FROM ({history_sql(s.feed)}))" for s in SUBJECTS.values())
+    return f"""{gold.WAREHOUSE_CTES}, {histories},
+before_ AS (SELECT table_name, row_count FROM ({WAREHOUSE_SCHEDULED_RUNS_SQL}) WHERE run_number = 42),
+after_ AS (SELECT table_name, row_count FROM ({WAREHOUSE_FULL_BUILD_SQL}))
+SELECT table_name, b.row_count AS rows_before, a.row_count AS rows_after
+FROM before_ b JOIN after_ a USING (table_name) WHERE table_name NOT LIKE '%snapshot'
+UNION ALL {" UNION ALL ".join(steps)}"""
+
+
+# Reference SQL for the row counts around a full refresh after the default schedule.
+WAREHOUSE_FULL_REFRESH_SQL = _full_refresh_sql()
+
+
+def _mixed_runs_sql() -> str:
+    """The wide table when every other run of the default schedule is a stream."""
+    feeds = ", ".join(
+        f"""{feed} AS (SELECT * EXCLUDE (run_, outcome_) FROM (
+{load_outcome_sql(f"main.{feed}", "s.run_ % 2 = 0")} SELECT * FROM outcome WHERE outcome_ = 'loaded'))"""
+        for feed in SUBJECTS)
+    return f"WITH {feeds}, {gold.OBT_BUILD_SQL.strip().removeprefix('WITH ')}"
+
+
+# Reference SQL for the wide table after alternating builds and streams.
+WAREHOUSE_MIXED_RUNS_SQL = _mixed_runs_sql()
+
+# Reference SQL for the fact table of the feed's bookings and those of landed files.
+PARTNER_BOOKINGS_TO_FACT_SQL = f"""{PARSED_LINES_SQL},
+feed_and_files AS (
+  SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee, service_fee,
+         booking_status, created_at, loaded_at FROM bookings
+  UNION ALL
+  SELECT CAST(v[1] AS BIGINT), CAST(v[2] AS BIGINT), CAST(strptime(v[3], '%Y-%m-%d') AS DATE), CAST(v[4] AS INTEGER),
+         CAST(v[5] AS DECIMAL(18,2)), CAST(v[6] AS DECIMAL(18,2)), CAST(v[7] AS DECIMAL(18,2)), v[8],
+         CAST(strptime(v[9], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP), landed_at FROM k WHERE kind = 'valid'),
+silver_booking AS ({silver.silver_booking_sql("feed_and_files")}),
+silver_listing AS ({silver.SILVER_LISTING_SQL}), {FACT_CTE}
+SELECT * FROM fact"""

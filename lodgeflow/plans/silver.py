@@ -108,14 +108,19 @@ def latest_sql(table: str, key: str, values: list[str]) -> str:
             f"AS rn_ FROM {table} WHERE {key} IS NOT NULL) WHERE rn_ = 1")
 
 
-# Reference SQL (DuckDB, over the staging feeds) for the three silver tables.
-SILVER_BOOKING_SQL = f"""
+def silver_booking_sql(table: str = "bookings") -> str:
+    """Reference SQL for silver bookings over the versions in ``table``."""
+    return f"""
 SELECT booking_id, listing_id, booking_date,
        CAST(round(nights_booked * booking_amount, 2) AS DECIMAL(38,2)) AS total_booking_amount,
        cleaning_fee, service_fee, booking_status, created_at
-FROM ({latest_sql("bookings", "booking_id", BOOKING_VALUES)})
+FROM ({latest_sql(table, "booking_id", BOOKING_VALUES)})
 """
 
+
+# Reference SQL (DuckDB, over the staging feeds) for the three silver tables.
+SILVER_BOOKING_SQL = silver_booking_sql()
+
 SILVER_LISTING_SQL = f"""
 SELECT listing_id, host_id, property_type, room_type, city, country, bedrooms, bathrooms,
        price_per_night,

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.sources.staging import SCHEMAS
+from lodgeflow.sources.tables import TableStore
+
 # Header line of a landed booking file, and its fields in order.
 BOOKING_FILE_HEADER = ("booking_id,listing_id,booking_date,nights_booked,booking_amount,"
                        "cleaning_fee,service_fee,booking_status,created_at")
@@ -134,6 +137,39 @@ def file_summary(parsed: DataFrame) -> DataFrame:
                             .alias("repeated_lines")))
 
 
+# What is known of each loaded file, and the lines of these files that were set aside.
+FILE_LEDGER, FILE_QUARANTINE = "bronze.booking_files", "bronze.booking_files_quarantine"
+
+
+def booking_versions(parsed: DataFrame) -> DataFrame:
+    """Valid lines as rows of the bookings feed, loaded when their file landed;
+    columns that the files lack are NULL."""
+    given = {*BOOKING_FILE_FIELDS, "loaded_at"}
+    rows = parsed.where(F.col("kind") == "valid").withColumn("loaded_at", F.col("landed_at"))
+    return rows.select(*[(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS["bookings"].fields])
+
+
+def load_new_files(store: TableStore, lines: DataFrame, table: str, run_id: str) -> None:
+    """Append the bookings of landed files to ``table``, each file once.
+
+    A ledger names the files loaded so far; their lines are skipped, so a file
+    that is delivered again changes nothing.  Invalid lines go to quarantine
+    with the rule they break.  The table's high-water mark stays as it is: it
+    belongs to the regular feed, whose next load must not skip rows because a
+    file held later ones.
+    """
+    ledger = store.read(FILE_LEDGER)
+    if ledger is not None:
+        lines = lines.join(ledger.select("file_name"), "file_name", "left_anti")
+    path = f"{store.root}/bronze/_parsed_lines/{run_id}"   # parsed once for three tables
+    parse_booking_lines(lines).write.mode("overwrite").parquet(path)
+    parsed = store.spark.read.parquet(path)
+    store.append(table, booking_versions(parsed), mark=store.mark(table), run_id=run_id)
+    store.append(FILE_QUARANTINE, quarantined_lines(parsed), mark=None, run_id=run_id)
+    store.append(FILE_LEDGER, file_summary(parsed), mark=None, run_id=run_id)
+
+
 def _sql_valid(i: int, pattern: str, cast: str) -> str:
     return (f"(v[{i}] IS NULL OR (regexp_full_match(v[{i}], '{pattern}') "
             f"AND TRY_CAST(v[{i}] AS {cast}) IS NOT NULL))")

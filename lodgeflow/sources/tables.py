@@ -16,12 +16,17 @@ therefore never overwritten in place.
 Commit records are a small Parquet table (one row per committed version); a
 step that writes several tables commits them together in one record file, so
 a scheduled run becomes visible all at once.
+
+A commit also records which versions of other tables its rows were made from.
+A table is out of date when these have moved on, no matter who wrote them: a
+scheduled run, a stream or a refresh.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -30,6 +35,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The mark of a table whose loads have brought no cursor value yet.
+EMPTY_MARK = dt.datetime(1900, 1, 1)
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("kind", T.StringType()),          # 'replace' or 'append'
@@ -41,6 +49,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("columns", T.StringType()),       # the stored rows' schema as JSON
+    T.StructField("made_from", T.StringType()),     # positions of the tables the rows come from
 ])
 
 
@@ -56,6 +65,7 @@ class Commit:
     run_id: str | None
     committed_at: dt.datetime
     columns: str | None = None
+    made_from: str | None = None
 
 
 class TableStore:
@@ -73,6 +83,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self._commits: list[Commit] = [] if new else self._load()
         self._pending: list[Commit] | None = None
+        # Streams into different tables may commit at the same time.
+        self._recording = threading.Lock()
 
     # -- commit records -------------------------------------------------------
 
@@ -94,10 +106,11 @@ class TableStore:
         if not commits:
             return
         rows = [tuple(getattr(c, f.name) for f in COMMIT_SCHEMA.fields) for c in commits]
-        # A handful of rows held by the Spark driver: one local relation, one file.
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self.commit_dir))
-        self._commits.extend(commits)
+        with self._recording:
+            # A handful of rows held by the Spark driver: one local relation, one file.
+            (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+                 .write.mode("append").parquet(self.commit_dir))
+            self._commits.extend(commits)
 
     def begin(self) -> None:
         """Collect the following commits and write them together at ``commit``."""
@@ -133,10 +146,19 @@ class TableStore:
         """Runs with at least one recorded commit."""
         return {c.run_id for c in self._commits if c.run_id}
 
+    def has_run(self, table: str, run_id: str) -> bool:
+        """Whether run ``run_id`` has already written ``table``."""
+        return any(c.run_id == run_id for c in self.commits(table))
+
+    def run_end(self, run_id: str) -> dt.datetime:
+        """When a recorded run wrote its last table."""
+        return max(c.committed_at for c in self._commits if c.run_id == run_id)
+
     # -- reading ----------------------------------------------------------------
 
-    def _current(self, table: str) -> list[Commit]:
-        cs = self.commits(table)
+    def _current(self, table: str, at: dt.datetime | None = None) -> list[Commit]:
+        """The commits that make up ``table``, now or as it was ``at`` some time."""
+        cs = [c for c in self.commits(table) if at is None or c.committed_at <= at]
         if not cs:
             return []
         gen = max(c.generation for c in cs)
@@ -147,8 +169,8 @@ class TableStore:
             return [last] + [c for c in cs if c.kind == "append" and c.version > last.version]
         return cs
 
-    def exists(self, table: str) -> bool:
-        return bool(self._current(table))
+    def exists(self, table: str, at: dt.datetime | None = None) -> bool:
+        return bool(self._current(table, at))
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The committed contents of ``table``, or None when it was never written."""
@@ -170,25 +192,35 @@ class TableStore:
                 fields.setdefault(field.name, field)
         return T.StructType(list(fields.values()))
 
-    def refreshed_after(self, table: str, other: str) -> bool:
-        """Whether ``table`` was refreshed after ``other`` was last written."""
-        starts = [c.committed_at for c in self._current_generation(table) if c.generation and c.version == 0]
-        return bool(starts) and starts[0] > max((c.committed_at for c in self.commits(other)), default=starts[0])
+    def position(self, table: str) -> str | None:
+        """Names the last commit that changed ``table``: its generation and version."""
+        current = self._current(table)
+        changes = [c for c in current if c.kind == "replace" or c.row_count] or current[:1]
+        return f"{changes[-1].generation}.{changes[-1].version}" if changes else None
 
-    def read_version(self, table: str, version: int) -> DataFrame | None:
-        """One committed version (or appended batch) of the current generation."""
-        for c in self._current_generation(table):
-            if c.version == version:
-                return self.spark.read.schema(self._schema([c])).parquet(c.path)
-        return None
+    def made_from(self, table: str) -> str | None:
+        """What the last commit of ``table`` says its rows were made from."""
+        current = self._current(table)
+        return current[-1].made_from if current else None
+
+    def read_since(self, table: str, position: str | None) -> DataFrame | None:
+        """The rows appended to ``table`` after ``position``; None if they can't be
+        told apart, because ``table`` has been replaced since or ``position`` is None."""
+        if position is None:
+            return None
+        generation, version = map(int, position.split("."))
+        new = [c for c in self._current_generation(table) if c.version > version]
+        if not new or any(c.kind == "replace" or c.generation != generation for c in new):
+            return None
+        return self.spark.read.schema(self._schema(new)).parquet(*[c.path for c in new])
 
     def mark(self, table: str) -> dt.datetime | None:
-        """High-water mark after the last commit of ``table`` (None if empty)."""
+        """High-water mark after the last commit of ``table`` (None before its first load)."""
         current = self._current(table)
         return max((c.mark for c in current if c.mark is not None), default=None)
 
-    def row_count(self, table: str) -> int:
-        return sum(c.row_count for c in self._current(table))
+    def row_count(self, table: str, at: dt.datetime | None = None) -> int:
+        return sum(c.row_count for c in self._current(table, at))
 
     # -- writing ----------------------------------------------------------------
 
@@ -207,7 +239,7 @@ class TableStore:
 
     def _write(self, table: str, df: DataFrame, kind: str, *, version: int | None,
                new_generation: bool, mark: dt.datetime | None, run_id: str | None,
-               mark_column: str | None = None) -> DataFrame:
+               mark_column: str | None = None, made_from: str | None = None) -> DataFrame:
         generation, next_version = self._next(table, new_generation)
         version = next_version if version is None else version
         path = self._path(table, generation, version)
@@ -220,13 +252,14 @@ class TableStore:
         df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
         stats = obs.get
         if mark_column is not None:
-            mark = max((m for m in (mark, stats.get("mark")) if m is not None), default=None)
-        return self.register(table, path, kind, generation=generation, version=version,
-                             mark=mark, run_id=run_id, rows=stats["rows"], schema=df.schema)
+            mark = max((m for m in (mark, stats.get("mark")) if m is not None), default=EMPTY_MARK)
+        return self.register(table, path, kind, generation=generation, version=version, mark=mark,
+                             run_id=run_id, rows=stats["rows"], schema=df.schema, made_from=made_from)
 
     def register(self, table: str, path: str, kind: str, *, generation: int, version: int,
                  mark: dt.datetime | None = None, run_id: str | None = None,
-                 rows: int | None = None, schema: T.StructType | None = None) -> DataFrame:
+                 rows: int | None = None, schema: T.StructType | None = None,
+                 made_from: str | None = None) -> DataFrame:
         """Commit an already written folder as a version of ``table``."""
         reader = self.spark.read
         if schema is not None:
@@ -235,14 +268,15 @@ class TableStore:
         if rows is None:
             rows = written.count()
         self._add(Commit(table, kind, generation, version, path, mark, rows, run_id,
-                         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), written.schema.json()))
+                         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), written.schema.json(), made_from))
         return written
 
     def replace(self, table: str, df: DataFrame, *, run_id: str | None = None,
-                mark: dt.datetime | None = None, version: int | None = None) -> DataFrame:
+                mark: dt.datetime | None = None, version: int | None = None,
+                made_from: str | None = None) -> DataFrame:
         """Store ``df`` as the new contents of ``table``; returns the stored rows."""
         return self._write(table, df, "replace", version=version, new_generation=False,
-                           mark=mark, run_id=run_id)
+                           mark=mark, run_id=run_id, made_from=made_from)
 
     def refresh(self, table: str, df: DataFrame, *, mark_column: str | None = None,
                 run_id: str | None = None) -> DataFrame:
@@ -262,10 +296,6 @@ class TableStore:
     def next_version(self, table: str) -> int:
         return self._next(table, False)[1]
 
-    def has_version(self, table: str, version: int) -> bool:
-        """Whether ``version`` of the current generation is committed."""
-        return any(c.version == version for c in self._current_generation(table))
-
     def _current_generation(self, table: str) -> list[Commit]:
         cs = self.commits(table)
         if not cs:

@@ -68,6 +68,7 @@ CASES = {
     "orphan_bookings_report": (quality.orphan_bookings_report, audits.ORPHAN_BOOKINGS_REPORT_SQL),
     "stage_booking_files": (files.stage_booking_files, landed.STAGE_BOOKING_FILES_SQL),
     "landed_file_summary": (files.landed_file_summary, landed.LANDED_FILE_SUMMARY_SQL),
+    "partner_bookings_to_fact": (files.partner_bookings_to_fact, build.PARTNER_BOOKINGS_TO_FACT_SQL),
     "listing_history_backfill": (history.listing_history_backfill,
                                  versions.LISTING_HISTORY_BACKFILL_SQL),
     "host_history_backfill": (history.host_history_backfill, versions.HOST_HISTORY_BACKFILL_SQL),
