@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeflow.plans import locations
 from lodgeflow.plans.analyses import amenities, bookings, estimates, hosts, listings, revenue, star
 from lodgeflow.plans.warehouse import WarehouseFrames
 
@@ -80,6 +81,12 @@ def revenue_trend(spark: SparkSession, staging_dir: str, as_of: dt.date = revenu
     return revenue.revenue_trend(_w(spark, staging_dir).booking_rows, as_of)
 
 
+def listing_price_benchmark(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Every listing's price and bookings beside those of comparable listings."""
+    w = _w(spark, staging_dir)
+    return locations.price_benchmark(w.silver_listing, w.silver_booking)
+
+
 def fee_revenue_breakdown(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Monthly fact revenue split into stay amount and fees."""
     return revenue.fee_revenue_breakdown(_w(spark, staging_dir).fact)

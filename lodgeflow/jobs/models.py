@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators.incremental import full_refresh, read_history
-from lodgeflow.plans import gold
+from lodgeflow.plans import gold, locations
 from lodgeflow.plans.build import SUBJECTS, WarehouseBuild, monthly_runs
 from lodgeflow.session import new_job_dir
 from lodgeflow.sources.staging import Staging
@@ -101,6 +101,14 @@ def obt_hosts_view(spark: SparkSession, staging_dir: str) -> DataFrame:
     return gold.obt_hosts(obt_build(spark, staging_dir))
 
 
+def dim_locations_build(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Write the location dimension and, beside it, the place of every stored
+    pair of country and city text."""
+    b = _full(spark, staging_dir, "locations", ("listings",), "silver")
+    spellings = b.store.replace("gold.location_spellings", locations.place_spellings(b.read("silver", "silver_listing")))
+    return b.store.replace("gold.dim_locations", locations.dim_locations(spellings))
+
+
 # -- whole builds -----------------------------------------------------------------
 
 def warehouse_full_build(spark: SparkSession, staging_dir: str) -> DataFrame:

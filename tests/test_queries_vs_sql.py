@@ -4,7 +4,7 @@ folder and on the folder of odd rows (NULLs, repeats, repeated keys)."""
 import pytest
 
 from lodgeflow.jobs import analyses, files, history, models, pipeline, quality
-from lodgeflow.plans import audits, build, gold, reconciliation
+from lodgeflow.plans import audits, build, gold, locations, reconciliation
 from lodgeflow.plans import history as versions
 from lodgeflow.plans import quality as checks
 from lodgeflow.plans.analyses import amenities, bookings, hosts, listings, revenue, star
@@ -69,6 +69,9 @@ CASES = {
     "stage_booking_files": (files.stage_booking_files, landed.STAGE_BOOKING_FILES_SQL),
     "landed_file_summary": (files.landed_file_summary, landed.LANDED_FILE_SUMMARY_SQL),
     "partner_bookings_to_fact": (files.partner_bookings_to_fact, build.PARTNER_BOOKINGS_TO_FACT_SQL),
+    "obt_as_booked": (history.obt_as_booked, versions.OBT_AS_BOOKED_SQL),
+    "dim_locations_build": (models.dim_locations_build, locations.DIM_LOCATIONS_SQL),
+    "listing_price_benchmark": (analyses.listing_price_benchmark, locations.LISTING_PRICE_BENCHMARK_SQL),
     "listing_history_backfill": (history.listing_history_backfill,
                                  versions.LISTING_HISTORY_BACKFILL_SQL),
     "host_history_backfill": (history.host_history_backfill, versions.HOST_HISTORY_BACKFILL_SQL),
