@@ -4,9 +4,11 @@ layers, check them, and write every analysis from the stored wide table."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeflow.jobs.files import read_landed_lines
 from lodgeflow.operators.quality import enforce
 from lodgeflow.plans import quality as checks
 from lodgeflow.plans.analyses import bookings, estimates, hosts, listings, revenue, star
@@ -63,35 +65,37 @@ REPORT = [
 ]
 
 
-def build_warehouse(spark: SparkSession, staging_dir: str, root: str,
+def build_warehouse(spark: SparkSession, staging_dir: str, root: str, kind: str = "build",
                     runs: list[dt.datetime] | None = None, as_of: dt.date | None = None,
-                    scheduled: bool = False, quality_gate: bool = False) -> WarehouseBuild:
-    """Build the stored warehouse under ``root``: one run over all staging
-    rows not loaded yet, or the monthly schedule up to the present (resuming
-    after the last committed run).  With ``quality_gate``
+                    quality_gate: bool = False) -> WarehouseBuild:
+    """Advance the stored warehouse under ``root`` by a run of some kind:
+    'build' loads all staging rows above the marks, 'schedule' follows the
+    monthly schedule up to the present (resuming after the last committed
+    run), 'refresh' rebuilds from every staged row and 'files' loads new
+    landed partner files.  With ``quality_gate``
     a run whose tables fail a data-quality check is not committed."""
     build = WarehouseBuild(spark, staging_dir, root, as_of=as_of, quality_gate=quality_gate)
-    if scheduled:
+    if kind == "schedule":
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         build.run_schedule(runs or monthly_runs(last=now))
+    elif kind == "refresh":
+        build.refresh()
+    elif kind == "files":
+        build.load_files(read_landed_lines(spark, staging_dir))
     else:
         build.load_new()
     return build
 
 
-def check_warehouse(build: WarehouseBuild, fail: bool = True) -> DataFrame:
-    """All data-quality checks over the stored layers; with ``fail`` a failed
-    check raises (warnings never do)."""
-    frames = StoredFrames(build)
-    tables = {
-        "bookings": build.staging.bookings,
-        "bronze_bookings": frames.bronze("bookings"), "bronze_listings": frames.bronze("listings"),
-        "bronze_hosts": frames.bronze("hosts"),
-        **{n: getattr(frames, n) for n in ("silver_booking", "silver_listing", "silver_hosts",
-                                           "dim_bookings", "dim_listings", "dim_hosts", "fact",
-                                           "obt")},
-    }
-    report = checks.quality_report(tables)
+def check_warehouse(build: WarehouseBuild, fail: bool = True, layers: Sequence[str] = (), tables: Sequence[str] = (),
+                    kinds: Sequence[str] = ()) -> DataFrame:
+    """The data-quality checks over the stored layers: all, or those of some
+    layers, tables or kinds; with ``fail`` a failed check raises (warnings
+    never do)."""
+    chosen = checks.select_checks(layers, tables, kinds)
+    if not chosen:
+        raise ValueError("no check has this layer, table and kind")
+    report = checks.quality_report(checks.stored_tables(build, chosen), chosen)
     return enforce(report) if fail else report
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow.operators import quality as q
 from lodgeflow.plans import audits
 from lodgeflow.plans import quality as checks
-from lodgeflow.plans.build import monthly_runs
+from lodgeflow.plans.build import WarehouseBuild, monthly_runs
+from lodgeflow.plans.trusted import build_trusted
 from lodgeflow.plans.warehouse import WarehouseFrames
+from lodgeflow.session import new_job_dir
 from lodgeflow.sources.staging import Staging
 
 
@@ -41,28 +43,40 @@ def source_amount_warning(spark: SparkSession, staging_dir: str) -> DataFrame:
     return checks.source_amount_warning(Staging(spark, staging_dir).bookings)
 
 
-def _tables(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
-    return checks.warehouse_tables(WarehouseFrames(spark, staging_dir))
+def _checked_build(spark: SparkSession, staging_dir: str, through: str, *layers: str) -> DataFrame:
+    """Build up to a layer once and run the checks of ``layers`` on what is stored."""
+    build = WarehouseBuild(spark, staging_dir, new_job_dir(spark, "checked"), through=through, new=True)
+    build.load_new()
+    chosen = checks.select_checks(layers)
+    return checks.quality_report(checks.stored_tables(build, chosen), chosen)
 
 
 def bronze_quality_checks(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The bronze layer's checks after a full build."""
-    return checks.layer_report(_tables(spark, staging_dir), "bronze")
+    return _checked_build(spark, staging_dir, "bronze", "bronze").drop("layer")
 
 
 def silver_quality_checks(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The silver layer's checks after a full build."""
-    return checks.layer_report(_tables(spark, staging_dir), "silver")
+    return _checked_build(spark, staging_dir, "silver", "silver").drop("layer")
 
 
 def gold_quality_checks(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The gold layer's checks after a full build."""
-    return checks.layer_report(_tables(spark, staging_dir), "gold")
+    return _checked_build(spark, staging_dir, "gold", "gold").drop("layer")
 
 
 def quality_report(spark: SparkSession, staging_dir: str) -> DataFrame:
     """All 63 checks over every layer, one row each with its status."""
-    return checks.quality_report(_tables(spark, staging_dir))
+    return _checked_build(spark, staging_dir, "gold")
+
+
+def quality_gated_build(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Build the star schema from the records that pass the silver checks, and
+    list the others with every reason."""
+    build = WarehouseBuild(spark, staging_dir, new_job_dir(spark, "gated"), through="silver", new=True)
+    build.load_new()
+    return build_trusted(build)
 
 
 def staging_duplicate_report(spark: SparkSession, staging_dir: str) -> DataFrame:

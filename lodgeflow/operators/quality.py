@@ -1,10 +1,10 @@
 """Data-quality checks: each check returns its violations as a DataFrame, and
 ``run_checks`` turns a list of checks into one summary report.
 
-The report is built lazily as a union of small aggregates: all NULL counts
-of one table come from a single pass, and each uniqueness, accepted-values
-or relationship check is one aggregate, so only the report's rows (one per
-check) ever reach the Spark driver.
+The report reads every table once, whatever the number of its checks.  A row
+names the checks that it breaks or whose values must be compared with other
+rows; one aggregate over all tables counts these, and only the report's rows
+(one per check) ever reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -74,68 +74,52 @@ class Check:
     severity: str = "error"
 
 
-def _failures(tables: dict[str, DataFrame], check: Check) -> DataFrame:
-    """One row (table, column, kind, failures) for a non-NULL check."""
-    df = tables[check.table]
-    if check.kind == "unique":
-        agg = check_unique(df.select(check.column), check.column).agg(
-            F.count(F.lit(1)).alias("failures"))
-    elif check.kind == "accepted_values":
-        agg = check_accepted_values(df.select(check.column), check.column, check.values).agg(
-            F.count(F.lit(1)).alias("failures"))
-    elif check.kind == "relationships":
-        agg = check_relationships(df.select(check.column), check.column,
-                                  tables[check.parent], check.parent_field).agg(
-            F.count(F.lit(1)).alias("failures"))
-    elif check.kind == "predicate":
-        agg = check_predicate(df, F.expr(check.predicate)).agg(
-            F.count(F.lit(1)).alias("failures"))
-    else:
-        raise ValueError(f"unknown check kind {check.kind}")
-    return agg.select(F.lit(check.table).alias("table_name"),
-                      F.lit(check.column).alias("column_name"),
-                      F.lit(check.kind).alias("check_kind"),
-                      F.col("failures").cast("bigint").alias("failures"))
-
-
-def _not_null_failures(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """NULL counts of several columns of one table in a single pass."""
-    counts = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(f"c{i}")
-                      for i, c in enumerate(columns)])
-    stacked = ", ".join(f"'{c}', c{i}" for i, c in enumerate(columns))
-    return counts.selectExpr(f"stack({len(columns)}, {stacked}) AS (column_name, failures)") \
-                 .select(F.lit(table).alias("table_name"), "column_name",
-                         F.lit("not_null").alias("check_kind"),
-                         F.col("failures").cast("bigint").alias("failures"))
+def _entries(df: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame | None:
+    """What one pass over ``df`` says on each check: its number, the value in
+    question and whether the row is a parent that makes this value valid."""
+    found = []
+    for i, c in enumerate(checks):
+        def entry(of: str | None, when, parent: bool = False, i=i):
+            value = F.lit(None).cast("string") if of is None else F.col(of).cast("string")
+            return F.when(when, F.struct(F.lit(i).alias("check"), value.alias("value"), F.lit(parent).alias("parent")))
+
+        if c.kind == "relationships" and c.parent == table:
+            found.append(entry(c.parent_field, F.col(c.parent_field).isNotNull(), parent=True))
+        if c.table == table:
+            held = F.col(c.column)
+            found.append({
+                "not_null": lambda: entry(None, held.isNull()),
+                "unique": lambda: entry(c.column, held.isNotNull()),
+                "accepted_values": lambda: entry(c.column, held.isNotNull() & ~held.isin(list(c.values))),
+                "relationships": lambda: entry(c.column, held.isNotNull()),
+                "predicate": lambda: entry(None, F.expr(c.predicate)),
+            }[c.kind]())
+    return df.select(F.explode(F.array_compact(F.array(*found))).alias("e")).select("e.*") if found else None
 
 
 def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Summary report: one row per check, in the order given, with
     ``failures`` and ``status`` ('pass'; 'fail' for errors, 'warn' for
-    warnings)."""
-    parts = []
-    order = {(c.table, c.column, c.kind): i for i, c in enumerate(checks)}
-    not_null: dict[str, list[str]] = {}
-    for c in checks:
-        if c.kind == "not_null":
-            not_null.setdefault(c.table, []).append(c.column)
-        else:
-            parts.append(_failures(tables, c))
-    for table, cols in not_null.items():
-        parts.append(_not_null_failures(tables[table], table, cols))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    severity = F.create_map(*[x for c in checks for x in (
-        F.lit(f"{c.table}|{c.column}|{c.kind}"), F.lit(c.severity))])
-    position = F.create_map(*[x for (k, i) in order.items() for x in (
-        F.lit("|".join(k)), F.lit(i))])
-    key = F.concat_ws("|", "table_name", "column_name", "check_kind")
-    status = (F.when(F.col("failures") == 0, "pass")
-               .when(severity[key] == "warn", "warn").otherwise("fail"))
-    return (report.withColumn("status", status)
-                  .orderBy(position[key])
-                  .select("table_name", "column_name", "check_kind", "failures", "status"))
+    warnings).  Failures are rows, but for unique and accepted_values values."""
+    parts = [part for name, df in tables.items() if (part := _entries(df, name, checks)) is not None]
+    entries = parts[0]
+    for part in parts[1:]:
+        entries = entries.unionByName(part)
+    # Counting by value combines map-side, so a value held by many rows costs one row per task.
+    by_value = entries.groupBy("check", "value").agg(F.count_if(~F.col("parent")).alias("n"), F.max("parent").alias("known"))
+    counts = by_value.groupBy("check").agg(
+        F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("repeated"), F.count_if(F.col("n") > 0).alias("values"),
+        F.sum(F.when(~F.col("known"), F.col("n"))).alias("orphans"))
+    declared = entries.sparkSession.createDataFrame(
+        [(i, c.table, c.column, c.kind, c.severity) for i, c in enumerate(checks)],
+        "check int, table_name string, column_name string, check_kind string, severity string")
+    kind = F.col("check_kind")
+    failures = F.coalesce(F.when(kind == "unique", F.col("repeated")).when(kind == "accepted_values", F.col("values"))
+                          .when(kind == "relationships", F.col("orphans")).otherwise(F.col("rows")), F.lit(0))
+    status = (F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail"))
+    return (declared.join(counts, "check", "left").withColumn("failures", failures.cast("bigint"))
+            .withColumn("status", status).orderBy("check")
+            .select("table_name", "column_name", "check_kind", "failures", "status"))
 
 
 def enforce(report: DataFrame) -> DataFrame:

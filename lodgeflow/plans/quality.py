@@ -7,13 +7,19 @@ bookings with a nightly amount under 200.  63 checks in all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.quality import Check, run_checks
 from lodgeflow.plans import gold
 from lodgeflow.plans.analyses.revenue import FACT_CTE
-from lodgeflow.plans.warehouse import WarehouseFrames
+from lodgeflow.plans.warehouse import StoredFrames
+
+if TYPE_CHECKING:
+    from lodgeflow.plans.build import WarehouseBuild
 
 # Accepted booking statuses.
 BOOKING_STATUSES = ("confirmed", "cancelled", "pending", "completed")
@@ -70,31 +76,27 @@ LAYER_CHECKS = {"source": SOURCE_CHECKS, "bronze": BRONZE_CHECKS, "silver": SILV
                 "gold": GOLD_CHECKS}
 
 
-def warehouse_tables(w: WarehouseFrames) -> dict[str, DataFrame]:
-    """Every checked table of a full build, by name (lazy)."""
-    return {
-        "bookings": w.bronze("bookings"),
-        "bronze_bookings": w.bronze("bookings"), "bronze_listings": w.bronze("listings"),
-        "bronze_hosts": w.bronze("hosts"),
-        "silver_booking": w.silver_booking, "silver_listing": w.silver_listing,
-        "silver_hosts": w.silver_hosts,
-        "dim_bookings": w.dim_bookings, "dim_listings": w.dim_listings,
-        "dim_hosts": w.dim_hosts, "fact": w.fact, "obt": w.obt,
-    }
+def select_checks(layers: Sequence[str] = (), tables: Sequence[str] = (), kinds: Sequence[str] = ()) -> list[Check]:
+    """The declared checks of the given layers, tables and kinds; an empty choice takes all."""
+    return [c for layer, checks in LAYER_CHECKS.items() if not layers or layer in layers for c in checks
+            if (not tables or c.table in tables) and (not kinds or c.kind in kinds)]
 
 
-def layer_report(tables: dict[str, DataFrame], layer: str) -> DataFrame:
-    """Report of one layer's checks ('source', 'bronze', 'silver' or 'gold')."""
-    return run_checks(tables, LAYER_CHECKS[layer])
+def stored_tables(build: WarehouseBuild, checks: Sequence[Check]) -> dict[str, DataFrame]:
+    """The tables that ``checks`` read, as ``build`` has stored them."""
+    from lodgeflow.plans.build import SUBJECTS
+    frames = StoredFrames(build)
+    bronze = {s.bronze: s.feed for s in SUBJECTS.values()}
+    names = {c.table for c in checks} | {c.parent for c in checks if c.parent}
+    return {name: build.staging.bookings if name == "bookings" else
+            frames.bronze(bronze[name]) if name in bronze else getattr(frames, name) for name in sorted(names)}
 
 
-def quality_report(tables: dict[str, DataFrame], layers=("source", "bronze", "silver", "gold")
-                   ) -> DataFrame:
-    """All checks of the chosen layers, with the layer named on each row."""
-    checks = [c for layer in layers for c in LAYER_CHECKS[layer]]
-    tables_layer = {c.table: layer for layer in layers for c in LAYER_CHECKS[layer]}
-    layer_of = F.create_map(*[x for t, layer in tables_layer.items() for x in (
-        F.lit(t), F.lit(layer))])
+def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] | None = None) -> DataFrame:
+    """The chosen checks (by default all), with the layer named on each row."""
+    checks = select_checks() if checks is None else checks
+    layer_of = F.create_map(*[x for layer, declared in LAYER_CHECKS.items() for t in sorted({c.table for c in declared})
+                              for x in (F.lit(t), F.lit(layer))])
     report = run_checks(tables, checks)
     return report.select(layer_of[F.col("table_name")].alias("layer"), *report.columns)
 

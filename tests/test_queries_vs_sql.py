@@ -4,7 +4,7 @@ folder and on the folder of odd rows (NULLs, repeats, repeated keys)."""
 import pytest
 
 from lodgeflow.jobs import analyses, files, history, models, pipeline, quality
-from lodgeflow.plans import audits, build, gold, locations, reconciliation
+from lodgeflow.plans import audits, build, gold, locations, reconciliation, trusted
 from lodgeflow.plans import history as versions
 from lodgeflow.plans import quality as checks
 from lodgeflow.plans.analyses import amenities, bookings, hosts, listings, revenue, star
@@ -63,6 +63,7 @@ CASES = {
     "bronze_quality_checks": (quality.bronze_quality_checks, checks.BRONZE_QUALITY_CHECKS_SQL),
     "silver_quality_checks": (quality.silver_quality_checks, checks.SILVER_QUALITY_CHECKS_SQL),
     "gold_quality_checks": (quality.gold_quality_checks, checks.GOLD_QUALITY_CHECKS_SQL),
+    "quality_gated_build": (quality.quality_gated_build, trusted.QUALITY_GATED_BUILD_SQL),
     "staging_duplicate_report": (quality.staging_duplicate_report,
                                  audits.STAGING_DUPLICATE_REPORT_SQL),
     "orphan_bookings_report": (quality.orphan_bookings_report, audits.ORPHAN_BOOKINGS_REPORT_SQL),
