@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.plans import locations
-from lodgeflow.plans.analyses import amenities, bookings, estimates, hosts, listings, revenue, star
+from lodgeflow.plans.analyses import (amenities, bookings, cancellations, estimates, hosts, listings, restatements,
+                                      revenue, star)
+from lodgeflow.plans.build import monthly_runs
 from lodgeflow.plans.warehouse import WarehouseFrames
 
 
@@ -87,6 +89,22 @@ def listing_price_benchmark(spark: SparkSession, staging_dir: str) -> DataFrame:
     return locations.price_benchmark(w.silver_listing, w.silver_booking)
 
 
+def revenue_restatements(spark: SparkSession, staging_dir: str, report_times: list[dt.datetime] | None = None
+                         ) -> DataFrame:
+    """Monthly figures as each monthly report gave them, and how they changed."""
+    return restatements.revenue_restatements(_w(spark, staging_dir).bronze("bookings"), report_times or monthly_runs())
+
+
+def host_cohort_retention(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Hosts by the month of their first booking, followed through later months."""
+    return hosts.host_cohort_retention(_w(spark, staging_dir).listing_months)
+
+
+def cancellation_risk(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """How likely each open booking is to be cancelled."""
+    return cancellations.cancellation_risk(_w(spark, staging_dir).obt)
+
+
 def fee_revenue_breakdown(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Monthly fact revenue split into stay amount and fees."""
     return revenue.fee_revenue_breakdown(_w(spark, staging_dir).fact)

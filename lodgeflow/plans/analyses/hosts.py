@@ -9,7 +9,7 @@ holding a large share of all bookings never lands in one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import band, exact_ratio, mean
@@ -215,3 +215,31 @@ LEFT JOIN (SELECT host_id, count(*) AS bookings,
                   sum(total_booking_amount) AS rev, min(booking_date) AS first_booking,
                   max(booking_date) AS last_booking
            FROM obt GROUP BY 1) bs ON h.host_id = bs.host_id"""
+
+
+def host_cohort_retention(listing_months: DataFrame) -> DataFrame:
+    """How many hosts of each cohort, by the month of their first booking, are
+    booked in later months, and for how much."""
+    months = (listing_months.where("host_id IS NOT NULL AND booking_month IS NOT NULL").groupBy("host_id", "booking_month")
+              .agg(F.sum("bookings").alias("bookings"), F.sum("amount").alias("amount")))
+    cohort = F.min("booking_month").over(Window.partitionBy("host_id"))
+    per = (months.withColumn("cohort_month", cohort)
+           .groupBy("cohort_month", F.months_between("booking_month", "cohort_month").cast("int").alias("months_since"))
+           .agg(F.count("*").alias("active_hosts"), F.sum("bookings").alias("bookings"),
+                F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+    # In its first month every host of a cohort is active.
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("active_hosts"))).over(Window.partitionBy("cohort_month"))
+    return per.withColumn("cohort_hosts", everyone).select(
+        "cohort_month", "months_since", "cohort_hosts", "active_hosts",
+        exact_ratio(F.col("active_hosts") * 100, "cohort_hosts").alias("retention_percent"), "bookings", "revenue")
+
+
+HOST_COHORT_RETENTION_SQL = f"""{WAREHOUSE_CTES},
+b AS (SELECT *, date_trunc('month', booking_date) AS m FROM obt WHERE host_id IS NOT NULL AND booking_date IS NOT NULL),
+c AS (SELECT host_id, min(m) AS cohort FROM b GROUP BY 1),
+n AS (SELECT cohort, count(*) AS hosts FROM c GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, m) AS INT) AS months_since,
+       any_value(hosts) AS cohort_hosts, count(DISTINCT host_id) AS active_hosts,
+       {r2_sql("100 * count(DISTINCT host_id)", "any_value(hosts)")} AS retention_percent, count(*) AS bookings,
+       coalesce(sum(total_booking_amount), 0) AS revenue
+FROM b JOIN c USING (host_id) JOIN n USING (cohort) GROUP BY 1, 2"""

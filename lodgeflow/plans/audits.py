@@ -75,9 +75,10 @@ STAGING_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
 
 def run_number(loaded_at: Column, runs: list[dt.datetime]) -> Column:
     """Number of the first run at or after ``loaded_at`` (NULL if there is none)."""
-    times = F.array(*[F.lit(t.isoformat(" ")).cast("timestamp_ntz") for t in runs])
-    earlier = F.size(F.filter(times, lambda t: t < loaded_at))
-    return F.when(loaded_at.isNotNull() & (earlier < len(runs)), earlier + 1)
+    number = F.lit(None).cast("int")
+    for i in range(len(runs), 0, -1):
+        number = F.when(loaded_at <= F.lit(runs[i - 1].isoformat(" ")).cast("timestamp_ntz"), i).otherwise(number)
+    return number
 
 
 def load_outcomes(df: DataFrame, runs: list[dt.datetime], cursor: str = "created_at") -> DataFrame:

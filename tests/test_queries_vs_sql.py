@@ -7,7 +7,7 @@ from lodgeflow.jobs import analyses, files, history, models, pipeline, quality
 from lodgeflow.plans import audits, build, gold, locations, reconciliation, trusted
 from lodgeflow.plans import history as versions
 from lodgeflow.plans import quality as checks
-from lodgeflow.plans.analyses import amenities, bookings, hosts, listings, revenue, star
+from lodgeflow.plans.analyses import amenities, bookings, hosts, listings, restatements, revenue, star
 from lodgeflow.sources import landed
 
 from tests.helpers import assert_matches_sql
@@ -73,6 +73,8 @@ CASES = {
     "obt_as_booked": (history.obt_as_booked, versions.OBT_AS_BOOKED_SQL),
     "dim_locations_build": (models.dim_locations_build, locations.DIM_LOCATIONS_SQL),
     "listing_price_benchmark": (analyses.listing_price_benchmark, locations.LISTING_PRICE_BENCHMARK_SQL),
+    "revenue_restatements": (analyses.revenue_restatements, restatements.REVENUE_RESTATEMENTS_SQL),
+    "host_cohort_retention": (analyses.host_cohort_retention, hosts.HOST_COHORT_RETENTION_SQL),
     "listing_history_backfill": (history.listing_history_backfill,
                                  versions.LISTING_HISTORY_BACKFILL_SQL),
     "host_history_backfill": (history.host_history_backfill, versions.HOST_HISTORY_BACKFILL_SQL),
