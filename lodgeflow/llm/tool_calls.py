@@ -8,6 +8,9 @@ canonical JSON: keys in order, no spaces.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,31 +23,68 @@ _TYPES = {"string": "STRING", "integer": "BIGINT", "number": r"BIGINT|DOUBLE|FLO
 REFERENCE = r'"\$result:([^"]+)"'
 
 
+def _value_errors(value: Column, schema: dict | bool, path: Column) -> Column:
+    """What is wrong with a parsed value, as an array of messages that begin with ``path``.
+
+    The expression follows the schema: type (one or several), enum,
+    properties, required, additionalProperties and items, at any depth.
+    """
+    none = F.array().cast("array<string>")
+    if isinstance(schema, bool):
+        return none if schema else F.array(F.concat(F.lit("unexpected "), path))
+    message = lambda text: F.array(F.concat(path, F.lit(text)))
+    errors = none
+    types = schema.get("type", [])
+    types = [types] if isinstance(types, str) else types
+    if types:
+        fits = F.schema_of_variant(value).rlike("^(" + "|".join(_TYPES[t] for t in types) + ")$")
+        errors = F.when(~fits, message(f" is not of type {' or '.join(types)}")).otherwise(errors)
+    if "enum" in schema:
+        allowed = [json.dumps(v, ensure_ascii=False, separators=(",", ":")) for v in schema["enum"]]
+        errors = F.concat(errors, F.when(~F.to_json(value).isin(allowed), message(" is not one of the allowed values")).otherwise(none))
+    if {"properties", "required", "additionalProperties"} & schema.keys():
+        inner = F.try_variant_get(value, "$", "map<string,variant>")
+        found = _object_errors(inner, schema, lambda key: F.concat(path, F.lit("."), key))
+        errors = F.concat(errors, F.when(F.schema_of_variant(value).startswith("OBJECT"), found).otherwise(none))
+    if "items" in schema:
+        each = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda item, i: _value_errors(
+            item, schema["items"], F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))))
+        errors = F.concat(errors, F.coalesce(F.flatten(each), none))
+    is_reference = F.coalesce(F.to_json(value).rlike(f"^{REFERENCE}$"), F.lit(False))
+    return F.when(is_reference, none).otherwise(errors)
+
+
+def _object_errors(given: Column, schema: dict, place: Callable[[Column], Column]) -> Column:
+    """What is wrong with the keys and values of an object, given as a map."""
+    none = F.array().cast("array<string>")
+    kinds = schema.get("properties", {})
+    missing = [F.when(~F.map_contains_key(given, key), F.concat(F.lit("missing "), place(F.lit(key))))
+               for key in schema.get("required", [])]
+    errors = [F.array_compact(F.array(*missing)) if missing else none]
+    for key, rule in kinds.items():
+        errors.append(F.when(F.map_contains_key(given, key), _value_errors(F.element_at(given, key), rule, place(F.lit(key))))
+                      .otherwise(none))
+    others = schema.get("additionalProperties", True)
+    if others is not True:
+        known = F.array(*map(F.lit, kinds)) if kinds else none
+        extra = F.array_sort(F.array_except(F.map_keys(given), known))
+        errors.append(F.flatten(F.transform(extra, lambda key: _value_errors(F.element_at(given, key), others, place(key)))))
+    return F.concat(*errors)
+
+
 def argument_errors(name: Column, arguments: Column, schemas: dict[str, dict]) -> Column:
     """What is wrong with a call's arguments (JSON text), as an array of messages.
 
-    ``schemas`` maps a tool's name to a JSON Schema object with ``properties``
-    (each with a ``type``) and ``required``.  A reference to another call's
-    result may stand for a value of any type.
+    ``schemas`` maps a tool's name to the JSON Schema of its arguments.  As
+    there, keys that a schema doesn't name are allowed unless its
+    additionalProperties says otherwise.  A reference to another call's result
+    may stand for any value.
     """
     given = F.from_json(arguments, "map<string,variant>")
     errors = F.when(name.isNull(), F.array(F.lit("no tool named"))).otherwise(F.array(F.concat(F.lit("unknown tool "), name)))
     for tool, schema in schemas.items():
-        kinds = schema.get("properties", {})
-        missing = [F.when(~F.coalesce(F.map_contains_key(given, key), F.lit(False)), F.lit(f"missing {key}"))
-                   for key in schema.get("required", [])]
-        wrong = []
-        for key, rule in kinds.items():
-            value = F.element_at(given, key)
-            fits = (F.schema_of_variant(value).rlike(f"^({_TYPES[rule['type']]})$")
-                    | F.coalesce(F.to_json(value).rlike(f"^{REFERENCE}$".replace("$result", r"$result")), F.lit(False)))
-            wrong.append(F.when(value.isNotNull() & ~fits, F.lit(f"{key} is not of type {rule['type']}")))
-        known = F.array(*map(F.lit, kinds)) if kinds else F.array().cast("array<string>")
-        extra = F.transform(F.array_sort(F.array_except(F.map_keys(given), known)),
-                            lambda key: F.concat(F.lit("unexpected "), key))
-        found = F.concat(F.array_compact(F.array(*missing, *wrong, F.lit(None).cast("string"))), extra)
         errors = F.when(name == tool, F.when(given.isNull(), F.array(F.lit("arguments are not an object")))
-                        .otherwise(found)).otherwise(errors)
+                        .otherwise(_object_errors(given, schema, lambda key: key))).otherwise(errors)
     return errors
 
 
@@ -97,7 +137,8 @@ def _rounds(calls: DataFrame) -> DataFrame:
     """(number, late, round) for conversations in which a call uses the result of a later one.
 
     In all others the order of turns is right as it is.  A round holds the
-    calls that need only results of the rounds before.
+    calls that need only results of the rounds before.  Ways along the calls
+    double in length with every step, so a chain of a thousand takes ten.
     """
     uses = (calls.where("conv_id is not null").select("conv_id", "turn", "place", "number", F.explode(F.array_distinct(
         F.regexp_extract_all("arguments", F.lit(REFERENCE), 1))).alias("call_id")))
@@ -113,15 +154,19 @@ def _rounds(calls: DataFrame) -> DataFrame:
                           F.col("before").isNull().alias("late")), "uses")
     late = uses.where("late").select("conv_id").distinct()
     waiting = stored(uses.join(late, "conv_id", "left_semi").select("number", "needs"), "waiting")
-    open_calls = stored(calls.join(late, "conv_id", "left_semi").select("number"), "open-calls")
-    done, number = open_calls.limit(0).select("*", F.lit(0).alias("round")), 0
-    while True:
-        ready = stored(open_calls.join(waiting, "number", "left_anti"), "ready")
-        if ready.isEmpty():
-            break
-        done = done.unionByName(ready.select("*", F.lit(number).alias("round")))
-        open_calls = stored(open_calls.join(ready, "number", "left_anti"), "open-calls")
-        waiting = stored(waiting.join(ready.withColumnRenamed("number", "needs"), "needs", "left_anti"), "waiting")
-        number += 1
-    circular = open_calls.select("*", F.lit(None).cast("int").alias("round"))
-    return done.unionByName(circular).select("number", F.lit(True).alias("late"), "round")
+    open_calls = calls.join(late, "conv_id", "left_semi")
+    most = open_calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    # steps is the length of the longest way to a call that needs nothing, as far as
+    # ways shorter than ``reach`` tell; ahead holds what is exactly ``reach`` steps away.
+    steps = stored(open_calls.select("number").join(waiting, "number", "left_anti").select("number", F.lit(0).alias("steps")), "steps")
+    ahead, reach = waiting.distinct(), 1
+    while reach <= most and not ahead.isEmpty():
+        further = ahead.join(steps.withColumnRenamed("number", "needs"), "needs").select("number", (F.col("steps") + reach).alias("steps"))
+        steps = stored(steps.unionByName(further).groupBy("number").agg(F.max("steps").alias("steps")), "steps")
+        onward = ahead.select(F.col("number").alias("needs"), F.col("needs").alias("beyond"))
+        ahead = stored(ahead.join(onward, "needs").select("number", F.col("beyond").alias("needs")).distinct(), "ahead")
+        reach *= 2
+    # A way with more steps than its conversation has calls leads around in a circle.
+    ordered = steps.join(ahead, "number", "left_anti")
+    return (open_calls.select("number").join(ordered, "number", "left")
+            .select("number", F.lit(True).alias("late"), F.col("steps").alias("round")))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lodgeflow.llm.tables import read_table, stored
 from lodgeflow.session import new_job_dir
 
-MAGIC = "WARC/1.1\r\n"
+#: What records begin with, whatever their minor version, and the version that is written.
+MAGIC, VERSION = "WARC/1.", "1\r\n"
 GAP = "\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -47,7 +48,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
                       F.octet_length("html"), F.lit(GAP), F.when(again, "").otherwise(F.col("html")))
     urn = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     record = F.concat(
-        F.lit(MAGIC + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
+        F.lit(MAGIC + VERSION + "WARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), urn(F.col("page_id")), F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
         F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]+", ""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
@@ -68,8 +69,12 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Returns file, offset, type, record_id, uri, digest, refers_to, http_length
     (of the payload, as the HTTP header states it), payload (binary, unless
-    ``payloads`` is false) and payload_digest (of the payload read).  What follows a damaged record in
-    its file is not returned, as nothing proves where the next one starts.
+    ``payloads`` is false) and payload_digest (of the payload read).  Versions 1.0 and 1.1 are read.
+
+    A record is whole if its file holds as many bytes as it states, even if
+    stray bytes follow.  Nothing after these is returned, as nothing proves
+    where the next record starts; neither is anything from a file that doesn't
+    begin with a record.  Every file is judged by itself.
     """
     candidates = stored(_candidates(spark, path, payloads), "candidates")
     rows = candidates.join(_reached(candidates), ["file", "offset"], "left")
@@ -96,10 +101,10 @@ def _parsed(pieces: DataFrame) -> DataFrame:
     http = F.octet_length(F.substring_index("value", GAP, 2)) + 4
     body = F.col("value").cast("binary")
     pieces = pieces.select(
-        "*", (start + length + 4).alias("size"), http.alias("http"))
+        "*", F.when(F.col("value").rlike("^[01]\r\n"), start + length + 4).alias("size"), http.alias("http"))
     payload = F.substring(body, F.col("http") + 1, F.greatest(F.col("size") - 4 - F.col("http"), F.lit(0)).cast("int"))
     return pieces.select(
-        "*", F.coalesce(F.col("size") == F.octet_length("value"), F.lit(False)).alias("whole"),
+        "*", F.coalesce(F.col("size") - 4 <= F.octet_length("value"), F.lit(False)).alias("whole"),
         _field("WARC-Type").alias("type"), _field("WARC-Record-ID").alias("record_id"),
         _field("WARC-Target-URI").alias("uri"), _field("WARC-Payload-Digest").alias("digest"),
         _field("WARC-Refers-To").alias("refers_to"),
@@ -137,8 +142,8 @@ def _reached(candidates: DataFrame) -> DataFrame:
     """
     slim = candidates.select("file", "offset", "next", "end")
     jumps = slim.where("next is null or next <> end")
-    if jumps.isEmpty():
-        return slim.select("file", "offset", F.lit(True).alias("reached"))
+    if jumps.isEmpty():   # each file is a single run
+        return slim.join(slim.where("offset = 0").select("file"), "file").select("file", "offset", F.lit(True).alias("reached"))
     order = Window.partitionBy("file").orderBy("offset")
     aims = jumps.select("file", F.col("next").alias("offset"), F.lit(True).alias("aim")).distinct()
     after_jump = F.lag(F.coalesce(F.col("next") != F.col("end"), F.lit(True)), 1, True).over(order)

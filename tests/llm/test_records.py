@@ -33,10 +33,19 @@ def test_archives_survive_records_inside_payloads(spark, tmp_path):
 
 def test_archives_end_where_the_chain_breaks(spark, tmp_path):
     record = lambda i: f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress((record(1) + "damage" + record(2)).encode()))
-    (tmp_path / "b.warc").write_bytes((record(3) + record(4)).encode())
-    found = warc.read_archives(spark, str(tmp_path)).select("record_id").collect()
-    assert sorted(r.record_id for r in found) == ["<urn:page:3>", "<urn:page:4>"]
+    inner = record(5).replace("ok", record(6)).replace("Length: 2", f"Length: {len(record(6))}", 1)
+    files = {   # deliberately damaged archives, and the records that are still proven
+        "a.warc.gz": (record(1) + "damage" + record(2), [1]), "b.warc": (record(3) + record(4), [3, 4]),
+        "c.warc": ("stray" + record(7) + record(8), []), "d.warc": (inner + "damage" + record(9), [5]),
+        "e.warc": ((record(10) + record(11)).replace("WARC/1.1", "WARC/1.0"), [10, 11]),
+        "f.warc": (record(12) + record(13)[:-3], [12, 13]), "g.warc": (record(14) + record(15)[:-5], [14]), "h.warc": ("", [])}
+    for name, (text, _) in files.items():
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()) if name.endswith("gz") else text.encode())
+    read = lambda path: sorted(int(r.record_id[10:-1]) for r in warc.read_archives(spark, path).collect())
+    assert read(str(tmp_path)) == sorted(i for _, proven in files.values() for i in proven)
+    for name in "acde":   # a file's records don't depend on the files beside it
+        path = next(p for p in files if p.startswith(name))
+        assert read(str(tmp_path / path)) == files[path][1]
 
 
 def test_vector_search_equals_brute_force(spark, monkeypatch):
@@ -69,7 +78,8 @@ def test_licences_are_found_and_inherited(spark):
 
 
 def test_tool_calls_are_linked_checked_and_ordered(spark):
-    schemas = {"find": {"properties": {"q": {"type": "string"}, "n": {"type": "integer"}}, "required": ["q"]}}
+    schemas = {"find": {"properties": {"q": {"type": "string"}, "n": {"type": "integer"}}, "required": ["q"],
+                        "additionalProperties": False}}
     call = lambda i, arguments, name="find": (i, name, arguments)
     rows = [   # made-up calls
         (1, 0, "assistant", None, [call("b", '{"q": "$result:a"}'), call("a", '{"q":"x", "n": 2}')], None),
@@ -89,6 +99,70 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert found[2, "c"].errors == ["arguments are not an object"] and found[2, "d"].errors == ["unknown tool other"]
 
 
+CALLS = ("conv_id long, turn long, role string, text string, "
+         "calls array<struct<id: string, name: string, arguments: string>>, call_id string")
+
+
+def _valid(value, schema) -> bool:
+    """A plain reading of JSON Schema for the words that are supported."""
+    if isinstance(schema, bool):
+        return schema
+    kinds = {"string": str, "boolean": bool, "array": list, "object": dict, "null": type(None)}
+    is_a = lambda kind: (isinstance(value, kinds[kind]) if kind in kinds else not isinstance(value, bool) and isinstance(
+        value, int if kind == "integer" else (int, float)))
+    types = schema.get("type")
+    if types and not any(map(is_a, [types] if isinstance(types, str) else types)):
+        return False
+    if "enum" in schema and not any(value == v and type(value) is type(v) for v in schema["enum"]):
+        return False
+    if isinstance(value, dict):
+        named, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+        return all(key in value for key in schema.get("required", [])) and all(
+            _valid(v, named.get(key, others)) for key, v in value.items())
+    return not isinstance(value, list) or all(_valid(v, schema.get("items", True)) for v in value)
+
+
+def test_arguments_are_judged_as_by_json_schema(spark):
+    schemas = {
+        "kinds": {"properties": {"a": {"type": ["integer", "null"]}, "b": {"enum": ["x", 1, None]}, "c": {}}, "required": ["a"]},
+        "nested": {"properties": {"a": {"type": "object", "properties": {"b": {"type": "array", "items": {
+            "type": "object", "properties": {"c": {"type": "number"}}, "required": ["c"]}}}, "additionalProperties": False}}},
+        "others": {"properties": {"a": {"type": "string", "enum": ["x", "y"]}}, "additionalProperties": {"type": "boolean"}},
+        "closed": {"additionalProperties": False}, "open": {}}
+    rng = random.Random(4)
+
+    def value(depth):
+        plain = [None, 1, 1.5, True, "x", "y", ""]
+        if depth == 0 or rng.random() < 0.4:
+            return rng.choice(plain)
+        return ([value(depth - 1) for _ in range(rng.randint(0, 2))] if rng.random() < 0.3 else
+                {key: value(depth - 1) for key in rng.sample("abc", rng.randint(0, 3))})
+
+    given = [(rng.choice([*schemas]), {key: value(3) for key in rng.sample("abcd", rng.randint(0, 3))}) for _ in range(600)]
+    given += [("nested", {"a": {"b": [{"c": 1}, {"c": 2.5}]}}), ("nested", {"a": {"b": [{"c": 1}, {}]}})]
+    frame = spark.createDataFrame([(i, name, json.dumps(v)) for i, (name, v) in enumerate(given)], "i int, name string, arguments string")
+    found = frame.select("i", tool_calls.argument_errors(F.col("name"), F.col("arguments"), schemas).alias("errors"))
+    errors = {r.i: r.errors for r in found.collect()}
+    wrong = [(given[i], errors[i]) for i, (name, v) in enumerate(given) if _valid(v, schemas[name]) != (errors[i] == [])]
+    assert not wrong
+    assert errors[len(given) - 1] == ["missing a.b[1].c"]
+
+
+def test_long_chains_in_reverse_take_few_rounds(spark, monkeypatch):
+    n, written = 300, []
+    chain = [(f"c{i}", "f", json.dumps({"x": f"$result:c{i + 1}", "y": f"$result:c{min(i + 2, n)}"})) for i in range(n)]   # made up
+    store = tool_calls.stored
+    monkeypatch.setattr(tool_calls, "stored", lambda df, name, *rest: written.append(name) or store(df, name, *rest))
+    rows = [(1, 0, "assistant", None, [*chain, (f"c{n}", "f", "{}")], None)]
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, CALLS), {"f": {}}).collect()
+    assert {r.call_id: r.round for r in found} == {f"c{i}": n - i for i in range(n + 1)}
+    assert written.count("ahead") <= 10
+
+
+def test_no_messages_at_all(spark):
+    assert tool_calls.link_tool_calls(spark.createDataFrame([], CALLS), {"f": {}}).count() == 0
+
+
 def test_calls_that_share_an_id_keep_their_own_results(spark):
     rows = [   # made-up calls
         (1, 0, "assistant", None, [("a", "f", '{"x":1}')], None), (1, 1, "tool", "one", None, "a"),
