@@ -42,6 +42,8 @@ _LATER_SPACE = re.compile(r"\s ")
 _WORD_BORDER = re.compile(r"(?<=\S)(?= )")
 #: Characters after which a block ends.
 BLOCK_CHARS = 16_000_000
+#: Distinct words whose ids a task remembers.
+KNOWN_WORDS = 2_000_000
 _PART = "block long, bucket int, words binary, places binary, doc_ids array<long>, texts binary"
 
 
@@ -167,14 +169,18 @@ def _blocks(special: re.Pattern | None, buckets: int):
 
 
 def _encoded_words(table: list[bytes], special: dict[str, int]):
-    """For rows sorted by bucket: encode each distinct word of a bucket once."""
+    """For rows sorted by bucket: encode each distinct word of a bucket once.
+
+    A bucket with more than ``KNOWN_WORDS`` of them is forgotten on the way,
+    so that its size doesn't bound the memory; later words are encoded anew.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(table, special)
         current, known = None, {}
         for batch in batches:
             rows = []
             for block, bucket, packed, places in zip(batch["block"], batch["bucket"], batch["words"], batch["places"]):
-                if bucket != current:
+                if bucket != current or len(known) > KNOWN_WORDS:
                     current, known = bucket, {}
                 words = _unpack_words(packed)
                 known.update(encoder.encode([word for word in words if word not in known]))

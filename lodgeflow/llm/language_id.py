@@ -17,13 +17,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.tables import bound_batches, read_table, row_key, stored
+from lodgeflow.llm.tables import bound_batches, read_table, stored
 
 FEATURES = 1 << 14
 #: Letter sequences depend on each other; more than this many count no further.
 INDEPENDENT = 60
 #: Documents that a host or domain must have to outweigh the level above it.
 STRENGTH = 10.0
+#: Labels that a model may tell apart; each takes a row of FEATURES numbers in every task.
+MOST_LANGUAGES = 1000
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,9 @@ def fit_text_model(labelled: DataFrame, language_column: str = "lang", text_colu
 
     Every language that any document with a text is labelled with takes part,
     with all its distinct texts or, if it has more, with about ``sample`` of
-    them, chosen by a hash of the text.
+    them, chosen by a hash of the text.  Labels are compared in lower case and
+    without outer blanks.  More than ``MOST_LANGUAGES`` of them stop the job:
+    such a column holds something else than languages.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
@@ -67,10 +71,14 @@ def fit_text_model(labelled: DataFrame, language_column: str = "lang", text_colu
             yield pd.DataFrame({"language": language, "feature": seen, "n": all_[seen]})
 
     bound_batches(labelled.sparkSession)
-    texts = (labelled.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-             .select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
+    label = F.nullif(F.lower(F.trim(language_column)), F.lit(""))
+    texts = (labelled.where(label.isNotNull() & F.col(text_column).isNotNull())
+             .select(label.alias("language"), F.col(text_column).alias("text"))
              .withColumn("hash", F.xxhash64("text", F.lit(3))))
-    sizes = {r.language: r.n for r in texts.groupBy("language").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    sizes = {r.language: r.n for r in texts.groupBy("language").agg(
+        F.approx_count_distinct("hash").alias("n")).limit(MOST_LANGUAGES + 1).collect()}
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"{language_column} has more than {MOST_LANGUAGES} different labels; clean it before learning from it")
     languages = sorted(sizes)
     # Hashes are spread evenly, so a limit on them takes the same share of a language's distinct texts.
     limits = {language: int(2**64 * sample / n) - 2**63 for language, n in sizes.items() if n > 1.1 * sample}
@@ -155,10 +163,10 @@ def identify(docs: DataFrame, model: TextModel, key: Column, text: Column, decla
 def identify_documents(docs: DataFrame, sample: int = 2000, key: Column | None = None) -> DataFrame:
     """Languages of documents (doc_id, text, lang, source): lang is what they declare, source their host.
 
-    ``key`` is by default the id, or a hash of the text where it is null.
+    ``key`` tells the result's rows apart and is by default the id.
     """
     model = fit_text_model(docs, sample=sample)
-    return identify(docs, model, row_key("doc_id", "text") if key is None else key, F.col("text"),
+    return identify(docs, model, F.col("doc_id") if key is None else key, F.col("text"),
                     declared=F.col("lang"), host=F.col("source"))
 
 

@@ -91,24 +91,26 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     nothing, and repeated rows get the same answer.  Ties go to the first
     licence by name.
     """
-    named = files.select("file_id", "path", F.regexp_extract("path", "^(.*)/", 1).alias("directory"),
+    # Ids may be missing or repeated, so a file is known by all that it holds.
+    files = files.select("file_id", "path", "text", F.xxhash64("file_id", "path", "text").alias("file"))
+    named = files.select("file", "file_id", "path", F.regexp_extract("path", "^(.*)/", 1).alias("directory"),
                          F.substring_index("path", "/", -1).alias("name"))
     templates = TEMPLATES if templates is None else templates
     speaking = files.where(F.col("text").rlike(CUES))
     names = "|".join(re.escape(name) for name in sorted(templates, key=len, reverse=True))
     stated = F.concat(F.regexp_extract_all("text", F.lit(IDENTIFIER), 1),
                       F.regexp_extract_all("text", F.lit(rf"(?m)^\W*[Ll]icen[cs]e:[ \t]*({names})\W*$"), 1))
-    named_outright = speaking.select("file_id", F.explode(stated).alias("license"), F.lit(0).alias("rank"), F.lit(-1.0).alias("far"))
+    named_outright = speaking.select("file", F.explode(stated).alias("license"), F.lit(0).alias("rank"), F.lit(-1.0).alias("far"))
     ranked = lambda rank, parts: F.transform(F.array_distinct(parts), lambda part: F.struct(F.lit(rank).alias("rank"), part.alias("statement")))
-    cited = stored(speaking.select("file_id", F.inline(F.concat(
+    cited = stored(speaking.select("file", F.inline(F.concat(
         ranked(1, _blocks(F.col("text"))), ranked(2, F.split("text", r"\n|(?<=[.;!?])\s+|(?<=:)(?<!(?i:licen[cs]e|identifier):)\s+")))))
         .where(F.col("statement").rlike(CUES)).withColumn("key", F.md5("statement")), "statements")
-    matches = stored(statement_licenses(cited.groupBy("key").agg(F.first("statement").alias("statement"), F.count_distinct("file_id").alias("n")),
+    matches = stored(statement_licenses(cited.groupBy("key").agg(F.first("statement").alias("statement"), F.count_distinct("file").alias("n")),
                                         templates, least), "licenses")
-    own = stored(cited.join(matches, "key").select("file_id", "license", "rank", (-F.col("similarity")).alias("far"))
-                 .unionByName(named_outright).groupBy("file_id").agg(F.min(F.struct("rank", "far", "license")).alias("best"))
-                 .select("file_id", "best.license", (-F.col("best.far")).alias("similarity")), "declared")
-    granted = (named.where(F.col("name").rlike(LICENSE_FILE)).join(own, "file_id").groupBy("directory")
+    own = stored(cited.join(matches, "key").select("file", "license", "rank", (-F.col("similarity")).alias("far"))
+                 .unionByName(named_outright).groupBy("file").agg(F.min(F.struct("rank", "far", "license")).alias("best"))
+                 .select("file", "best.license", (-F.col("best.far")).alias("similarity")), "declared")
+    granted = (named.where(F.col("name").rlike(LICENSE_FILE)).join(own, "file").groupBy("directory")
                .agg(F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best"))
                .select(F.col("directory").alias("above"), F.col("best.license").alias("granted")))
     parts = F.split("directory", "/")
@@ -117,6 +119,6 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
                .select("directory", F.posexplode(F.array_distinct(above)).alias("depth", "above"))
                .join(granted, "above").groupBy("directory")
                .agg(F.max(F.struct("depth", "above", "granted")).alias("found")))
-    found = named.join(own, "file_id", "left").join(nearest, "directory", "left")
+    found = named.join(own, "file", "left").join(nearest, "directory", "left")
     return found.select("file_id", "path", F.coalesce("license", "found.granted").alias("license"), "similarity",
                         F.when(F.col("license").isNull(), F.col("found.above")).alias("inherited_from"))

@@ -194,4 +194,4 @@ def _remaining_links(pairs: DataFrame, found: DataFrame, texts: DataFrame, words
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of ``documents`` that share 85 % of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=85).select(
-        "doc_id", "n_shingles", "component_id", "kept")
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
