@@ -73,7 +73,6 @@ def streaming_late_booking_windows(spark: SparkSession, staging_dir: str,
                                    feed_dir: str | None = None) -> DataFrame:
     """Hourly booking counts by record time, with a watermark dropping rows
     that arrive after their window closed."""
-    root = new_job_dir(spark, "stream-windows")
+    store, ckpt = _setup(spark, "stream-windows")
     stream = _stream(spark, staging_dir, feed_dir, "bookings", max_files_per_trigger=1)
-    pipelines.late_booking_windows(stream, f"{root}/windows", f"{root}/_checkpoints/windows")
-    return spark.read.parquet(f"{root}/windows")
+    return pipelines.late_booking_windows(stream, store, ckpt)

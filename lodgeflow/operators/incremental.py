@@ -144,6 +144,23 @@ def advance_history(store: TableStore, name: str, dim: DataFrame, key: str, vers
                        run_id=str(run_id), rows=counts["closed"], schema=schema)
 
 
+def merge_history(store: TableStore, name: str, dim: DataFrame, key: str, version_col: str, run_id: str) -> None:
+    """Advance history ``name`` for the keys in ``dim`` only.
+
+    As ``advance_history``, but of the open versions only the key buckets that
+    ``dim`` touches are read and written: the step for small micro-batches.
+    """
+    open_table, closed_table = f"{name}_open", f"{name}_closed"
+    version = store.next_version(open_table)
+
+    def step(open_rows: DataFrame | None, state: str) -> DataFrame:
+        return scd2_step(open_rows, dim, key, version_col).where(F.col("state") == state).drop("state")
+
+    before, _ = store.merge(open_table, dim, key, lambda open_rows, _: step(open_rows, "open"), run_id=run_id)
+    if before is not None:
+        store.append(closed_table, step(before, "closed"), version=version, mark=None, run_id=run_id)
+
+
 def read_history(store: TableStore, name: str) -> DataFrame | None:
     """All versions of history ``name``: closed ones and the open ones."""
     open_rows = store.read(f"{name}_open")

@@ -218,8 +218,12 @@ class WarehouseBuild:
         # After a refresh silver is built from the new bronze alone.  Silver that
         # only a stream has written so far names no bronze rows, and takes them all.
         stored = None if new is None and seen is not None else store.read(table)
-        merged = silver.merge_versions(stored, store.read(bronze) if new is None else new, s.feed)
-        store.replace(table, merged, run_id=run_id, made_from=now)
+        rows = store.read(bronze) if new is None else new
+        if stored is not None and store.bucket_count(table):   # a stream keeps this table
+            store.merge(table, rows.where(F.col(s.key).isNotNull()), s.key,
+                        lambda old, new: silver.merge_versions(old, new, s.feed), run_id=run_id, made_from=now)
+        else:
+            store.replace(table, silver.merge_versions(stored, rows, s.feed), run_id=run_id, made_from=now)
         return True
 
     def _write_gold(self, run_id: str) -> bool:

@@ -13,6 +13,10 @@ the same folder again (``mode("overwrite")``) before committing it.  Tables
 that are inputs of their own next version (silver upserts, history) are
 therefore never overwritten in place.
 
+A table can also be *merged* into by key: its rows are then kept in buckets by
+a hash of the key, and a merge writes only the buckets that the incoming keys
+fall into.  Readers take each bucket from the last commit that wrote it.
+
 Commit records are a small Parquet table (one row per committed version); a
 step that writes several tables commits them together in one record file, so
 a scheduled run becomes visible all at once.
@@ -28,6 +32,7 @@ import datetime as dt
 import json
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -40,7 +45,7 @@ EMPTY_MARK = dt.datetime(1900, 1, 1)
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
-    T.StructField("kind", T.StringType()),          # 'replace' or 'append'
+    T.StructField("kind", T.StringType()),          # 'replace', 'append' or 'merge'
     T.StructField("generation", T.IntegerType()),
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -50,6 +55,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("columns", T.StringType()),       # the stored rows' schema as JSON
     T.StructField("made_from", T.StringType()),     # positions of the tables the rows come from
+    T.StructField("buckets", T.StringType()),       # number of key buckets and rows of those written, as JSON
 ])
 
 
@@ -66,6 +72,7 @@ class Commit:
     committed_at: dt.datetime
     columns: str | None = None
     made_from: str | None = None
+    buckets: str | None = None
 
 
 class TableStore:
@@ -76,6 +83,10 @@ class TableStore:
     kept in memory afterwards.
     """
 
+    #: Rows per key bucket that a merged table aims at; buckets are split when they hold four times as many.
+    BUCKET_ROWS = 250_000
+    LEAST_BUCKETS = 16
+
     def __init__(self, spark: SparkSession, root: str, new: bool = False):
         """Open the store at ``root``; ``new`` says the folder was just created
         for this job, so there are no commit records to read."""
@@ -166,9 +177,26 @@ class TableStore:
         replaces = [c for c in cs if c.kind == "replace"]
         if replaces:
             last = max(replaces, key=lambda c: c.version)
-            return [last] + [c for c in cs if c.kind == "append" and c.version > last.version]
+            return [last] + [c for c in cs if c.kind != "replace" and c.version > last.version]
         return cs
 
+    def _parts(self, current: list[Commit]) -> dict[tuple[int, int | None], tuple[str, int]]:
+        """Folder and number of rows of each part of a table: whole commits,
+        and of every key bucket the version written last."""
+        parts = {}
+        for c in current:
+            if c.buckets is None:
+                parts |= {(c.version, None): (c.path, c.row_count)} if c.row_count else {}
+            else:
+                parts |= {(-1, int(b)): (f"{c.path}/_bucket={b}", n)
+                          for b, n in json.loads(c.buckets)["rows"].items()}
+        return parts
+
+    def bucket_count(self, table: str) -> int | None:
+        """Number of key buckets of ``table``; None if it isn't stored in buckets."""
+        counts = {c.buckets and json.loads(c.buckets)["of"] for c in self._current(table)}
+        return counts.pop() if len(counts) == 1 else None
+
     def exists(self, table: str, at: dt.datetime | None = None) -> bool:
         return bool(self._current(table, at))
 
@@ -177,10 +205,11 @@ class TableStore:
         current = self._current(table)
         if not current:
             return None
-        paths = [c.path for c in current]
-        reader = self.spark.read
         schema = schema or self._schema(current)
-        return reader.schema(schema).parquet(*paths)
+        return self._read_parts([path for path, _ in self._parts(current).values()], schema)
+
+    def _read_parts(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def _schema(self, commits: list[Commit]) -> T.StructType:
         """The columns of all ``commits``: those that came later follow, and are NULL in older rows."""
@@ -205,12 +234,12 @@ class TableStore:
 
     def read_since(self, table: str, position: str | None) -> DataFrame | None:
         """The rows appended to ``table`` after ``position``; None if they can't be
-        told apart, because ``table`` has been replaced since or ``position`` is None."""
+        told apart, because ``table`` has been replaced or merged into since or ``position`` is None."""
         if position is None:
             return None
         generation, version = map(int, position.split("."))
         new = [c for c in self._current_generation(table) if c.version > version]
-        if not new or any(c.kind == "replace" or c.generation != generation for c in new):
+        if not new or any(c.kind != "append" or c.generation != generation for c in new):
             return None
         return self.spark.read.schema(self._schema(new)).parquet(*[c.path for c in new])
 
@@ -220,7 +249,7 @@ class TableStore:
         return max((c.mark for c in current if c.mark is not None), default=None)
 
     def row_count(self, table: str, at: dt.datetime | None = None) -> int:
-        return sum(c.row_count for c in self._current(table, at))
+        return sum(rows for _, rows in self._parts(self._current(table, at)).values())
 
     # -- writing ----------------------------------------------------------------
 
@@ -293,6 +322,44 @@ class TableStore:
         return self._write(table, df, "append", version=version, new_generation=False,
                            mark=mark, run_id=run_id, mark_column=mark_column)
 
+    def merge(self, table: str, incoming: DataFrame, key: str,
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame], *, run_id: str | None = None,
+              made_from: str | None = None) -> tuple[DataFrame | None, DataFrame]:
+        """Merge ``incoming`` into ``table``, writing only the key buckets that it touches.
+
+        ``combine(stored, incoming)`` returns the new rows, given the stored
+        ones of the touched buckets (None before the first write); it may add
+        and change keys but not remove any.  Returns the rows of the touched
+        buckets before and after.  A table that isn't in buckets yet, or whose
+        buckets have grown too large, is written as a whole once.
+        """
+        current, rows = self._current(table), self.row_count(table)
+        of = self.bucket_count(table)
+        bucket = lambda of: F.pmod(F.xxhash64(key), F.lit(of)).cast("int")
+        if of is None or rows > 4 * of * self.BUCKET_ROWS:
+            kind, of = "replace", self.LEAST_BUCKETS
+            expected = rows + incoming.count()
+            while of * self.BUCKET_ROWS < expected:
+                of *= 2
+            before = self.read(table)
+        else:
+            kind = "merge"
+            touched = {r[0] for r in incoming.select(bucket(of)).distinct().collect()}
+            before = self._read_parts([path for (_, b), (path, _) in self._parts(current).items() if b in touched],
+                                      self._schema(current))
+        generation, version = self._next(table, False)
+        path = self._path(table, generation, version)
+        merged = combine(before, incoming)
+        (merged.withColumn("_bucket", bucket(of)).repartition("_bucket")
+               .write.mode("overwrite").partitionBy("_bucket").parquet(path))
+        # Counting by folder reads the files' footers only.
+        written = {r[0]: r[1] for r in self.spark.read.schema("_bucket int").parquet(path)
+                   .groupBy("_bucket").count().collect()}
+        self._add(Commit(table, kind, generation, version, path, None, sum(written.values()), run_id,
+                         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), merged.schema.json(), made_from,
+                         json.dumps({"of": of, "rows": written})))
+        return before, self._read_parts([f"{path}/_bucket={b}" for b in written], merged.schema)
+
     def next_version(self, table: str) -> int:
         return self._next(table, False)[1]
 
