@@ -7,8 +7,11 @@
 3. The most likely similarity, given both sketches and set sizes, drops pairs
    that are far below the threshold; the others are confirmed on full sets.
 4. Buckets that still hold several components may hide links between members
-   that both differ from the first class.  Their members outside the largest
-   component are compared with all others, exactly, in blocks of bounded size.
+   that both differ from the first class.  Two sets at the threshold always
+   share one of their rarest shingles, so members that share none of these
+   with another component are done: pages of one template, for instance, which
+   have only the template in common.  The rest outside the largest component
+   are compared with all others, exactly, in blocks of bounded size.
 
 The registers' bands miss a pair that is just at the threshold with a
 probability of less than one in a million.
@@ -34,6 +37,8 @@ REGISTERS = 120
 MARGIN = 5
 #: Members on either side of a block in the exact comparison.
 BLOCK = 1000
+#: Shingles are counted in 2**COUNTER_BITS counters, which tell common ones from rare ones.
+COUNTER_BITS = 20
 
 
 def band_width(percent: int) -> int:
@@ -87,6 +92,46 @@ def _confirmed(words: int, percent: int):
     return run
 
 
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _shingle_counts(words: int):
+    """How many texts of a task have a shingle in each counter."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, _counters(shingle_set(text, words)), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": used, "n": counts[used]})
+    return run
+
+
+def _rarest(words: int, percent: int, counts: np.ndarray):
+    """The rarest shingles of each text, as many as must hold a common one.
+
+    Of two sets at the threshold, the larger has a common shingle among its
+    first n - ceil(t * n) + 1, and the smaller the same one among its first
+    n - ceil(2 * t / (1 + t) * n) + 1 (``short``), in any order of all shingles.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, short = [np.empty(0, np.uint64)], [np.empty(0, bool)]
+            for text in batch["text"]:
+                shingles = shingle_set(text, words)
+                n = len(shingles)
+                first = np.lexsort((shingles, counts[_counters(shingles)]))[:n + (-percent * n) // 100 + 1]
+                found.append(shingles[first])
+                short.append(np.arange(len(first)) <= n + (-2 * percent * n) // (100 + percent))
+            sizes = [len(f) for f in found[1:]]
+            yield pd.DataFrame({"shingle": np.concatenate(found).view(np.int64),
+                                "node": np.repeat(batch["node"].to_numpy(np.int64), sizes),
+                                "component": np.repeat(batch["component"].to_numpy(np.int64), sizes),
+                                "short": np.concatenate(short)})
+    return run
+
+
 def _cross_links(words: int, percent: int):
     """Exact links from a block's probes to its other members, one per component."""
     def run(block: pd.DataFrame) -> pd.DataFrame:
@@ -175,12 +220,12 @@ def _remaining_links(pairs: DataFrame, found: DataFrame, texts: DataFrame, words
     members = (pairs.select(F.col("b").alias("leader"), F.col("a").alias("node"))
                .unionByName(pairs.select(F.col("b").alias("leader"), F.col("b").alias("node")).distinct())
                .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    split = (members.groupBy("leader", "component").agg(F.count("*").alias("n"))
-             .groupBy("leader").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.count("*").alias("parts"),
-                                    F.max_by("component", "n").alias("largest"))
-             .where("n > 2 and parts > 1")
-             .select("leader", "largest", F.ceil(F.col("n") / BLOCK).alias("rows"),
-                     F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("columns")))
+    # Of two members, one is the first, and these have been compared.
+    members = stored(members.join(_mixed(members).where("n > 2").select("leader"), "leader"), "mixed")
+    near = _sharing_rare_shingles(members.select("node", "component").distinct().join(texts, "node"), words, percent)
+    members = members.join(near, "node", "left_semi")
+    split = _mixed(members).select("leader", "largest", F.ceil(F.col("n") / BLOCK).alias("rows"),
+                                   F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("columns"))
     members = stored(members.join(split, "leader"), "split")
     cell = lambda count, seed: F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count))
     spread = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -191,6 +236,29 @@ def _remaining_links(pairs: DataFrame, found: DataFrame, texts: DataFrame, words
     return blocks.groupBy("leader", "i", "j").applyInPandas(_cross_links(words, percent), "a long, b long")
 
 
+def _mixed(members: DataFrame) -> DataFrame:
+    """Buckets with members of several components: their size, and their largest component with its own."""
+    return (members.groupBy("leader", "component").agg(F.count("*").alias("n"))
+            .groupBy("leader").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.count("*").alias("parts"),
+                                   F.max_by("component", "n").alias("largest"))
+            .where("parts > 1"))
+
+
+def _sharing_rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The nodes of ``texts`` (node, component, text) that may reach the threshold with one of another component."""
+    texts = stored(texts.select("node", "component", "text"), "mixed-texts")
+    counted = (texts.select("text").mapInPandas(_shingle_counts(words), "counter long, n long")
+               .groupBy("counter").agg(F.sum("n").alias("n")).toPandas())   # at most 2**COUNTER_BITS rows
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[counted["counter"].to_numpy(np.int64)] = counted["n"]
+    rare = stored(texts.mapInPandas(_rarest(words, percent, counts),
+                                    "shingle long, node long, component long, short boolean"), "rare-shingles")
+    shared = (rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.max("short").alias("short"))
+              .where("low <> high and short").select("shingle"))
+    return rare.join(shared, "shingle", "left_semi").select("node").distinct()
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of ``documents`` that share 85 % of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=85).select(
