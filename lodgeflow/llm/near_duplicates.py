@@ -38,7 +38,7 @@ MARGIN = 5
 #: Members on either side of a block in the exact comparison.
 BLOCK = 1000
 #: Shingles are counted in 2**COUNTER_BITS counters, which tell common ones from rare ones.
-COUNTER_BITS = 20
+COUNTER_BITS = 16
 
 
 def band_width(percent: int) -> int:
