@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.components import connected_components, joined_components
 from lodgeflow.llm.shingles import SetSketch, jaccard_counts, shingle_set
-from lodgeflow.llm.tables import bound_batches, numbered, read_table, stored
+from lodgeflow.llm.tables import bound_batches, join_large_keys, numbered, read_table, stored
 
 REGISTERS = 120
 #: Standard deviations of the estimate within which a pair is still confirmed on full sets.
@@ -177,8 +177,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sketched = stored(docs.mapInPandas(
         _sketches(words), "row long, id long, has_id boolean, n_shingles long, node long, registers binary"), "sketches")
     classes = stored(sketched.where("node is not null").groupBy("node").agg(
-        F.min("row").alias("row"), F.min_by("registers", "row").alias("registers"),
-        F.first("n_shingles").alias("n")), "classes")
+        F.min("row").alias("row"), F.min_by("registers", "row").alias("registers"), F.first("n_shingles").alias("n"),
+        F.min(F.struct((~F.col("has_id")).alias("anonymous"), "id", "row")).alias("first"),
+        F.count("*").alias("copies")), "classes")
 
     width = band_width(percent)
     bands = F.array(*[F.xxhash64(F.lit(b), F.expr(f"substring(registers, {2 * width * b + 1}, {2 * width})"))
@@ -204,12 +205,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     found = connected_components(links)
     found = joined_components(found, _remaining_links(pairs, found, texts, words, percent))
 
-    whole = sketched.join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    first = (whole.where("node is not null").groupBy("component")
-             .agg(F.min(F.struct((~F.col("has_id")).alias("anonymous"), "id", "row")).alias("first")))
+    # A component may hold many classes and a class many rows, so both joins spread large keys.
+    placed = stored(classes.select("node", "first", "copies").join(found, "node", "left").select(
+        "node", "copies", "first", F.coalesce("component", "node").alias("component")), "placed")
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("size"))
+    led = stored(join_large_keys(placed.drop("first"), firsts, "component", "size").select("node", "first", "copies"), "led")
+    whole = join_large_keys(sketched.drop("registers"), led, "node", "copies")
     doc_id = F.when(F.col("has_id"), F.col("id"))
-    return whole.join(first, "component", "left").select(
+    return whole.select(
         "row", doc_id.alias("doc_id"), "n_shingles",
         F.when(F.col("first").isNull(), doc_id).when(~F.col("first.anonymous"), F.col("first.id")).alias("component_id"),
         F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"))

@@ -33,6 +33,22 @@ def numbered(df: DataFrame, column: str) -> DataFrame:
     return stored(df.withColumn(column, F.monotonically_increasing_id()), "numbered")
 
 
+def join_large_keys(rows: DataFrame, lookup: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` left-joined to ``lookup``, whose column ``size`` says how many rows have each ``key``.
+
+    Keys with more than a thousandth of all rows are joined where the rows
+    are; there are fewer than a thousand of them.  Only the others are
+    shuffled, so no task gets a large key.  ``rows`` and ``lookup`` are read
+    repeatedly and should be stored or cheap.
+    """
+    most = rows.count() // 1000
+    large = F.broadcast(lookup.where(F.col(size) > most))
+    small = rows.where(F.col(key).isNotNull()).join(large.select(key), key, "left_anti")
+    return (rows.join(large, key)
+            .unionByName(small.join(lookup.where(F.col(size) <= most), key, "left"))
+            .unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True))
+
+
 def bound_batches(spark: SparkSession, megabytes: int = 4) -> None:
     """Limit the Arrow batches that Python functions get by their bytes.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lodgeflow.llm import bpe, language_id, license_scan, mixing, token_counts, vector_search, warc
+from lodgeflow.llm.tables import join_large_keys
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -30,6 +31,14 @@ def test_empty_tables_give_empty_results(spark, tmp_path, definition):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_large_small_and_missing_keys_are_joined_once(spark):
+    keys = [1] * 1500 + [2] * 3 + [3] * 900 + [4, 5] + [None] * 700
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i long, k long")
+    lookup = spark.createDataFrame([(k, keys.count(k), f"v{k}") for k in (1, 2, 3, 4)], "k long, size long, v string")
+    found = join_large_keys(rows, lookup, "k", "size").select("i", "v").collect()
+    assert sorted(map(tuple, found)) == [(i, f"v{k}" if k in (1, 2, 3, 4) else None) for i, k in enumerate(keys)]
+
+
 def test_licence_files_without_ids_count(spark):
     files = [(None, "p/LICENSE", "Released under the MIT License."), (None, "p/a.py", "x = 1"), (1, "p/b.py", "y = 2"),
              (1, "q/LICENSE", "Released under the MIT License."), (1, "r/c.py", None), (None, "p/a.py", "x = 1")]
