@@ -196,18 +196,18 @@ def listing_revenue_rank_in_city(spark: SparkSession, staging_dir: str) -> DataF
 def size_outcome_matrix(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Listing size category against booking outcome over the star schema."""
     w = _w(spark, staging_dir)
-    return star.size_outcome_matrix(w.fact, w.dim_bookings, w.dim_listings)
+    return star.size_outcome_matrix(w.fact_totals, w.dim_listings)
 
 
 def host_experience_revenue(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Revenue and bookings by host experience level over the star schema."""
     w = _w(spark, staging_dir)
-    return star.host_experience_revenue(w.fact, w.dim_hosts)
+    return star.host_experience_revenue(w.fact_totals, w.dim_hosts)
 
 
 def approx_monthly_distinct_counts(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Distinct listings and hosts booked per month, from HLL sketches."""
-    return estimates.approx_monthly_distinct_counts(_w(spark, staging_dir).obt)
+    return estimates.approx_monthly_distinct_counts(_w(spark, staging_dir).listing_months)
 
 
 def approx_booking_value_quantiles(spark: SparkSession, staging_dir: str) -> DataFrame:

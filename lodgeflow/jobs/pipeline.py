@@ -46,10 +46,9 @@ ANALYSES = {
     "cancellation_by_property": lambda w: listings.cancellation_by_property(w.silver_listing, w.obt),
     "bedroom_revenue": lambda w: listings.bedroom_revenue(w.silver_listing, w.obt),
     "listing_revenue_rank_in_city": lambda w: listings.listing_revenue_rank_in_city(w.listing_months),
-    "size_outcome_matrix": lambda w: star.size_outcome_matrix(w.fact, w.dim_bookings,
-                                                              w.dim_listings),
-    "host_experience_revenue": lambda w: star.host_experience_revenue(w.fact, w.dim_hosts),
-    "approx_monthly_distinct_counts": lambda w: estimates.approx_monthly_distinct_counts(w.obt),
+    "size_outcome_matrix": lambda w: star.size_outcome_matrix(w.fact_totals, w.dim_listings),
+    "host_experience_revenue": lambda w: star.host_experience_revenue(w.fact_totals, w.dim_hosts),
+    "approx_monthly_distinct_counts": lambda w: estimates.approx_monthly_distinct_counts(w.listing_months),
     "approx_booking_value_quantiles": lambda w: estimates.approx_booking_value_quantiles(w.obt),
     "price_elasticity_fit": lambda w: estimates.price_elasticity(w.silver_listing, w.obt),
     "monthly_revenue_forecast": lambda w: estimates.monthly_revenue_forecast(w.obt),

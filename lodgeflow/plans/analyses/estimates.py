@@ -20,11 +20,12 @@ HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10000
 
 
-def approx_monthly_distinct_counts(b: DataFrame) -> DataFrame:
+def approx_monthly_distinct_counts(m: DataFrame) -> DataFrame:
     """Distinct listings and hosts booked per month from HLL sketches (which
-    could be stored per month and unioned later), with the exact row count."""
-    return (b.groupBy(month_start("booking_date").alias("booking_month"))
-             .agg(F.count(F.lit(1)).alias("total_bookings"),
+    could be stored per month and unioned later), with the exact row count.
+    ``m`` holds booking totals per listing and month."""
+    return (m.groupBy("booking_month")
+             .agg(F.sum("bookings").alias("total_bookings"),
                   F.hll_sketch_estimate(F.hll_sketch_agg("listing_id", HLL_LG_K))
                   .cast("double").alias("approx_listings"),
                   F.hll_sketch_estimate(F.hll_sketch_agg("host_id", HLL_LG_K))

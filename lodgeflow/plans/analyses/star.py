@@ -9,20 +9,15 @@ from lodgeflow.plans.analyses.revenue import FACT_CTE
 from lodgeflow.plans.gold import WAREHOUSE_CTES, booking_outcome
 
 
-def size_outcome_matrix(fact: DataFrame, dim_bookings: DataFrame, dim_listings: DataFrame
-                        ) -> DataFrame:
+def size_outcome_matrix(totals: DataFrame, dim_listings: DataFrame) -> DataFrame:
     """Bookings and fact revenue per listing size category and booking outcome.
 
-    The outcome of ``dim_bookings`` is a function of the booking status the
-    fact row already carries, so it is computed in place instead of joining
-    two booking-grain tables.  Fact rows are aggregated per listing and
-    outcome first and only then joined to the listing dimension; a listing
-    missing from the fact side ('Unknown') keeps its own group.
-    ``dim_bookings`` is accepted to name the schema's source of the outcome.
+    ``totals`` are the fact's, per listing and status.  The outcome depends on
+    the status alone, so the booking dimension isn't joined.  Bookings of
+    listings that the fact doesn't know ('Unknown') keep their own group.
     """
-    per_listing = (fact.groupBy("listing_id", booking_outcome().alias("booking_outcome"))
-                       .agg(F.count(F.lit(1)).alias("n"),
-                            F.sum("total_revenue").cast("decimal(38,2)").alias("rev")))
+    per_listing = (totals.groupBy("listing_id", booking_outcome().alias("booking_outcome"))
+                         .agg(F.sum("bookings").alias("n"), F.sum("total_revenue").alias("rev")))
     sized = per_listing.join(dim_listings.select("listing_id", "size_category"),
                              "listing_id", "left")
     size = F.when(F.col("listing_id").isNull(), "Unknown").otherwise(F.col("size_category"))
@@ -49,14 +44,14 @@ LEFT JOIN dim_listings dl ON f.listing_id = dl.listing_id
 GROUP BY 1, 2"""
 
 
-def host_experience_revenue(fact: DataFrame, dim_hosts: DataFrame) -> DataFrame:
-    """Revenue and bookings by host experience level; fact rows whose host is
-    not in the dimension count as 'Unknown'.  Fact rows are aggregated per
-    host before meeting the host dimension."""
-    per_host = (fact.groupBy("host_id")
-                    .agg(F.count(F.lit(1)).alias("n"),
-                         F.sum("total_revenue").cast("decimal(38,2)").alias("rev"),
-                         F.count(F.when(F.col("booking_status") == "completed", 1)).alias("ok")))
+def host_experience_revenue(totals: DataFrame, dim_hosts: DataFrame) -> DataFrame:
+    """Revenue and bookings by host experience level; bookings whose host is
+    not in the dimension count as 'Unknown'.  ``totals`` are the fact's, per
+    listing, host and status, and are added up per host before the join."""
+    completed = F.when(F.col("booking_status") == "completed", F.col("bookings")).otherwise(0)
+    per_host = (totals.groupBy("host_id")
+                      .agg(F.sum("bookings").alias("n"), F.sum("total_revenue").alias("rev"),
+                           F.sum(completed).alias("ok")))
     leveled = per_host.join(dim_hosts.select("host_id", "host_experience_level"),
                             "host_id", "left")
     level = F.coalesce("host_experience_level", F.lit("Unknown"))

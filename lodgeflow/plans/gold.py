@@ -56,6 +56,12 @@ def dim_hosts(silver_hosts: DataFrame, as_of: dt.date | None = None) -> DataFram
                         band("years_as_host", EXPERIENCE_LEVELS, "New")))
 
 
+def booking_revenue():
+    """A booking's amount with its fees, unknown fees counting as none."""
+    return (F.col("total_booking_amount") + F.coalesce(F.col("cleaning_fee"), F.lit(0))
+            + F.coalesce(F.col("service_fee"), F.lit(0))).cast("decimal(38,2)")
+
+
 def fact(dim_bookings: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame | None = None
          ) -> DataFrame:
     """Booking-grain fact: ids from the matched listing, revenue with fees.
@@ -68,17 +74,14 @@ def fact(dim_bookings: DataFrame, dim_listings: DataFrame, dim_hosts: DataFrame
     b = dim_bookings.alias("b")
     l = dim_listings.select("listing_id", "host_id").alias("l")
     joined = b.join(l, F.col("b.listing_id") == F.col("l.listing_id"), "left")
-    amount = F.col("b.total_booking_amount")
-    revenue = (amount + F.coalesce(F.col("b.cleaning_fee"), F.lit(0))
-               + F.coalesce(F.col("b.service_fee"), F.lit(0))).cast("decimal(38,2)")
     return joined.select(
         F.col("b.booking_id").alias("booking_id"),
         F.col("l.listing_id").alias("listing_id"),
         F.col("l.host_id").alias("host_id"),
-        amount.alias("booking_amount"),
+        F.col("b.total_booking_amount").alias("booking_amount"),
         F.col("b.cleaning_fee").alias("cleaning_fee"),
         F.col("b.service_fee").alias("service_fee"),
-        revenue.alias("total_revenue"),
+        booking_revenue().alias("total_revenue"),
         F.col("b.booking_date").alias("booking_date"),
         F.col("b.booking_status").alias("booking_status"),
         F.col("b.booking_created_at").alias("booking_created_at"))
@@ -132,6 +135,24 @@ def located_months(silver_booking: DataFrame, silver_listing: DataFrame, silver_
     return joined.select("m.*", "h.host_id", "l.country", "l.city")
 
 
+def revenue_totals(rows: DataFrame, revenue, *keys: str) -> DataFrame:
+    """Bookings and revenue of ``rows`` per ``keys`` and booking status."""
+    return (rows.groupBy(*keys, "booking_status")
+                .agg(F.count(F.lit(1)).alias("bookings"),
+                     F.sum(revenue).cast("decimal(38,2)").alias("total_revenue")))
+
+
+def fact_totals(silver_booking: DataFrame, silver_listing: DataFrame) -> DataFrame:
+    """The fact table's bookings and revenue per listing, host and status.
+
+    As in ``located_months``, bookings are added up before the join, so the
+    most booked listing meets its record as one row per status.
+    """
+    joined = denormalize(revenue_totals(silver_booking, booking_revenue(), "listing_id").alias("t"),
+                         (silver_listing, "l", "t.listing_id", "listing_id"))
+    return joined.select("l.listing_id", "l.host_id", "t.booking_status", "t.bookings", "t.total_revenue")
+
+
 def obt(silver_booking: DataFrame, silver_listing: DataFrame, silver_hosts: DataFrame
         ) -> DataFrame:
     """The wide table: each silver booking with its listing and host.

@@ -71,6 +71,11 @@ class WarehouseFrames:
         """Booking totals per listing and month, with the listing's place and host."""
         return gold.located_months(self.silver_booking, self.silver_listing, self.silver_hosts)
 
+    @cached_property
+    def fact_totals(self) -> DataFrame:
+        """The fact table's bookings and revenue per listing, host and status."""
+        return gold.fact_totals(self.silver_booking, self.silver_listing)
+
     @property
     def booking_rows(self) -> DataFrame:
         """The wide table's booking columns, one row per booking.
@@ -97,6 +102,10 @@ class StoredFrames:
     def listing_months(self) -> DataFrame:
         return gold.listing_months(self.obt, "host_id", "country", "city")
 
+    @property
+    def fact_totals(self) -> DataFrame:
+        return gold.revenue_totals(self.fact, "total_revenue", "listing_id", "host_id")
+
     def __getattr__(self, name: str) -> DataFrame:
         layer = "silver" if name.startswith("silver_") else "gold"
         df = self._build.read(layer, name)

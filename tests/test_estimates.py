@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.expressions import month_start
+from lodgeflow.plans import gold
 from lodgeflow.plans.analyses import estimates
 from lodgeflow.plans.warehouse import WarehouseFrames
 
@@ -18,7 +19,7 @@ def frames(spark, data_root):
 
 def test_distinct_estimates_within_five_percent(frames):
     b = frames.obt
-    approx = {r.booking_month: r for r in estimates.approx_monthly_distinct_counts(b).collect()}
+    approx = {r.booking_month: r for r in estimates.approx_monthly_distinct_counts(frames.listing_months).collect()}
     exact = (b.groupBy(month_start("booking_date").alias("m"))
               .agg(F.countDistinct("listing_id").alias("l"), F.countDistinct("host_id").alias("h"))
               .collect())
@@ -28,6 +29,14 @@ def test_distinct_estimates_within_five_percent(frames):
         assert abs(a.approx_hosts - r.h) <= 0.05 * r.h
 
 
+def test_totals_before_the_join_equal_those_of_the_fact_table(frames):
+    of_fact = gold.revenue_totals(frames.fact, "total_revenue", "listing_id", "host_id")
+    again = (frames.fact_totals.groupBy("listing_id", "host_id", "booking_status")   # unknown listings share a group
+             .agg(F.sum("bookings"), F.sum("total_revenue")))
+    rows = lambda df: sorted(str(tuple(r)) for r in df.collect())
+    assert rows(again) == rows(of_fact)
+
+
 def test_quantiles_within_rank_error(frames):
     b = frames.obt.where(F.col("total_booking_amount").isNotNull())
     got = {r.booking_month: r for r in estimates.approx_booking_value_quantiles(frames.obt).collect()}
