@@ -72,7 +72,12 @@ def streaming_hosts_history(spark: SparkSession, staging_dir: str,
 def streaming_late_booking_windows(spark: SparkSession, staging_dir: str,
                                    feed_dir: str | None = None) -> DataFrame:
     """Hourly booking counts by record time, with a watermark dropping rows
-    that arrive after their window closed."""
+    that arrive after their window closed.
+
+    Files in ``feed_dir`` count as arriving one after the other.  Those of the
+    staging folder are parts of one table in no order of time, so they are
+    counted together and none makes the rows of another late.
+    """
     store, ckpt = _setup(spark, "stream-windows")
-    stream = _stream(spark, staging_dir, feed_dir, "bookings", max_files_per_trigger=1)
+    stream = _stream(spark, staging_dir, feed_dir, "bookings", max_files_per_trigger=1 if feed_dir else None)
     return pipelines.late_booking_windows(stream, store, ckpt)

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lodgeflow.jobs import streams
 from lodgeflow.operators.incremental import advance_history, merge_history, read_history
 from lodgeflow.operators.upsert import upsert_latest
 from lodgeflow.sources.staging import SCHEMAS
@@ -106,3 +107,11 @@ def test_windows_of_the_latest_hours_are_there_and_late_rows_are_not(spark, hour
     hourly(1, [15, 610, 620, 550])   # the first is hours too late
     assert run() == {0: 2, 1: 1, 9: 1, 10: 3}
     assert run() == {0: 2, 1: 1, 9: 1, 10: 3}
+
+
+def test_parts_of_one_staging_table_do_not_make_each_other_late(spark, tmp_path):
+    for hour in (20, 3, 11):   # one file each, the latest hour first
+        rows = spark.createDataFrame([(dt.datetime(2024, 1, 1, hour),)], "created_at timestamp_ntz").coalesce(1)
+        rows.write.mode("append").parquet(f"{tmp_path}/bookings.parquet")
+    windows = streams.streaming_late_booking_windows(spark, str(tmp_path))
+    assert {r.window_start.hour: r.bookings for r in windows.collect()} == {3: 1, 11: 1, 20: 1}
