@@ -16,6 +16,8 @@ from lodgeflow.plans.analyses import (amenities, bookings, cancellations, estima
                                       revenue, star)
 from lodgeflow.plans.build import monthly_runs
 from lodgeflow.plans.warehouse import WarehouseFrames
+from lodgeflow.session import new_job_dir
+from lodgeflow.sources.tables import TableStore
 
 
 def _w(spark: SparkSession, staging_dir: str, as_of: dt.date | None = None) -> WarehouseFrames:
@@ -101,8 +103,14 @@ def host_cohort_retention(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def cancellation_risk(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """How likely each open booking is to be cancelled."""
-    return cancellations.cancellation_risk(_w(spark, staging_dir).obt)
+    """How likely each open booking is to be cancelled.
+
+    What the model sees of each booking is stored first: learning and
+    predicting read it several times, and the wide table is built once.
+    """
+    store = TableStore(spark, new_job_dir(spark, "cancellation-risk"), new=True)
+    seen = store.replace("analysis.booking_attributes", cancellations.booking_attributes(_w(spark, staging_dir).obt))
+    return cancellations.likely_cancelled(seen)
 
 
 def fee_revenue_breakdown(spark: SparkSession, staging_dir: str) -> DataFrame:

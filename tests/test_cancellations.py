@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lodgeflow.jobs import analyses
 from lodgeflow.plans.analyses.cancellations import cancellation_risk
 from lodgeflow.plans.warehouse import WarehouseFrames
 
@@ -31,3 +32,11 @@ def test_nothing_to_learn_from(spark, data_root):
     assert {r.cancellation_probability for r in pending.collect()} == {0.5}
     one_kind = cancellation_risk(obt.where("booking_status IN ('pending', 'cancelled')"))
     assert all(0 < r.cancellation_probability < 1 for r in one_kind.collect())
+
+
+def test_the_wide_table_is_built_once_for_learning_and_predicting(spark, data_root):
+    found = analyses.cancellation_risk(spark, f"{data_root}/sf0.001")
+    assert found.inputFiles() and all("booking_attributes" in file for file in found.inputFiles())
+    want = cancellation_risk(WarehouseFrames(spark, f"{data_root}/sf0.001").obt)
+    rounded = lambda df: {r.booking_id: (r.held_back, round(r.cancellation_probability, 4)) for r in df.collect()}
+    assert rounded(found) == rounded(want)
