@@ -202,3 +202,22 @@ def test_silver_follows_bronze_after_growth_and_refresh(spark, small, tmp_path):
     want = silver.public_silver(silver.merge_versions(None, third.store.read("bronze.bronze_bookings"), "bookings"), "bookings")
     got = third.read("silver", "silver_booking")
     assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+
+
+def test_a_schedule_keeps_only_the_versions_in_use_and_reads_staging_once(spark, small, tmp_path, monkeypatch):
+    reads = []
+    monkeypatch.setattr(WarehouseBuild, "source", lambda *args: reads.append(args))
+    found = tmp_path / "wh" / "gold" / "dim_hosts" / "found"   # not written by this build
+    found.mkdir(parents=True)
+    build = WarehouseBuild(spark, small, str(tmp_path / "wh"), subjects=("hosts",), as_of=dt.date(2025, 1, 1))
+    build.run_schedule(RUNS)
+    folders = lambda table: [p.name for p in (tmp_path / "wh" / table).glob("g0000/v*")]
+    assert len(build.store.commits("gold.dim_hosts")) > 1
+    assert len(folders("silver/silver_hosts")) == len(folders("gold/dim_hosts")) == 1
+    assert len(folders("bronze/bronze_hosts")) == len(RUNS)
+    assert found.exists() and not reads
+    assert not list((tmp_path / "wh" / "_arrivals").glob("*/hosts/_run=*"))
+    reopened = WarehouseBuild(spark, small, str(tmp_path / "wh"))
+    assert reopened.read("gold", "dim_hosts_snapshot").count() == sum(n for _, t, n in build.row_counts() if t == "dim_hosts_snapshot")
+    reopened.store.drop_superseded()
+    assert reopened.read("gold", "dim_hosts").count() == reopened.store.row_count("gold.dim_hosts")
