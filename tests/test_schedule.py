@@ -221,3 +221,10 @@ def test_a_schedule_keeps_only_the_versions_in_use_and_reads_staging_once(spark,
     assert reopened.read("gold", "dim_hosts_snapshot").count() == sum(n for _, t, n in build.row_counts() if t == "dim_hosts_snapshot")
     reopened.store.drop_superseded()
     assert reopened.read("gold", "dim_hosts").count() == reopened.store.row_count("gold.dim_hosts")
+
+
+def test_a_full_refresh_leaves_no_replaced_versions(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "new_job_dir", lambda *_: str(tmp_path / "wh"))
+    assert models.warehouse_full_refresh(spark, small, RUNS[:2]).count() == 14
+    for table in ("bronze/bronze_bookings", "silver/silver_booking", "gold/fact", "gold/obt"):
+        assert len(list((tmp_path / "wh" / table).glob("g*/v*"))) == 1
