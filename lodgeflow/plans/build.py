@@ -21,7 +21,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.incremental import advance_history, full_refresh, load_above_mark, read_history
@@ -95,8 +95,8 @@ class WarehouseBuild:
         self.store = TableStore(spark, root, new=new)
         self.as_of = as_of
         self.subjects = [SUBJECTS[s] for s in subjects]
+        # Whether silver keeps the rows that each run merged, so that ``change_counts`` can compare them.
         self.track_changes = track_changes
-        self.change_counts: dict[int, dict[str, int]] = {}
         # Last layer a run builds: 'bronze', 'silver', 'gold' or 'history'.
         self.through = LAYERS.index(through)
         # Whether runs write the fact and wide tables (they need all three feeds).
@@ -115,6 +115,8 @@ class WarehouseBuild:
         df = self.store.read(self.table(layer, name))
         if layer == "silver" and df is not None:
             feed = next(s.feed for s in SUBJECTS.values() if s.silver == name)
+            if self.store.has_batches(self.table(layer, name)):
+                df = silver.merge_versions(None, df, feed)
             return silver.public_silver(df, feed)
         return df
 
@@ -143,17 +145,9 @@ class WarehouseBuild:
         ``arrivals`` has for it.  Returns False when the run had already been
         committed."""
         run_id = f"run-{run:06d}"
-        before = self.read("silver", "silver_booking") if self.track_changes else None
-        done = self._perform(run_id, lambda s: load_above_mark(
+        return self._perform(run_id, lambda s: load_above_mark(
             self.store, self.table("bronze", s.bronze),
             arrivals.rows(s.feed, run) if arrivals else self.source(s.feed, until), run_id))
-        if done and self.track_changes:
-            table = self.table("silver", "silver_booking")
-            if self.store.has_run(table, run_id):
-                self.change_counts[run] = change_counts(before, self.read("silver", "silver_booking"), "booking_id")
-            else:
-                self.change_counts[run] = {"inserted": 0, "updated": 0, "unchanged": self.store.row_count(table)}
-        return done
 
     def load_new(self, lines: DataFrame | None = None) -> None:
         """Load all staging rows above the high-water marks, outside the schedule,
@@ -230,7 +224,11 @@ class WarehouseBuild:
         # only a stream has written so far names no bronze rows, and takes them all.
         stored = None if new is None and seen is not None else store.read(table)
         rows = store.read(bronze) if new is None else new
-        if stored is not None and store.bucket_count(table):   # a stream keeps this table
+        if self.track_changes and not store.bucket_count(table):
+            merged = silver.merge_versions(None, rows, s.feed).withColumn("merge_number", F.lit(store.next_version(table)))
+            write = store.replace if stored is None else store.append
+            write(table, merged, mark=None, run_id=run_id, made_from=now)
+        elif stored is not None and store.bucket_count(table):   # a stream keeps this table
             store.merge(table, rows.where(F.col(s.key).isNotNull()), s.key,
                         lambda old, new: silver.merge_versions(old, new, s.feed), run_id=run_id, made_from=now)
         else:
@@ -323,9 +321,42 @@ class WarehouseBuild:
             table = self.table(layer, name)
             parts = [f"{table}_open", f"{table}_closed"] if name.endswith("_snapshot") else [table]
             if self.store.exists(parts[0], at):
-                out.append((layer, name, sum(self.store.row_count(part, at) for part in parts)))
+                if layer == "silver" and self.store.has_batches(table, at):
+                    rows = sum(c["inserted"] for c in self._merges(name, at).values())
+                else:
+                    rows = sum(self.store.row_count(part, at) for part in parts)
+                out.append((layer, name, rows))
         return out
 
+    @property
+    def change_counts(self) -> dict[int, dict[str, int]]:
+        """Booking keys that each scheduled run inserted into silver, changed or left alone,
+        since silver was last written as a whole (by the first run or a refresh)."""
+        commits = self.store.commits(self.table("silver", "silver_booking"))
+        if not commits:
+            return {}
+        since = max(c.committed_at for c in commits if c.kind == "replace")
+        merges, number = self._merges("silver_booking"), {c.run_id: c.version for c in commits}
+        out, rows = {}, 0
+        for run_id in sorted(self.store.run_ids(), key=self.store.run_end):
+            new = merges.get(number.get(run_id), {"inserted": 0, "updated": 0})
+            if run_id.startswith("run-") and self.store.run_end(run_id) >= since:
+                out[int(run_id.removeprefix("run-"))] = {**new, "unchanged": rows - new["updated"]}
+            rows += new["inserted"]
+        return out
+
+    def _merges(self, name: str, at: dt.datetime | None = None) -> dict[int, dict[str, int]]:
+        """Keys that each merge into a silver table inserted and changed, by the merge's number."""
+        s = next(s for s in SUBJECTS.values() if s.silver == name)
+        table = self.table("silver", name)
+        commits = [c for c in self.store.commits(table) if at is None or c.committed_at <= at]
+        # Rows stored before changes were tracked belong to the last full write.
+        number = F.coalesce("merge_number", F.lit(max(c.version for c in commits if c.kind == "replace")))
+        merged = (self.store.read(table).withColumn("merge_number", number)
+                      .where(F.col("merge_number") <= max(c.version for c in commits)))
+        return {r.merge_number: {"inserted": r.inserted, "updated": r.updated}
+                for r in merge_changes(merged, s.feed).collect()}
+
     def row_counts_by_run(self) -> list[tuple[int, str, int]]:
         """(run, table, rows after that run) for every committed scheduled run."""
         runs = sorted(i for i in self.store.run_ids() if i.startswith("run-"))
@@ -344,21 +375,27 @@ def parallel(jobs: list) -> list:
         return [f.result() for f in futures]
 
 
-def change_counts(before: DataFrame | None, after: DataFrame, key: str) -> dict[str, int]:
-    """Keys of ``after`` that are new, changed (any column differs, NULLs
-    equal) or unchanged compared with ``before``; one join, one aggregate."""
-    if before is None:
-        n = after.count()
-        return {"inserted": n, "updated": 0, "unchanged": 0}
-    cols = [c for c in after.columns if c != key]
-    a = after.select(key, F.struct(*cols).alias("a"))
-    b = before.select(key, F.struct(*cols).alias("b"))
-    j = a.join(b, key, "left")
-    same = F.col("a").eqNullSafe(F.col("b"))
-    row = j.agg(F.count(F.when(F.col("b").isNull(), 1)).alias("inserted"),
-                F.count(F.when(F.col("b").isNotNull() & ~same, 1)).alias("updated"),
-                F.count(F.when(F.col("b").isNotNull() & same, 1)).alias("unchanged")).first()
-    return row.asDict()
+def merge_changes(merged: DataFrame, feed: str) -> DataFrame:
+    """Keys that each merge into a silver table inserted or changed (any column
+    differs, NULLs equal).
+
+    ``merged`` holds the latest row per key of each merge's input and its
+    ``merge_number``.  A key's silver row after a merge is the latest that it
+    has had up to then, so one pass over all merges compares every row with the
+    one before; no merge has to read the whole table again.
+    """
+    key, values, columns = silver.FEEDS[feed]
+    merges = Window.partitionBy(key).orderBy("merge_number")
+    latest = F.max(F.struct("created_at", "loaded_at", *values)).over(merges.rowsBetween(Window.unboundedPreceding, 0))
+    rows = merged.select(key, "merge_number", latest.alias("latest")).select(key, "merge_number", "latest.*")
+    rows = silver.silver_columns(rows, feed, "merge_number").select(
+        key, "merge_number", F.struct(*[c for c in columns if c != key]).alias("now"))
+    before = F.lag("now").over(merges)
+    return (rows.select("merge_number", "now", before.alias("before"))
+                .groupBy("merge_number")
+                .agg(F.count(F.when(F.col("before").isNull(), 1)).alias("inserted"),
+                     F.count(F.when(F.col("before").isNotNull() & ~F.col("now").eqNullSafe(F.col("before")), 1))
+                      .alias("updated")))
 
 
 def load_outcome_sql(table: str, streamed_runs: str = "FALSE") -> str:

@@ -52,13 +52,13 @@ FEEDS = {
 }
 
 
-def silver_columns(latest: DataFrame, feed: str) -> DataFrame:
+def silver_columns(latest: DataFrame, feed: str, *kept: str) -> DataFrame:
     """The silver columns of latest raw rows: the stay total for bookings,
     the price tier for listings, the response-rate category for hosts (rate
-    kept on its staged scale, names and text unchanged)."""
+    kept on its staged scale, names and text unchanged), and ``kept`` ones."""
     derived = _derived(feed)
     return latest.select(*[derived[c].alias(c) if c in derived else F.col(c)
-                           for c in FEEDS[feed][2]])
+                           for c in (*FEEDS[feed][2], *kept)])
 
 
 def silver_booking(bronze_bookings: DataFrame) -> DataFrame:

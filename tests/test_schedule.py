@@ -137,6 +137,20 @@ def test_upsert_change_counts_add_up(spark, small):
     assert silver_rows == b.read("silver", "silver_booking").count()
 
 
+def test_tracked_runs_write_only_the_bookings_that_they_merge(spark, small, tmp_path):
+    build = WarehouseBuild(spark, small, str(tmp_path / "wh"), subjects=("bookings",), through="silver",
+                           track_changes=True)
+    build.run_schedule(RUNS)
+    written = {c.run_id: c.row_count for c in build.store.commits("silver.silver_booking")}
+    loaded = {c.run_id: c.row_count for c in build.store.commits("bronze.bronze_bookings")}
+    assert len(written) > 2 and all(rows <= loaded[run] for run, rows in written.items())
+    plain = WarehouseBuild(spark, small, str(tmp_path / "plain"), subjects=("bookings",), through="silver")
+    plain.run_schedule(RUNS)
+    assert build.row_counts_by_run() == plain.row_counts_by_run()
+    got, want = build.read("silver", "silver_booking"), plain.read("silver", "silver_booking")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_rebuild_over_unchanged_staging_is_a_no_op(spark, small, tmp_path):
     root = str(tmp_path / "wh")
     build = WarehouseBuild(spark, small, root, as_of=dt.date(2025, 1, 1))
