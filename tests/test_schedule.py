@@ -10,6 +10,7 @@ from lodgeflow.jobs import models
 from lodgeflow.plans import audits
 from lodgeflow.plans.build import WarehouseBuild, monthly_runs
 from lodgeflow.plans.warehouse import WarehouseFrames
+from lodgeflow.sources.tables import TableStore
 
 RUNS = monthly_runs(dt.datetime(2022, 4, 1), dt.datetime(2025, 4, 1))[::6]
 
@@ -242,3 +243,11 @@ def test_a_full_refresh_leaves_no_replaced_versions(spark, small, tmp_path, monk
     assert models.warehouse_full_refresh(spark, small, RUNS[:2]).count() == 14
     for table in ("bronze/bronze_bookings", "silver/silver_booking", "gold/fact", "gold/obt"):
         assert len(list((tmp_path / "wh" / table).glob("g*/v*"))) == 1
+
+
+def test_builds_and_streams_in_turn_leave_no_replaced_versions(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "new_job_dir", lambda *_: str(tmp_path / "wh"))
+    rows = models.warehouse_mixed_runs(spark, small, RUNS[:3]).count()
+    assert rows == TableStore(spark, str(tmp_path / "wh")).row_count("gold.obt") > 0
+    for table in ("silver/silver_booking", "gold/dim_bookings", "gold/fact", "gold/obt"):
+        assert len(list((tmp_path / "wh" / table).glob("g*/v*"))) == 1
