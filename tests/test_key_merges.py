@@ -115,3 +115,22 @@ def test_parts_of_one_staging_table_do_not_make_each_other_late(spark, tmp_path)
         rows.write.mode("append").parquet(f"{tmp_path}/bookings.parquet")
     windows = streams.streaming_late_booking_windows(spark, str(tmp_path))
     assert {r.window_start.hour: r.bookings for r in windows.collect()} == {3: 1, 11: 1, 20: 1}
+
+
+def test_history_steps_and_merges_take_turns(spark, store_root):
+    T, schema = dt.datetime, "k long, v string, at timestamp_ntz"
+    store = TableStore(spark, store_root)
+    days = [[(1, "a", T(2024, 1, 1)), (2, "a", T(2024, 1, 1)), (3, "no time", None)],
+            [(1, "b", T(2024, 1, 2)), (4, "a", T(2024, 1, 2))],
+            [(1, "c", T(2024, 1, 3)), (2, "late", T(2023, 1, 1))],
+            [(1, "d", T(2024, 1, 4)), (3, "a", T(2024, 1, 4))],
+            [(1, "e", T(2024, 1, 5)), (4, "same time", T(2024, 1, 2))],
+            [(2, "b", T(2024, 1, 6))]]
+    for n, rows in enumerate(days):
+        step = merge_history if n in (2, 3, 5) else advance_history
+        step(store, "gold.h", spark.createDataFrame(rows, schema), "k", "at", f"r{n}")
+    got = sorted((r.k, r.v, r.valid_from.day, r.valid_to.day if r.valid_to.year < 9999 else None)
+                 for r in read_history(store, "gold.h").collect())
+    assert got == [(1, "a", 1, 2), (1, "b", 2, 3), (1, "c", 3, 4), (1, "d", 4, 5), (1, "e", 5, None),
+                   (2, "a", 1, 6), (2, "b", 6, None), (3, "a", 4, None), (4, "a", 2, None)]
+    assert store.row_count("gold.h_open") + store.row_count("gold.h_closed") == len(got)

@@ -95,6 +95,14 @@ def test_scheduled_history_matches_replay(spark, small, tmp_path):
     assert got_closed == sorted((c["listing_id"], c["valid_from"], c["valid_to"]) for c in closed)
 
 
+def test_scheduled_runs_write_each_version_of_a_history_once(spark, small, tmp_path):
+    build = WarehouseBuild(spark, small, str(tmp_path / "wh"), subjects=("listings",), as_of=dt.date(2025, 1, 1))
+    build.run_schedule(RUNS)
+    written = [c.row_count for part in ("open", "closed") for c in build.store.commits(f"gold.dim_listings_snapshot_{part}")]
+    history = build.read("gold", "dim_listings_snapshot")
+    assert len(written) > 2 and sum(written) == history.count() == history.select("scd_id").distinct().count()
+
+
 def test_restarted_schedule_equals_uninterrupted(spark, small, tmp_path):
     root = str(tmp_path / "wh")
     first = WarehouseBuild(spark, small, root, as_of=dt.date(2025, 1, 1))
