@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgeflow.jobs import streams
 from lodgeflow.operators.incremental import advance_history, merge_history, read_history
 from lodgeflow.operators.upsert import upsert_latest
+from lodgeflow.plans import silver
 from lodgeflow.sources.staging import SCHEMAS
 from lodgeflow.sources.tables import TableStore
 from lodgeflow.streaming import pipelines
@@ -134,3 +135,15 @@ def test_history_steps_and_merges_take_turns(spark, store_root):
     assert got == [(1, "a", 1, 2), (1, "b", 2, 3), (1, "c", 3, 4), (1, "d", 4, 5), (1, "e", 5, None),
                    (2, "a", 1, 6), (2, "b", 6, None), (3, "a", 4, None), (4, "a", 2, None)]
     assert store.row_count("gold.h_open") + store.row_count("gold.h_closed") == len(got)
+
+
+def test_silver_rows_without_new_versions_are_not_rearranged(spark, store_root):
+    T, schema = dt.datetime, spark.createDataFrame([], SCHEMAS["hosts"]).schema
+    row = lambda i, name, day: (i, name, None, None, None, T(2024, 1, day), T(2024, 1, day), None, None)
+    store = TableStore(spark, store_root)
+    write = lambda table, *rows: store.replace(table, spark.createDataFrame(list(rows), schema).coalesce(1))
+    stored = write("silver.old", *[row(i, "old", 5) for i in (5, 3, 4, 1, 2)])
+    new = write("bronze.new", row(3, "new", 6), row(4, "late", 1), row(6, "new", 6))
+    merged = silver.merge_versions(stored, new, "hosts").collect()
+    assert [r.host_id for r in merged][:3] == [5, 1, 2]
+    assert {r.host_id: r.host_name for r in merged} == {1: "old", 2: "old", 3: "new", 4: "old", 5: "old", 6: "new"}
