@@ -1,7 +1,8 @@
 """High-water-mark loads and type 2 history, over a ``TableStore``.
 
 ``load_above_mark`` appends the source rows whose cursor is strictly above
-the largest cursor already loaded (the first run copies everything);
+the largest cursor already loaded (the first run copies everything), and
+``write_batches`` writes the rows of several such loads in one pass;
 ``full_refresh`` replaces a table with every source row.  ``scd2_step``
 advances a type 2 history by one snapshot of a dimension.
 """
@@ -9,8 +10,10 @@ advances a type 2 history by one snapshot of a dimension.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.sources.tables import EMPTY_MARK, TableStore
@@ -19,12 +22,16 @@ from lodgeflow.sources.tables import EMPTY_MARK, TableStore
 OPEN_END = dt.datetime(9999, 12, 31)
 
 
+def _above(mark: dt.datetime, cursor: str) -> Column:
+    return F.col(cursor) > F.lit(mark).cast("timestamp_ntz")
+
+
 def rows_above_mark(source: DataFrame, mark: dt.datetime | None, cursor: str = "created_at"
                     ) -> DataFrame:
     """Source rows with ``cursor > mark``; the literal bound reaches the
     Parquet scan as a pushed filter.  NULL cursors never pass."""
     bound = mark if mark is not None else EMPTY_MARK
-    return source.where(F.col(cursor) > F.lit(bound).cast("timestamp_ntz"))
+    return source.where(_above(bound, cursor))
 
 
 def next_batch(store: TableStore, table: str, source: DataFrame, cursor: str = "created_at"
@@ -35,8 +42,46 @@ def next_batch(store: TableStore, table: str, source: DataFrame, cursor: str = "
     return source if mark is None else rows_above_mark(source, mark, cursor)
 
 
+@dataclass(frozen=True)
+class StoredBatch:
+    """The rows that a run will load, written but not yet part of the table."""
+    source: DataFrame               # the source as the run sees it
+    after: dt.datetime | None       # the table's mark before the run
+    mark: dt.datetime               # and after it
+    rows: int
+    path: str
+
+
+def write_batches(store: TableStore, table: str, source: DataFrame, times: dict[str, dt.datetime],
+                  cursor: str = "created_at") -> dict[str, StoredBatch]:
+    """Write what the next high-water-mark loads of ``table`` append, for ``load_above_mark`` to take.
+
+    ``times`` holds the load time of each run by its id, ascending; a run sees
+    the rows loaded by then.  Those that an earlier run has seen are loaded or
+    at or below the mark, so only the first run to see a row can load it, and
+    the newest cursor value among the rows new to each run gives all marks.
+    Each row is thus written once, and ``source`` isn't read anew in every run.
+    """
+    def loaded_by(t: dt.datetime) -> Column:
+        return F.col("loaded_at") <= F.lit(t).cast("timestamp_ntz")
+
+    def of_first_run(values: list[Column]) -> Column:
+        return reduce(lambda case, run: case.when(loaded_by(run[0]), run[1]), zip(times.values(), values), F)
+
+    numbers = [F.lit(n) for n in range(len(times))]
+    newest = dict(source.groupBy(of_first_run(numbers)).agg(F.max(cursor)).collect())
+    marks = [store.mark(table)]
+    for n in range(len(times)):
+        marks.append(max((m for m in (marks[-1], newest.get(n)) if m is not None), default=EMPTY_MARK))
+    number = of_first_run([n if mark is None else F.when(_above(mark, cursor), n) for n, mark in zip(numbers, marks)])
+    rows = dict(source.groupBy(number).count().collect())
+    path = store.write_batches(table, source, number)
+    return {run_id: StoredBatch(source.where(loaded_by(t)), marks[n], marks[n + 1], rows.get(n, 0), path(n))
+            for n, (run_id, t) in enumerate(times.items())}
+
+
 def load_above_mark(store: TableStore, table: str, source: DataFrame, run_id: str | int,
-                    cursor: str = "created_at") -> int:
+                    cursor: str = "created_at", stored: StoredBatch | None = None) -> int:
     """Append one run's new rows of ``source`` to ``table``; returns rows added.
 
     The first run copies every row (NULL cursors too); later runs append rows
@@ -44,12 +89,20 @@ def load_above_mark(store: TableStore, table: str, source: DataFrame, run_id: st
     deduplicated.  A run is known by its id, whatever else has written to the
     table since: one whose batch is already committed adds nothing, so
     rerunning or restarting a run never loads twice.
+
+    ``stored`` may hold the run's rows as ``write_batches`` has written them.
+    They are taken as they are, unless the mark has moved in the meantime.
     """
     if store.has_run(table, str(run_id)):
         return 0
-    batch = next_batch(store, table, source, cursor)
-    before = store.row_count(table)
-    store.append(table, batch, mark=store.mark(table), run_id=str(run_id), mark_column=cursor)
+    mark, before = store.mark(table), store.row_count(table)
+    if stored is not None and stored.after == mark and stored.rows:
+        store.append_written(table, stored.path, rows=stored.rows, schema=source.schema, mark=stored.mark,
+                             run_id=str(run_id))
+    else:
+        nothing_new = stored is not None and stored.after == mark
+        batch = source.where(F.lit(False)) if nothing_new else next_batch(store, table, source, cursor)
+        store.append(table, batch, mark=mark, run_id=str(run_id), mark_column=cursor)
     return store.row_count(table) - before
 
 

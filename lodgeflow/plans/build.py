@@ -17,19 +17,19 @@ restarted schedule resumes where it stopped and loads nothing twice.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.incremental import advance_history, full_refresh, load_above_mark, read_history
+from lodgeflow.operators.incremental import (
+    StoredBatch, advance_history, full_refresh, load_above_mark, read_history, write_batches)
 from lodgeflow.plans import gold, silver
 from lodgeflow.plans.analyses.revenue import FACT_CTE
 from lodgeflow.sources.landed import PARSED_LINES_SQL, load_new_files
 from lodgeflow.session import short_lived_shuffles
-from lodgeflow.sources.staging import Arrivals, Staging
+from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.tables import TableStore
 
 
@@ -141,15 +141,20 @@ class WarehouseBuild:
 
     # -- a scheduled run ----------------------------------------------------------
 
-    def run(self, run: int, until: dt.datetime | None = None, arrivals: Arrivals | None = None) -> bool:
+    def run(self, run: int, until: dt.datetime | None = None,
+            stored: dict[str, dict[str, StoredBatch]] | None = None) -> bool:
         """Perform scheduled run number ``run`` (1 first) seeing the staging
-        rows loaded by ``until`` (all rows when None), or those that
-        ``arrivals`` has for it.  Returns False when the run had already been
-        committed."""
+        rows loaded by ``until`` (all rows when None).  ``stored`` may hold the
+        rows that it loads, by feed and run id.  Returns False when the run had
+        already been committed."""
         run_id = f"run-{run:06d}"
-        return self._perform(run_id, lambda s: load_above_mark(
-            self.store, self.table("bronze", s.bronze),
-            arrivals.rows(s.feed, run) if arrivals else self.source(s.feed, until), run_id))
+
+        def load(s: Subject) -> None:
+            batch = stored[s.feed][run_id] if stored else None
+            load_above_mark(self.store, self.table("bronze", s.bronze),
+                            batch.source if batch else self.source(s.feed, until), run_id, stored=batch)
+
+        return self._perform(run_id, load)
 
     def load_new(self, lines: DataFrame | None = None) -> None:
         """Load all staging rows above the high-water marks, outside the schedule,
@@ -319,12 +324,12 @@ class WarehouseBuild:
         if not due:
             return
         with short_lived_shuffles(self.spark):
-            arrivals = Arrivals(self.staging, [s.feed for s in self.subjects], due,
-                                f"{self.store.root}/_arrivals/{uuid.uuid4().hex[:12]}")
+            times = {f"run-{i:06d}": t for i, t in due.items()}
+            stored = {s.feed: write_batches(self.store, self.table("bronze", s.bronze), self.staging.table(s.feed), times)
+                      for s in self.subjects}
             for i, t in due.items():
-                self.run(i, t, arrivals)
+                self.run(i, t, stored)
                 self.store.drop_superseded()
-                arrivals.drop(i)
 
     def row_counts(self, at: dt.datetime | None = None) -> list[tuple[str, str, int]]:
         """(layer, table, rows) of every stored table, in build order, now or as it was ``at`` some time."""

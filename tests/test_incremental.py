@@ -1,7 +1,8 @@
 import datetime as dt
+from pathlib import Path
 
 from lodgeflow.operators.incremental import (
-    OPEN_END, advance_history, full_refresh, load_above_mark, read_history, scd2_step)
+    OPEN_END, advance_history, full_refresh, load_above_mark, read_history, scd2_step, write_batches)
 from lodgeflow.plans.history import history_integrity
 from lodgeflow.sources.tables import TableStore
 
@@ -112,3 +113,32 @@ def test_integrity_sweep_counts_overlapping_pairs(spark):
     got = history_integrity(hist, "h", "k").first()
     assert got.overlaps == pairs == 4
     assert got.bad_open_keys == 1 and not got.passed
+
+
+def test_batches_of_several_runs_are_written_at_once_and_equal_separate_loads(spark, store_root):
+    runs = {"run-1": T(2023, 12, 1), "run-2": T(2024, 2, 1), "run-3": T(2024, 3, 1), "run-4": T(2024, 4, 1)}
+    staged = _source(spark, T(2024, 4, 1))
+    apart, together = TableStore(spark, f"{store_root}/apart"), TableStore(spark, f"{store_root}/together")
+    added = [load_above_mark(apart, "bronze.t", _source(spark, t), run) for run, t in runs.items()]
+    stored = write_batches(together, "bronze.t", staged, runs)
+    assert not together.exists("bronze.t")             # nothing is visible before the runs take their rows
+    files = sorted(p for p in Path(store_root, "together").rglob("*.parquet"))
+    for _ in range(2):                                 # a repeated run adds nothing
+        got = [load_above_mark(together, "bronze.t", b.source, run, stored=b) for run, b in stored.items()]
+        assert got in (added, [0] * 4)
+    assert added == [0, 2, 2, 0]
+    assert sorted(together.read("bronze.t").collect()) == sorted(apart.read("bronze.t").collect())
+    assert [c.mark for c in together.commits("bronze.t")] == [c.mark for c in apart.commits("bronze.t")]
+    # Loading wrote no row again.
+    assert {f for f in Path(store_root, "together", "bronze").rglob("*.parquet")
+            if spark.read.parquet(str(f)).count()} == set(files)
+
+
+def test_a_stored_batch_is_not_taken_once_the_mark_has_moved(spark, store_root):
+    store = TableStore(spark, store_root)
+    runs = {"run-1": T(2024, 2, 1), "run-2": T(2024, 3, 1)}
+    stored = write_batches(store, "bronze.t", _source(spark, T(2024, 4, 1)), runs)
+    load_above_mark(store, "bronze.t", stored["run-1"].source, "run-1", stored=stored["run-1"])
+    full_refresh(store, "bronze.t", _source(spark, T(2024, 4, 1)))
+    assert load_above_mark(store, "bronze.t", stored["run-2"].source, "run-2", stored=stored["run-2"]) == 0
+    assert store.read("bronze.t").count() == 7
